@@ -1,0 +1,24 @@
+"""Size checks that decide whether a side is broadcast to a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup with at most this many rows is broadcast; a larger one is shuffled.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small, else as is.
+
+    The count is an action on the (small) lookup side only. Beyond the bound
+    the join stays a shuffle join, where adaptive execution may still pick a
+    broadcast from runtime sizes and splits skewed partitions.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
