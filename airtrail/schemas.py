@@ -112,3 +112,26 @@ HOURLY_TRAFFIC_COLUMNS = [
     "avg_temperature_c",
     "avg_wind_speed_kmh",
 ]
+VISITS_WEATHER = StructType(
+    VISITS.fields
+    + [StructField("weather_loaded_at", TimestampNTZType(), True)]
+    + [StructField(m, DoubleType(), True) for m in MEASUREMENTS]
+)
+VISIT_FACTS = StructType(
+    VISITS_WEATHER.fields
+    + [
+        StructField("callsign_prefix", StringType(), True),
+        StructField("airline_name", StringType(), True),
+        StructField("is_cargo", BooleanType(), True),
+    ]
+)
+HOURLY_TRAFFIC = _schema(
+    ("source_zone", StringType()),
+    ("visit_hour", TimestampNTZType()),
+    ("visit_count", LongType()),
+    ("cargo_visit_count", LongType()),
+    ("cargo_share_pct", DoubleType()),
+    ("avg_duration_minutes", DoubleType()),
+    ("avg_temperature_c", DoubleType()),
+    ("avg_wind_speed_kmh", DoubleType()),
+)
