@@ -15,7 +15,10 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -24,12 +27,12 @@ def _col(c: Column | str) -> Column:
 
 def epoch_micros(t: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(t))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(t))
 
 
 def from_epoch_micros(us: Column | str) -> Column:
     """The ``timestamp_ntz`` that lies ``us`` microseconds after the epoch."""
-    return F.timestamp_add("MICROSECOND", _col(us), _EPOCH)
+    return F.timestamp_add("MICROSECOND", _col(us), _epoch())
 
 
 def floor_div(x: Column, unit: int) -> Column:

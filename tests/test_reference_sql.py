@@ -1,0 +1,41 @@
+"""Every batch report against its plain SQL statement, on the generated tables."""
+
+import pytest
+
+from airtrail.plans import expected_sql, jobs, transform
+from tests.oracle import assert_same_rows
+
+REPORTS = sorted(expected_sql.by_query())
+CORE = ["build_visits", "attach_nearest_weather", "keep_closest_visit", "hourly_traffic", "late_position_polls"]
+
+
+@pytest.mark.parametrize("name", [n for n in REPORTS if n != "transform_run"])
+def test_report_matches_sql_small(spark, sf0001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf0001), expected_sql.by_query()[name], sf0001)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_reports_match_sql(spark, sf001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), expected_sql.by_query()[name], sf001)
+
+
+def test_transform_run_publishes_every_layer(spark, sf0001):
+    first = transform.transform_run(spark, sf0001)
+    assert_same_rows(first, expected_sql.TRANSFORM_RUN_SQL, sf0001)
+    again = transform.transform_run(spark, sf0001)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    assert spark.table("marts.hourly_traffic").count() == spark.table("marts.hourly_traffic").distinct().count()
+
+
+def test_hourly_traffic_is_ordered(spark, sf001):
+    rows = [(r["source_zone"], r["visit_hour"]) for r in jobs.hourly_traffic(spark, sf001).collect()]
+    assert rows == sorted(rows)
+
+
+def test_top_one_rule_splits_visits_exactly(spark, sf001):
+    everything = jobs.attach_nearest_weather(spark, sf001).count()
+    kept = jobs.keep_closest_visit(spark, sf001).count()
+    dropped = jobs.visits_dropped_by_closest_rule(spark, sf001).count()
+    assert kept + dropped == everything
+    totals = jobs.hourly_traffic_all_visits(spark, sf001).groupBy().sum("visit_count").first()[0]
+    assert totals == jobs.build_visits(spark, sf001).count()
