@@ -39,53 +39,77 @@ def aircraft_per_snapshot(raw: DataFrame) -> DataFrame:
     )
 
 
+_ROW_KEY = ["loaded_at", "source_zone", "_hash", "_length"]
+
+
+def exact_repeats(raw: DataFrame) -> DataFrame:
+    """Groups of identical raw rows occurring more than once, with their ``copies``.
+
+    Rows are first grouped by (load time, zone, 64-bit payload hash, payload
+    length), which moves only small keys through the shuffle. Only rows of
+    groups seen more than once are then compared on the exact payload text, so
+    a hash collision can never count distinct rows as repeats, and payloads
+    that are not repeated are never shuffled.
+    """
+    keyed = raw.select(
+        "loaded_at",
+        "source_zone",
+        "raw_payload",
+        F.xxhash64("raw_payload").alias("_hash"),
+        F.length("raw_payload").alias("_length"),
+    )
+    suspects = keyed.groupBy(*_ROW_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    candidates = keyed.join(suspects, _ROW_KEY, "left_semi")
+    return (
+        candidates.groupBy("loaded_at", "source_zone", "raw_payload")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def feed_volume_by_zone_day(raw: DataFrame) -> DataFrame:
     """Per (zone, load date): snapshots, empty ones, states, aircraft, repeated rows.
 
-    Repeats are counted by grouping identical rows first (an aggregate that
-    combines map-side), so a snapshot repeated many times never lands in one
-    task as a whole.
+    Each payload is parsed once. Exploding with an outer explode keeps one row
+    for an empty snapshot, so one pass yields snapshot, state and aircraft
+    counts: a first aggregate per (zone, date, icao24) combines map-side, and
+    a second one per (zone, date) counts its non-null aircraft groups.
     """
-    copies = raw.groupBy("loaded_at", "source_zone", "raw_payload").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    per_row = copies.select(
+    parsed = raw.select(
         "source_zone",
         F.to_date("loaded_at").alias("load_date"),
-        "_copies",
-        states_array(payload_variant(F.col("raw_payload"))).alias("_states"),
-    )
-    counts = per_row.groupBy("source_zone", "load_date").agg(
-        F.sum("_copies").cast("long").alias("snapshot_count"),
-        F.sum(F.when(F.coalesce(F.size("_states"), F.lit(0)) == 0, F.col("_copies")).otherwise(0))
-        .cast("long")
-        .alias("empty_snapshots"),
-        F.sum(F.coalesce(F.size("_states"), F.lit(0)) * F.col("_copies")).cast("long").alias("state_count"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows"),
-    )
-    aircraft = (
-        per_row.select("source_zone", "load_date", F.explode("_states").alias("_s"))
-        .select("source_zone", "load_date", F.variant_get("_s", "$[0]", "string").alias("icao24"))
-        .groupBy("source_zone", "load_date")
-        .agg(F.count_distinct("icao24").alias("aircraft_count"))
-    )
-    return counts.join(aircraft, ["source_zone", "load_date"], "left").select(
+        F.posexplode_outer(states_array(payload_variant(F.col("raw_payload")))).alias("_pos", "_state"),
+    )
+    per_aircraft = parsed.groupBy(
+        "source_zone", "load_date", F.variant_get("_state", "$[0]", "string").alias("icao24")
+    ).agg(
+        F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("_snapshots"),
+        F.count_if(F.col("_pos").isNull()).alias("_empty"),
+        F.count_if(F.col("_pos").isNotNull()).alias("_states"),
+    )
+    counts = per_aircraft.groupBy("source_zone", "load_date").agg(
+        F.sum("_snapshots").cast("long").alias("snapshot_count"),
+        F.sum("_empty").cast("long").alias("empty_snapshots"),
+        F.sum("_states").cast("long").alias("state_count"),
+        F.count("icao24").alias("aircraft_count"),
+    )
+    repeats = exact_repeats(raw).groupBy("source_zone", F.to_date("loaded_at").alias("load_date")).agg(
+        F.sum(F.col("copies") - 1).cast("long").alias("_repeated")
+    )
+    return counts.join(repeats, ["source_zone", "load_date"], "left").select(
         "source_zone",
         "load_date",
         "snapshot_count",
         "empty_snapshots",
         "state_count",
-        F.coalesce(F.col("aircraft_count"), F.lit(0)).cast("long").alias("aircraft_count"),
-        "repeated_rows",
+        "aircraft_count",
+        F.coalesce(F.col("_repeated"), F.lit(0)).cast("long").alias("repeated_rows"),
     )
 
 
 def repeated_polls(raw: DataFrame) -> DataFrame:
     """Raw rows landed more than once, compared on all three columns exactly."""
-    copies = raw.groupBy("loaded_at", "source_zone", "raw_payload").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    return copies.where(F.col("copies") > 1).select(
+    return exact_repeats(raw).select(
         "loaded_at",
         "source_zone",
         "copies",

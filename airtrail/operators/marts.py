@@ -138,3 +138,54 @@ def unknown_airline_prefixes(facts: DataFrame, unknown: str = "Unknown") -> Data
         F.count_distinct("icao24").alias("aircraft_count"),
         F.min("callsign").alias("example_callsign"),
     )
+
+
+def visibility_band(visibility_m):
+    """fog < 1 km <= mist < 5 km <= haze < 10 km <= clear; NULL is 'unknown'."""
+    v = F.col(visibility_m) if isinstance(visibility_m, str) else visibility_m
+    return (
+        F.when(v.isNull(), "unknown")
+        .when(v < 1000, "fog")
+        .when(v < 5000, "mist")
+        .when(v < 10000, "haze")
+        .otherwise("clear")
+    )
+
+
+def wind_band(wind_speed_kmh):
+    """calm < 20 km/h <= breezy < 40 km/h <= windy; NULL is 'unknown'."""
+    w = F.col(wind_speed_kmh) if isinstance(wind_speed_kmh, str) else wind_speed_kmh
+    return F.when(w.isNull(), "unknown").when(w < 20, "calm").when(w < 40, "breezy").otherwise("windy")
+
+
+def traffic_by_weather_band(facts: DataFrame) -> DataFrame:
+    """Per (zone, visibility band, wind band) of the nearest reading: visits, cargo, share, duration."""
+    grouped = facts.groupBy(
+        "source_zone",
+        visibility_band("visibility_m").alias("visibility_band"),
+        wind_band("wind_speed_kmh").alias("wind_band"),
+    ).agg(
+        F.count(F.lit(1)).alias("visit_count"),
+        F.count_if(F.col("is_cargo")).alias("cargo_visit_count"),
+        F.avg("duration_minutes").alias("avg_duration_minutes"),
+    )
+    return grouped.select(
+        "source_zone",
+        "visibility_band",
+        "wind_band",
+        "visit_count",
+        "cargo_visit_count",
+        share_pct_half_up(F.col("cargo_visit_count"), F.col("visit_count")).alias("cargo_share_pct"),
+        "avg_duration_minutes",
+    )
+
+
+def ground_activity_by_zone_hour(pings: DataFrame) -> DataFrame:
+    """Per (zone, hour of load time): pings on the ground, airborne and unknown, and grounded aircraft."""
+    return pings.groupBy("source_zone", truncate_hour("loaded_at").alias("ping_hour")).agg(
+        F.count(F.lit(1)).alias("ping_count"),
+        F.count_if(F.col("on_ground")).alias("ground_pings"),
+        F.count_if(~F.col("on_ground")).alias("airborne_pings"),
+        F.count_if(F.col("on_ground").isNull()).alias("unknown_pings"),
+        F.count_distinct(F.when(F.col("on_ground"), F.col("icao24"))).alias("grounded_aircraft"),
+    )

@@ -97,13 +97,21 @@ def _bucket_carry(per_second: DataFrame, visit_buckets: DataFrame) -> DataFrame:
 
 
 def attach_nearest_weather(
-    visits: DataFrame, readings: DataFrame, bucket_seconds: int = BUCKET_SECONDS
+    visits: DataFrame,
+    readings: DataFrame,
+    bucket_seconds: int = BUCKET_SECONDS,
+    visit_times: DataFrame | None = None,
 ) -> DataFrame:
     """Every visit with its zone's nearest reading (see module docstring).
 
     Output: the nine visit columns, ``weather_loaded_at`` and the five
     measurements; NULL weather for a visit whose zone has no reading. One row
     per input visit.
+
+    ``visit_times`` optionally supplies (source_zone, loaded_at) rows whose
+    buckets cover every visit start, such as the raw snapshots every ping
+    comes from. The carry table is then built from that cheap scan instead of
+    evaluating ``visits`` a second time.
     """
     per_second = readings_per_second(readings).withColumn(
         "_bucket", _bucket(F.col("_sec"), bucket_seconds)
@@ -128,8 +136,14 @@ def attach_nearest_weather(
         F.last(reading_point, ignorenulls=True).over(backward).alias("_after"),
     ).where(F.col("_kind") == 1)
 
-    visit_buckets = keyed_visits.where(F.col("source_zone").isNotNull()).select(
-        "source_zone", "_bucket"
+    if visit_times is None:
+        covering = keyed_visits.select("source_zone", "_sec")
+    else:
+        covering = visit_times.select(
+            "source_zone", whole_units("loaded_at", MICROS_PER_SECOND).alias("_sec")
+        )
+    visit_buckets = covering.where(F.col("source_zone").isNotNull()).select(
+        "source_zone", _bucket(F.col("_sec"), bucket_seconds).alias("_bucket")
     ).distinct()
     carry = _bucket_carry(per_second, visit_buckets)
     joined = filled.join(carry, ["source_zone", "_bucket"], "left")

@@ -39,7 +39,13 @@ def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attach_nearest_weather(visits(spark, tables_dir), readings(spark, tables_dir))
+    # Visit starts are snapshot load times, so the raw table's (zone, time)
+    # pairs cover every visit's bucket without parsing any payload.
+    return attach_nearest_weather(
+        visits(spark, tables_dir),
+        readings(spark, tables_dir),
+        visit_times=position_polls(spark, tables_dir).select("source_zone", "loaded_at"),
+    )
 
 
 def airlines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtrail.operators import activity, feed, marts, privacy, reports, sessions, staging, weather, zones
 from airtrail.plans import inputs
-from airtrail.session import use_utc
+from airtrail.session import shared_root, use_utc
 from airtrail.sources import tables
 from airtrail.sources.zones import tag_weather_sites as _tag_weather_sites
 
@@ -86,8 +86,14 @@ def keep_closest_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_dropped_by_closest_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits that the top-one rule removes."""
-    return weather.visits_dropped_by_closest_rule(inputs.visits_weather(spark, tables_dir))
+    """Visits that the top-one rule removes.
+
+    The rule's winners are joined back to every visit, so the visits with
+    weather are written once to the shared checkpoint folder and read twice,
+    instead of parsing and sessionizing the feed twice.
+    """
+    shared_root(spark)
+    return weather.visits_dropped_by_closest_rule(inputs.visits_weather(spark, tables_dir).checkpoint())
 
 
 def attach_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,3 +264,16 @@ def approx_distinct_aircraft_by_zone_day(spark: SparkSession, tables_dir: str) -
 def approx_duration_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th percentile visit duration per zone."""
     return activity.approx_duration_quantiles_by_zone(inputs.visits(spark, tables_dir))
+
+
+# Weather effect and airport activity --------------------------------------------
+
+
+def traffic_by_weather_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and cargo share per zone under each visibility and wind band."""
+    return marts.traffic_by_weather_band(inputs.visit_facts(spark, tables_dir))
+
+
+def ground_activity_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ground, airborne and unknown pings per zone and hour."""
+    return marts.ground_activity_by_zone_hour(inputs.pings(spark, tables_dir))

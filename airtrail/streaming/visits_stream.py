@@ -56,23 +56,19 @@ def _minute_atoms(batches: Iterator[pd.DataFrame]) -> dict[int, dict[str, list]]
     """New pings reduced to {minute: {pair: [callsign, country, first_us, last_us, count]}}."""
     atoms: dict[int, dict[str, list]] = {}
     for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(_minute=pdf["_us"] // MICROS_PER_MINUTE)
-        grouped = pdf.groupby(["_minute", "callsign", "origin_country"], dropna=False)["_us"].agg(
-            ["min", "max", "count"]
-        )
-        for (minute, callsign, country), row in grouped.iterrows():
+        for us, callsign, country in zip(
+            pdf["_us"].tolist(), pdf["callsign"].tolist(), pdf["origin_country"].tolist()
+        ):
             callsign, country = _none(callsign), _none(country)
+            stats = atoms.setdefault(us // MICROS_PER_MINUTE, {})
             pair = json.dumps([callsign, country])
-            stats = atoms.setdefault(int(minute), {})
-            if pair in stats:
-                old = stats[pair]
-                old[2] = min(old[2], int(row["min"]))
-                old[3] = max(old[3], int(row["max"]))
-                old[4] += int(row["count"])
+            old = stats.get(pair)
+            if old is None:
+                stats[pair] = [callsign, country, us, us, 1]
             else:
-                stats[pair] = [callsign, country, int(row["min"]), int(row["max"]), int(row["count"])]
+                old[2] = min(old[2], us)
+                old[3] = max(old[3], us)
+                old[4] += 1
     return atoms
 
 
