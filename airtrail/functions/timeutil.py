@@ -1,6 +1,6 @@
 """Time arithmetic on ``timestamp_ntz`` columns, done in whole microseconds.
 
-Differences follow the boundary-counting rule of the source pipeline: the
+Differences follow a boundary-counting rule: the
 number of minutes between two times is the number of minute boundaries
 crossed, so 10:00:59 -> 10:31:00 is 31 minutes and 10:00:00 -> 10:30:59 is 30.
 The session must run in UTC (see ``airtrail.session.use_utc``).

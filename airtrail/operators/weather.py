@@ -21,7 +21,7 @@ Plan shape, built to hold when one zone carries a third of all visits:
    zones x buckets, not by visits, and Spark chooses how to join it.
 4. Each visit keeps the closer of its two candidates, the earlier on a tie.
 
-``keep_closest_visit`` then applies the source pipeline's top-one rule per
+``keep_closest_visit`` then applies the published facts' top-one rule per
 (icao24, visit_id) as a ``min`` over a sort-key struct, an aggregate that also
 combines map-side, so a large group never has to be sorted in one task.
 """
