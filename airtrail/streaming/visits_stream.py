@@ -5,11 +5,19 @@ minute-boundary gap is at most ``gap_minutes`` belong together. A session is
 closed once the event-time watermark passes its last minute plus the gap, and
 is then emitted as one row per distinct (callsign, origin_country).
 
-State per (icao24, source_zone) holds only the open sessions' bounds and, per
-callsign/country pair, the first and last ping time and the ping count. Its
-size therefore follows the number of open sessions and distinct callsigns,
-never the number of pings, even for a key that carries a large share of the
-feed. Pings of a micro-batch are reduced per minute before they touch state.
+State is held per hash slot of (icao24, source_zone), not per key: Spark calls
+the state function once per slot and micro-batch, so the fixed cost of a call
+is paid per slot instead of per aircraft. Each slot's state maps its keys to
+their open sessions' bounds and, per callsign/country pair, the first and last
+ping time and the ping count. Its size therefore follows the number of open
+sessions and distinct callsigns, never the number of pings, even for a key
+that carries a large share of the feed. The pings of a micro-batch are reduced
+per (key, minute, callsign, country) with one vectorized group-by before they
+touch state.
+
+The slot count is part of the state layout: keep it fixed for the life of a
+checkpoint, and choose it a few times larger than the cores that run the
+stream.
 """
 
 from __future__ import annotations
@@ -29,6 +37,7 @@ from airtrail.functions.timeutil import MICROS_PER_MINUTE, epoch_micros, floor_d
 
 GAP_MINUTES = 30
 LATENESS = "48 hours"
+STATE_SLOTS = 512
 
 # The state function runs in Python workers; shipping this module's code by
 # value means executors need no installed copy of the package.
@@ -46,29 +55,33 @@ _EMIT_SCHEMA = StructType(
         StructField("ping_count", LongType(), True),
     ]
 )
+_GROUP_COLUMNS = ["icao24", "source_zone", "_minute", "callsign", "origin_country"]
 
 
 def _none(value):
     return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
 
 
-def _minute_atoms(batches: Iterator[pd.DataFrame]) -> dict[int, dict[str, list]]:
-    """New pings reduced to {minute: {pair: [callsign, country, first_us, last_us, count]}}."""
-    atoms: dict[int, dict[str, list]] = {}
-    for pdf in batches:
-        for us, callsign, country in zip(
-            pdf["_us"].tolist(), pdf["callsign"].tolist(), pdf["origin_country"].tolist()
-        ):
-            callsign, country = _none(callsign), _none(country)
-            stats = atoms.setdefault(us // MICROS_PER_MINUTE, {})
-            pair = json.dumps([callsign, country])
-            old = stats.get(pair)
-            if old is None:
-                stats[pair] = [callsign, country, us, us, 1]
-            else:
-                old[2] = min(old[2], us)
-                old[3] = max(old[3], us)
-                old[4] += 1
+def _minute_atoms(batches: Iterator[pd.DataFrame]) -> dict[str, dict[int, dict[str, list]]]:
+    """New pings reduced to {key: {minute: {pair: [callsign, country, first_us, last_us, count]}}}."""
+    frames = [pdf for pdf in batches if len(pdf)]
+    atoms: dict[str, dict[int, dict[str, list]]] = {}
+    if not frames:
+        return atoms
+    pings = pd.concat(frames, ignore_index=True)
+    pings["_minute"] = pings["_us"] // MICROS_PER_MINUTE
+    reduced = (
+        pings.groupby(_GROUP_COLUMNS, dropna=False, sort=False)["_us"]
+        .agg(["min", "max", "size"])
+        .reset_index()
+    )
+    for icao24, zone, minute, callsign, country, first_us, last_us, count in reduced.itertuples(
+        index=False, name=None
+    ):
+        callsign, country = _none(callsign), _none(country)
+        key = json.dumps([_none(icao24), _none(zone)])
+        pairs = atoms.setdefault(key, {}).setdefault(int(minute), {})
+        pairs[json.dumps([callsign, country])] = [callsign, country, int(first_us), int(last_us), int(count)]
     return atoms
 
 
@@ -83,35 +96,46 @@ def _merge_pairs(into: dict[str, list], other: dict[str, list]) -> None:
             into[pair] = list(stats)
 
 
+def _merge_sessions(sessions: list[list], gap_minutes: int) -> list[list]:
+    """Sessions of one key merged where a start lies within the gap of the previous end."""
+    sessions.sort(key=lambda s: s[0])
+    merged: list[list] = []
+    for start, end, pairs in sessions:
+        if merged and start - merged[-1][1] <= gap_minutes:
+            merged[-1][1] = max(merged[-1][1], end)
+            _merge_pairs(merged[-1][2], pairs)
+        else:
+            merged.append([start, end, dict(pairs)])
+    return merged
+
+
 def _sessionize(gap_minutes: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        icao24, zone = key
-        sessions = json.loads(state.get[0]) if state.exists else []
+    def update(slot: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        by_key: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
         if not state.hasTimedOut:
-            for minute, pairs in _minute_atoms(batches).items():
-                sessions.append([minute, minute, pairs])
-        sessions.sort(key=lambda s: s[0])
-        merged: list[list] = []
-        for start, end, pairs in sessions:
-            if merged and start - merged[-1][1] <= gap_minutes:
-                merged[-1][1] = max(merged[-1][1], end)
-                _merge_pairs(merged[-1][2], pairs)
-            else:
-                merged.append([start, end, dict(pairs)])
+            for key, minutes in _minute_atoms(batches).items():
+                by_key.setdefault(key, []).extend([minute, minute, pairs] for minute, pairs in minutes.items())
         watermark_ms = state.getCurrentWatermarkMs()
-        closes_at = [(end + gap_minutes + 1) * 60_000 for _, end, _ in merged]
-        closed = [s for s, c in zip(merged, closes_at) if c <= watermark_ms]
-        still_open = [s for s, c in zip(merged, closes_at) if c > watermark_ms]
+        still_open: dict[str, list] = {}
+        next_close = None
+        rows = []
+        for key, sessions in by_key.items():
+            icao24, zone = json.loads(key)
+            for session in _merge_sessions(sessions, gap_minutes):
+                closes_at = (session[1] + gap_minutes + 1) * 60_000
+                if closes_at <= watermark_ms:
+                    rows.extend(
+                        (icao24, stats[0], stats[1], zone, stats[2], stats[3], stats[4])
+                        for stats in session[2].values()
+                    )
+                else:
+                    still_open.setdefault(key, []).append(session)
+                    next_close = closes_at if next_close is None else min(next_close, closes_at)
         if still_open:
             state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp(min(c for c in closes_at if c > watermark_ms))
+            state.setTimeoutTimestamp(next_close)
         else:
             state.remove()
-        rows = [
-            (icao24, stats[0], stats[1], zone, stats[2], stats[3], stats[4])
-            for _, _, pairs in closed
-            for stats in pairs.values()
-        ]
         if rows:
             yield pd.DataFrame(rows, columns=[f.name for f in _EMIT_SCHEMA.fields])
 
@@ -119,7 +143,10 @@ def _sessionize(gap_minutes: int):
 
 
 def closed_visits(
-    ping_stream: DataFrame, gap_minutes: int = GAP_MINUTES, lateness: str = LATENESS
+    ping_stream: DataFrame,
+    gap_minutes: int = GAP_MINUTES,
+    lateness: str = LATENESS,
+    state_slots: int = STATE_SLOTS,
 ) -> DataFrame:
     """Stream of closed visits without visit numbers (those need the whole history).
 
@@ -133,8 +160,9 @@ def closed_visits(
         "origin_country",
         epoch_micros("loaded_at").alias("_us"),
         to_instant("loaded_at").alias("_event_time"),
+        F.pmod(F.xxhash64("icao24", "source_zone"), F.lit(state_slots)).alias("_slot"),
     ).withWatermark("_event_time", lateness)
-    emitted = timed.groupBy("icao24", "source_zone").applyInPandasWithState(
+    emitted = timed.groupBy("_slot").applyInPandasWithState(
         _sessionize(gap_minutes),
         _EMIT_SCHEMA,
         _STATE_SCHEMA,

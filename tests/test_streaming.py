@@ -1,5 +1,6 @@
 """Streams and refreshes stopped and restarted from their checkpoints equal the batch results."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -7,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrail import schemas
+from airtrail.operators.sessions import build_visits
+from airtrail.operators.staging import stage_pings
 from airtrail.plans import expected_sql
 from airtrail.sources import tables
 from airtrail.streaming import refresh
 from airtrail.streaming.sources import read_stream, run_available
 from airtrail.streaming.staging_streams import landed_stream, ping_stream, reading_stream, start_file_sink
+from airtrail.streaming.visits_stream import closed_visits
 from tests.oracle import assert_same_rows
 
 
@@ -102,3 +106,35 @@ def test_refresh_facts_and_hourly_follow_both_feeds(spark, feed, scratch):
         assert_same_rows(hourly, expected_sql.HOURLY_TRAFFIC_SQL, tables_dir)
     keys = facts.groupBy("icao24", "visit_id").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_closed_visits_match_batch_visits_across_restarts(spark, feed, scratch):
+    tables_dir, arrive = feed
+    sink, checkpoint = f"{scratch}/visits", f"{scratch}/ck-visits"
+
+    def drain():
+        raw = read_stream(spark, tables_dir, "position_polls", schemas.POSITION_POLLS)
+        # Four slots for many aircraft: each slot's state holds several keys.
+        run_available(start_file_sink(closed_visits(ping_stream(raw), state_slots=4), sink, checkpoint))
+
+    for step in range(3):
+        arrive(step)
+        drain()
+    # A made-up closing snapshot three days after the last one moves event
+    # time past every real session; its own session stays open.
+    latest = tables.read_position_polls(spark, tables_dir).agg(F.max("loaded_at")).first()[0]
+    payload = '{"time": 0, "states": [["closing", null, null, null, null, null, null, null, false, null]]}'
+    closing = spark.createDataFrame([(latest + dt.timedelta(days=3), "~closing", payload)], schemas.POSITION_POLLS)
+    closing_folder = os.path.join(scratch, "parts", "closing")
+    closing.coalesce(1).write.parquet(closing_folder)
+    _arrive(closing_folder, os.path.join(tables_dir, "position_polls.parquet"), 999)
+    drain()
+
+    streamed = spark.read.parquet(sink)
+    batch = (
+        build_visits(stage_pings(tables.read_position_polls(spark, tables_dir)))
+        .where(F.col("source_zone") != "~closing")
+        .select(*streamed.columns)
+    )
+    assert streamed.count() > 0
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
