@@ -28,6 +28,54 @@ def hourly_traffic_unordered(facts: DataFrame) -> DataFrame:
     ).select(*HOURLY_TRAFFIC_COLUMNS)
 
 
+_AVERAGED = {
+    "avg_duration_minutes": "duration_minutes",
+    "avg_temperature_c": "temperature_c",
+    "avg_wind_speed_kmh": "wind_speed_kmh",
+}
+
+
+def hourly_traffic_partials(facts: DataFrame, *keys: str) -> DataFrame:
+    """Mergeable hourly sums per (keys..., source_zone, visit_hour).
+
+    Counts and sums with the number of non-NULL values behind each mean, so
+    partials of disjoint fact sets add up to the partials of their union and
+    ``hourly_traffic_from_partials`` turns any such sum into the hourly mart.
+    """
+    sums = []
+    for value in _AVERAGED.values():
+        sums += [F.sum(value).alias(f"sum_{value}"), F.count(value).alias(f"n_{value}")]
+    return facts.groupBy(*keys, "source_zone", truncate_hour("visit_start").alias("visit_hour")).agg(
+        F.count(F.lit(1)).alias("visit_count"),
+        F.count_if(F.col("is_cargo")).alias("cargo_visit_count"),
+        *sums,
+    )
+
+
+def hourly_traffic_from_partials(partials: DataFrame) -> DataFrame:
+    """The hourly mart from partial sums: counts add up, means are sum over count."""
+    sums = []
+    for value in _AVERAGED.values():
+        sums += [F.sum(f"sum_{value}").alias(f"sum_{value}"), F.sum(f"n_{value}").alias(f"n_{value}")]
+    totals = partials.groupBy("source_zone", "visit_hour").agg(
+        F.sum("visit_count").cast("long").alias("visit_count"),
+        F.sum("cargo_visit_count").cast("long").alias("cargo_visit_count"),
+        *sums,
+    )
+    means = [
+        F.when(F.col(f"n_{value}") > 0, F.col(f"sum_{value}").cast("double") / F.col(f"n_{value}")).alias(name)
+        for name, value in _AVERAGED.items()
+    ]
+    return totals.select(
+        "source_zone",
+        "visit_hour",
+        "visit_count",
+        "cargo_visit_count",
+        share_pct_half_up(F.col("cargo_visit_count"), F.col("visit_count")).alias("cargo_share_pct"),
+        *means,
+    ).select(*HOURLY_TRAFFIC_COLUMNS)
+
+
 def hourly_traffic(facts: DataFrame) -> DataFrame:
     """``hourly_traffic_unordered`` sorted by source_zone, then visit_hour."""
     return hourly_traffic_unordered(facts).orderBy("source_zone", "visit_hour")

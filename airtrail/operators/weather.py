@@ -164,6 +164,59 @@ def attach_nearest_weather(
     )
 
 
+def reading_reach(new_readings: DataFrame, old_readings: DataFrame) -> DataFrame:
+    """Spans of visit starts whose nearest reading the new readings can change.
+
+    One row per distinct new (source_zone, second): ``_lo`` and ``_hi`` are the
+    seconds of the closest old readings of that zone strictly before and after
+    it (NULL when there is none, meaning unbounded). A visit outside every span
+    keeps its nearest reading: any new reading is farther from it than the old
+    neighbour on its side. Old readings are ordered per zone, one row per
+    second; a zone has one reading per poll, so this grows with time, not with
+    the position feed.
+    """
+
+    def seconds(readings: DataFrame, kind: int) -> DataFrame:
+        return (
+            readings.where(F.col("source_zone").isNotNull() & F.col("loaded_at").isNotNull())
+            .select("source_zone", whole_units("loaded_at", MICROS_PER_SECOND).alias("_sec"))
+            .distinct()
+            .withColumn("_kind", F.lit(kind))
+        )
+
+    both = seconds(old_readings, 0).unionByName(seconds(new_readings, 1))
+    old_sec = F.when(F.col("_kind") == 0, F.col("_sec"))
+    # New rows sort before old rows of the same second, so the strictly
+    # preceding frame holds only old seconds strictly before (or after) it.
+    up = Window.partitionBy("source_zone").orderBy("_sec", F.col("_kind").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    down = Window.partitionBy("source_zone").orderBy(F.col("_sec").desc(), F.col("_kind").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    spans = both.select(
+        "source_zone",
+        "_kind",
+        F.last(old_sec, ignorenulls=True).over(up).alias("_lo"),
+        F.last(old_sec, ignorenulls=True).over(down).alias("_hi"),
+    )
+    return spans.where(F.col("_kind") == 1).select("source_zone", "_lo", "_hi")
+
+
+def visits_in_reach(visits: DataFrame, reach: DataFrame) -> DataFrame:
+    """Visits whose start lies in a span of ``reach`` for their zone, once each.
+
+    ``reach`` must be small enough to broadcast (see ``reading_reach``).
+    """
+    start = whole_units("visit_start", MICROS_PER_SECOND)
+    inside = (
+        (visits["source_zone"] == reach["source_zone"])
+        & (reach["_lo"].isNull() | (start >= reach["_lo"]))
+        & (reach["_hi"].isNull() | (start <= reach["_hi"]))
+    )
+    return visits.join(F.broadcast(reach), inside, "left_semi")
+
+
 def weather_distance_seconds(visits_weather: DataFrame) -> Column:
     """Absolute second boundaries between visit_start and weather_loaded_at."""
     return F.abs(

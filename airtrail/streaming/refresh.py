@@ -1,21 +1,23 @@
 """Stored tables kept equal to the batch transform while both feeds arrive.
 
-Each feed is read as a stream. Every micro-batch is first written to a raw
-store under its own batch folder (overwritten if the batch is retried, so a
-restart never lands a row twice), then the affected stored table is refreshed.
+Each feed is read as a stream, and every micro-batch is written under its own
+batch folder (overwritten if the batch is retried, so a restart never lands a
+row twice) before the stored tables are brought up to date.
 
 * ``refresh_visits`` keeps visits partitioned by a hash bucket of
   (icao24, source_zone) and rewrites only the buckets that received pings.
   Sessionization depends only on an aircraft's pings in one zone, so the
   other buckets cannot change.
-* ``refresh_visit_facts`` recomputes the facts, compares them with the stored
-  ones by (icao24, visit_id), and rewrites only the icao24 buckets holding an
-  upsert or a deletion. A new reading can move any visit of its zone and a new
-  visit can displace an old one of the same aircraft, so no fixed look-back
-  would be correct.
-* ``refresh_hourly_traffic`` recomputes the hourly mart, which holds one row
-  per zone and hour, and replaces it whole, so changed hours are rewritten and
-  emptied hours disappear.
+* ``refresh_visit_facts`` and ``refresh_hourly_traffic`` keep pings, visits,
+  facts and hourly partial sums partitioned by a hash bucket of icao24 alone.
+  An aircraft's facts depend only on its own pings (in every zone, through the
+  top-one rule) and on the readings, so a batch of pings touches only the
+  buckets of the aircraft in it. A batch of readings touches only the buckets
+  of visits that start between the old neighbours of a new reading
+  (``reading_reach``); any other visit keeps its nearest reading. The touched
+  buckets are rebuilt from their stored pings and all readings, and the hourly
+  mart is re-summed from the per-bucket partial sums, whose size follows
+  buckets x zones x hours, not visits.
 
 Buckets never empty out: pings are only appended, and an aircraft with a ping
 always has at least one visit and one fact. Rewriting a bucket with dynamic
@@ -28,17 +30,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from airtrail import schemas
 from airtrail.operators import airlines as airline_ops
 from airtrail.operators import marts, sessions, weather
 from airtrail.operators.staging import stage_pings, stage_readings
 from airtrail.session import new_work_dir, use_utc
+from airtrail.sources.sizing import BROADCAST_MAX_ROWS, has_at_most
 from airtrail.sources import tables
 from airtrail.sources.landing import parse_responses, tag_weather_responses
 from airtrail.streaming.sources import read_stream, run_available
 
 BUCKETS = 64
+_BUCKET_ONLY = StructType([StructField("bucket", IntegerType(), True)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -60,37 +65,121 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _one_file_per_bucket(df: DataFrame) -> DataFrame:
+    """Route each bucket's rows to one task, so a write makes one file per bucket.
+
+    Without it every task writes a file into every bucket it holds rows of,
+    and the file count grows with tasks x buckets.
+    """
+    return df.repartition("bucket")
+
+
 def _write_bucketed(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    """Replace the given buckets of ``path`` and leave the others untouched."""
+    (
+        _one_file_per_bucket(df)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
 
 
-class FeedStore:
-    """Raw rows of both feeds, landed per micro-batch under ``<root>/raw``."""
+class FactStore:
+    """Pings, readings, visits, facts and hourly partials under one root.
 
-    def __init__(self, spark: SparkSession, root: str, zones: DataFrame):
+    Pings, visits, facts and partials are partitioned by ``bucket``, a hash of
+    icao24; readings are kept whole per batch (one per zone and poll).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zones: DataFrame,
+        lookup: DataFrame,
+        buckets: int,
+        keep_hourly: bool = True,
+    ):
         self.spark = spark
         self.root = root
         self.zones = zones
+        self.lookup = lookup
+        self.buckets = buckets
+        self.keep_hourly = keep_hourly
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _touched(self, path: str) -> list[int]:
+        """Buckets present in a bucket-partitioned folder (none for an empty batch)."""
+        if not path_exists(self.spark, path):
+            return []
+        partitions = self.spark.read.schema(_BUCKET_ONLY).parquet(path)
+        return [row[0] for row in partitions.select("bucket").distinct().collect()]
+
+    def readings(self, except_batch: int | None = None) -> DataFrame:
+        """Stored readings, optionally without those of one batch."""
+        path = self.path("readings")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schemas.READINGS)
+        stored = self.spark.read.parquet(path)
+        if except_batch is not None:
+            stored = stored.where(F.col("batch") != except_batch)
+        return stored.select(*schemas.READINGS.names)
+
+    def add_pings(self, batch: DataFrame, batch_id: int) -> None:
+        batch_path = f"{self.path('pings')}/batch={batch_id}"
+        staged = stage_pings(parse_responses(batch)).withColumn(
+            "bucket", bucket_of("icao24", buckets=self.buckets)
+        )
+        _one_file_per_bucket(staged).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+        self.rebuild(self._touched(batch_path))
+
+    def add_readings(self, batch: DataFrame, batch_id: int) -> None:
+        batch_path = f"{self.path('readings')}/batch={batch_id}"
+        old = self.readings(except_batch=batch_id)
+        new = stage_readings(parse_responses(tag_weather_responses(batch, self.zones)))
+        new.write.mode("overwrite").parquet(batch_path)
+        new = self.spark.read.parquet(batch_path)
+        if not path_exists(self.spark, self.path("visits")):
+            return
+        visits = self.spark.read.parquet(self.path("visits"))
+        reach = weather.reading_reach(new, old)
+        if has_at_most(reach, BROADCAST_MAX_ROWS):
+            moved = weather.visits_in_reach(visits, reach)
+            touched = [row[0] for row in moved.select("bucket").distinct().collect()]
+        else:
+            touched = [row[0] for row in visits.select("bucket").distinct().collect()]
+        self.rebuild(touched)
 
-    def _path(self, feed: str) -> str:
-        return f"{self.root}/raw/{feed}"
-
-    def land(self, feed: str, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of ``feed``; a retried batch overwrites its own folder."""
-        if feed == "weather":
-            batch = tag_weather_responses(batch, self.zones)
-        parse_responses(batch).write.mode("overwrite").parquet(f"{self._path(feed)}/batch={batch_id}")
-
-    def raw(self, feed: str) -> DataFrame:
-        return _read_or_empty(self.spark, self._path(feed), schemas.RAW_SNAPSHOTS).select(
-            "loaded_at", "source_zone", "raw_payload"
+    def rebuild(self, touched: list[int]) -> None:
+        """Recompute visits, facts and hourly partials of the ``touched`` buckets."""
+        if not touched:
+            return
+        in_touched = F.col("bucket").isin(touched)
+        pings = self.spark.read.parquet(self.path("pings")).where(in_touched).drop("batch", "bucket")
+        visits = sessions.build_visits(pings).withColumn("bucket", bucket_of("icao24", buckets=self.buckets))
+        _write_bucketed(visits, self.path("visits"))
+        visits = self.spark.read.parquet(self.path("visits")).where(in_touched).select(*schemas.VISIT_COLUMNS)
+        kept = weather.keep_closest_visit(weather.attach_nearest_weather(visits, self.readings()))
+        facts = airline_ops.attach_airline(kept, self.lookup).withColumn(
+            "bucket", bucket_of("icao24", buckets=self.buckets)
         )
+        _write_bucketed(facts, self.path("visit_facts"))
+        if self.keep_hourly:
+            facts = self.spark.read.parquet(self.path("visit_facts")).where(in_touched)
+            _write_bucketed(marts.hourly_traffic_partials(facts, "bucket"), self.path("hourly_partials"))
 
-    def pings(self) -> DataFrame:
-        return stage_pings(self.raw("positions"))
+    def facts(self) -> DataFrame:
+        if not path_exists(self.spark, self.path("visit_facts")):
+            return self.spark.createDataFrame([], schemas.VISIT_FACTS)
+        return self.spark.read.parquet(self.path("visit_facts")).select(*schemas.VISIT_FACT_COLUMNS)
 
-    def readings(self) -> DataFrame:
-        return stage_readings(self.raw("weather"))
+    def hourly_traffic(self) -> DataFrame:
+        if not path_exists(self.spark, self.path("hourly_partials")):
+            return self.spark.createDataFrame([], schemas.HOURLY_TRAFFIC)
+        return marts.hourly_traffic_from_partials(self.spark.read.parquet(self.path("hourly_partials")))
 
 
 def _run_feeds(
@@ -117,27 +206,57 @@ def _run_feeds(
         run_available(query)
 
 
-def _facts(store: FeedStore, lookup: DataFrame) -> DataFrame:
-    visits = sessions.build_visits(store.pings())
-    kept = weather.keep_closest_visit(weather.attach_nearest_weather(visits, store.readings()))
-    return airline_ops.attach_airline(kept, lookup)
+def _maintain_facts(
+    spark: SparkSession,
+    tables_dir: str,
+    work: str,
+    buckets: int,
+    max_files_per_trigger: int | None,
+    keep_hourly: bool = False,
+    after_batch: Callable[[FactStore], None] | None = None,
+) -> FactStore:
+    store = FactStore(
+        spark,
+        work,
+        tables.read_zone_boxes(spark, tables_dir),
+        airline_ops.load_airlines(tables.read_airline_codes(spark, tables_dir)),
+        buckets,
+        keep_hourly=keep_hourly,
+    )
+
+    def on_batch(feed: str, batch: DataFrame, batch_id: int) -> None:
+        if feed == "positions":
+            store.add_pings(batch, batch_id)
+        else:
+            store.add_readings(batch, batch_id)
+        if after_batch is not None:
+            after_batch(store)
+
+    _run_feeds(spark, tables_dir, work, on_batch, max_files_per_trigger=max_files_per_trigger)
+    return store
 
 
 def refresh_hourly_traffic(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    buckets: int = BUCKETS,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep ``<work>/hourly_traffic`` equal to the hourly mart over all arrived rows."""
+    """Keep ``<work>/hourly_traffic`` equal to the hourly mart over all arrived rows.
+
+    After each micro-batch the mart is re-summed from the per-bucket partials
+    and replaced whole, so changed hours are rewritten and emptied hours
+    disappear.
+    """
     use_utc(spark)
     work = work_dir or new_work_dir(spark, "refresh-hourly")
-    store = FeedStore(spark, work, tables.read_zone_boxes(spark, tables_dir))
-    lookup = airline_ops.load_airlines(tables.read_airline_codes(spark, tables_dir))
     target = f"{work}/hourly_traffic"
 
-    def on_batch(feed: str, batch: DataFrame, batch_id: int) -> None:
-        store.land(feed, batch, batch_id)
-        marts.hourly_traffic(_facts(store, lookup)).write.mode("overwrite").parquet(target)
+    def publish(store: FactStore) -> None:
+        store.hourly_traffic().write.mode("overwrite").parquet(target)
 
-    _run_feeds(spark, tables_dir, work, on_batch, max_files_per_trigger=max_files_per_trigger)
+    _maintain_facts(spark, tables_dir, work, buckets, max_files_per_trigger, keep_hourly=True, after_batch=publish)
     return _read_or_empty(spark, target, schemas.HOURLY_TRAFFIC).orderBy("source_zone", "visit_hour")
 
 
@@ -157,7 +276,7 @@ def refresh_visits(
     def on_batch(feed: str, batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{pings_path}/batch={batch_id}"
         staged = stage_pings(batch).withColumn("bucket", bucket_of("icao24", "source_zone", buckets=buckets))
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+        _one_file_per_bucket(staged).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
         if not path_exists(spark, batch_path):
             return
         touched = [row[0] for row in spark.read.parquet(batch_path).select("bucket").distinct().collect()]
@@ -173,23 +292,6 @@ def refresh_visits(
     return _read_or_empty(spark, target, schemas.VISITS).select(*schemas.VISIT_COLUMNS)
 
 
-def _fact_diff_buckets(fresh: DataFrame, stored: DataFrame) -> list[int]:
-    """Buckets holding a fact that is new, changed or gone, by (icao24, visit_id)."""
-    columns = schemas.VISIT_FACT_COLUMNS
-    a = fresh.select(*[F.col(c).alias(f"n_{c}") for c in columns], F.col("bucket").alias("n_bucket"))
-    b = stored.select(*[F.col(c).alias(f"o_{c}") for c in columns], F.col("bucket").alias("o_bucket"))
-    joined = a.join(
-        b,
-        F.col("n_icao24").eqNullSafe(F.col("o_icao24")) & F.col("n_visit_id").eqNullSafe(F.col("o_visit_id")),
-        "full",
-    )
-    same = F.lit(True)
-    for c in columns:
-        same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
-    changed = joined.where(~same).select(F.coalesce("n_bucket", "o_bucket").alias("bucket")).distinct()
-    return [row[0] for row in changed.collect()]
-
-
 def refresh_visit_facts(
     spark: SparkSession,
     tables_dir: str,
@@ -199,29 +301,10 @@ def refresh_visit_facts(
 ) -> DataFrame:
     """Keep ``<work>/visit_facts`` equal to the visit facts over all arrived rows.
 
-    Facts are matched by (icao24, visit_id); only buckets with an upsert or a
-    deletion are rewritten.
+    Each micro-batch rewrites only the icao24 buckets it can change (see the
+    module docstring): new, changed and vanished facts of those aircraft are
+    replaced together, and every other bucket is left untouched.
     """
     use_utc(spark)
     work = work_dir or new_work_dir(spark, "refresh-facts")
-    store = FeedStore(spark, work, tables.read_zone_boxes(spark, tables_dir))
-    lookup = airline_ops.load_airlines(tables.read_airline_codes(spark, tables_dir))
-    target = f"{work}/visit_facts"
-
-    def on_batch(feed: str, batch: DataFrame, batch_id: int) -> None:
-        store.land(feed, batch, batch_id)
-        fresh = _facts(store, lookup).withColumn("bucket", bucket_of("icao24", buckets=buckets))
-        snapshot = f"{work}/fresh/batch={feed}-{batch_id}"
-        fresh.write.mode("overwrite").parquet(snapshot)
-        fresh = spark.read.parquet(snapshot)
-        if path_exists(spark, target):
-            changed = _fact_diff_buckets(fresh, spark.read.parquet(target))
-        else:
-            changed = [row[0] for row in fresh.select("bucket").distinct().collect()]
-        if changed:
-            _write_bucketed(fresh.where(F.col("bucket").isin(changed)), target)
-
-    _run_feeds(spark, tables_dir, work, on_batch, max_files_per_trigger=max_files_per_trigger)
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schemas.VISIT_FACTS)
-    return spark.read.parquet(target).select(*schemas.VISIT_FACT_COLUMNS)
+    return _maintain_facts(spark, tables_dir, work, buckets, max_files_per_trigger).facts()

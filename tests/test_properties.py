@@ -103,3 +103,30 @@ def test_nearest_weather_equals_brute_force(spark, raw, readings, width):
         else:
             best = min(candidates)
             assert got[key] == (best[1], None if best[2] else best[3])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(raw=pings_strategy, old=readings_strategy, new=readings_strategy)
+def test_new_readings_move_only_visits_in_reach(spark, raw, old, new):
+    _, df = _pings(spark, raw)
+
+    def frame(readings):
+        return spark.createDataFrame(
+            [(BASE + dt.timedelta(seconds=s), z, temp, 1.0, 0.0, 0.0, 0.0) for z, s, temp in readings],
+            schemas.READINGS,
+        )
+
+    visits = sessions.build_visits(df)
+    key = ["icao24", "callsign", "source_zone", "visit_id"]
+
+    def nearest(readings):
+        return {
+            tuple(r[k] for k in key): (r["weather_loaded_at"], r["temperature_c"])
+            for r in weather.attach_nearest_weather(visits, readings).collect()
+        }
+
+    before, after = nearest(frame(old)), nearest(frame(old + new))
+    moved = {k for k in before if before[k] != after[k]}
+    reach = weather.reading_reach(frame(new), frame(old))
+    in_reach = {tuple(r[k] for k in key) for r in weather.visits_in_reach(visits, reach).collect()}
+    assert moved <= in_reach
