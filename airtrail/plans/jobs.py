@@ -277,3 +277,13 @@ def traffic_by_weather_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ground_activity_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground, airborne and unknown pings per zone and hour."""
     return marts.ground_activity_by_zone_hour(inputs.pings(spark, tables_dir))
+
+
+def weather_gap_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per zone and day whose nearest weather reading is more than one poll away."""
+    return reports.weather_gap_visits(inputs.visits_weather(spark, tables_dir))
+
+
+def callsign_changes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per zone that split into several visit rows by callsign or country."""
+    return reports.callsign_changes_by_zone(inputs.visits(spark, tables_dir))

@@ -300,3 +300,37 @@ def test_ping_gaps_treat_null_and_case_as_distinct_aircraft(spark):
     ])
     got = rows_of(ping_gaps(pings), ["icao24", "ping_rows", "minutes_since_previous"])
     assert got == [("ABC", 1, None), ("abc", 1, None), (None, 2, None)]
+
+
+def test_callsign_split_counts_changed_and_missing_callsigns(spark):
+    pings = pings_df(spark, [
+        # One session that changes callsign and also has a ping without one.
+        ("a1", "OVA1", "Z", "2024-01-01 10:00:00"), ("a1", "OVA2", "Z", "2024-01-01 10:15:00"),
+        ("a1", None, "Z", "2024-01-01 10:30:00"),
+        # A second session of a1 after a 31-boundary gap, one callsign only.
+        ("a1", "OVA1", "Z", "2024-01-01 11:01:00"),
+        # Case differs, so the callsigns differ.
+        ("b2", "abc", "Z", "2024-01-01 10:00:00"), ("b2", "ABC", "Z", "2024-01-01 10:05:00"),
+        # Only pings without a callsign: missing, but not changed.
+        ("c3", None, "Y", "2024-01-01 10:00:00"),
+    ])
+    got = rows_of(reports.callsign_changes_by_zone(build_visits(pings)), [
+        "source_zone", "session_count", "visit_row_count", "split_session_count",
+        "changed_callsign_sessions", "missing_callsign_sessions", "extra_visit_rows",
+    ])
+    assert got == [("Y", 1, 1, 0, 0, 1, 0), ("Z", 3, 6, 2, 2, 1, 3)]
+
+
+def test_weather_gap_counts_distance_beyond_one_poll(spark):
+    visits = build_visits(pings_df(spark, [
+        ("a1", "X", "Z", "2024-01-01 10:00:00"), ("b2", "X", "Z", "2024-01-01 10:40:00"),
+        ("c3", "X", "Z", "2024-01-02 09:00:00"), ("d4", "X", "Y", "2024-01-01 10:00:00"),
+    ]))
+    # Exactly 900 s away is not a gap; 901 s is.
+    readings = readings_df(spark, [("Z", "2024-01-01 10:15:00", 1.0, 1.0), ("Z", "2024-01-01 10:55:01", 1.0, 1.0)])
+    got = rows_of(reports.weather_gap_visits(weather.attach_nearest_weather(visits, readings)))
+    assert got == [
+        ("Y", dt.date(2024, 1, 1), 1, 0, 1, None),
+        ("Z", dt.date(2024, 1, 1), 2, 1, 0, 901),
+        ("Z", dt.date(2024, 1, 2), 1, 1, 0, 79499),
+    ]
