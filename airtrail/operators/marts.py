@@ -166,6 +166,23 @@ def airline_mix_by_zone(facts: DataFrame) -> DataFrame:
     )
 
 
+def airline_hourly_profile(facts: DataFrame) -> DataFrame:
+    """Per (zone, airline, cargo flag, hour 0-23 of visit_start): facts and aircraft.
+
+    ``hour_share_pct`` is the hour's share of that airline's facts in the zone,
+    so cargo and passenger airlines' daily timing compare on one scale. The
+    share's window runs over at most 24 rows per airline and zone.
+    """
+    per_hour = facts.groupBy(
+        "source_zone", "airline_name", "is_cargo", F.hour("visit_start").cast("int").alias("hour_of_day")
+    ).agg(
+        F.count(F.lit(1)).alias("visit_count"),
+        F.count_distinct("icao24").alias("aircraft_count"),
+    )
+    airline_total = F.sum("visit_count").over(Window.partitionBy("source_zone", "airline_name", "is_cargo"))
+    return per_hour.withColumn("hour_share_pct", F.lit(100.0) * F.col("visit_count") / airline_total)
+
+
 def top_airlines_by_zone(mix: DataFrame, k: int = 3, unknown: str = "Unknown") -> DataFrame:
     """The ``k`` recognized airlines with most facts per zone, ranked from 1."""
     order = Window.partitionBy("source_zone").orderBy(

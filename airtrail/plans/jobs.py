@@ -287,3 +287,8 @@ def weather_gap_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def callsign_changes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per zone that split into several visit rows by callsign or country."""
     return reports.callsign_changes_by_zone(inputs.visits(spark, tables_dir))
+
+
+def airline_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit facts per zone, airline and hour of day, with each hour's share of the airline's visits."""
+    return marts.airline_hourly_profile(inputs.visit_facts(spark, tables_dir))

@@ -37,7 +37,6 @@ from airtrail.operators import airlines as airline_ops
 from airtrail.operators import marts, sessions, weather
 from airtrail.operators.staging import stage_pings, stage_readings
 from airtrail.session import new_work_dir, use_utc
-from airtrail.sources.sizing import BROADCAST_MAX_ROWS, has_at_most
 from airtrail.sources import tables
 from airtrail.sources.landing import parse_responses, tag_weather_responses
 from airtrail.streaming.sources import read_stream, run_available
@@ -145,13 +144,8 @@ class FactStore:
         if not path_exists(self.spark, self.path("visits")):
             return
         visits = self.spark.read.parquet(self.path("visits"))
-        reach = weather.reading_reach(new, old)
-        if has_at_most(reach, BROADCAST_MAX_ROWS):
-            moved = weather.visits_in_reach(visits, reach)
-            touched = [row[0] for row in moved.select("bucket").distinct().collect()]
-        else:
-            touched = [row[0] for row in visits.select("bucket").distinct().collect()]
-        self.rebuild(touched)
+        moved = weather.visits_in_reach(visits, weather.reading_reach(new, old))
+        self.rebuild([row[0] for row in moved.select("bucket").distinct().collect()])
 
     def rebuild(self, touched: list[int]) -> None:
         """Recompute visits, facts and hourly partials of the ``touched`` buckets."""

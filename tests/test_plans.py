@@ -11,6 +11,7 @@ BATCH = [
     "hourly_traffic", "zone_cargo_share", "recent_visits", "assign_zones", "overlapping_zones",
     "feed_volume_by_zone_day", "repeated_polls", "late_position_polls", "aircraft_activity",
     "pings_outside_polled_zone", "traffic_by_weather_band", "weather_gap_visits", "callsign_changes_by_zone",
+    "airline_hourly_profile",
 ]
 
 
