@@ -1,6 +1,7 @@
 """Streams and refreshes stopped and restarted from their checkpoints equal the batch results."""
 
 import datetime as dt
+import json
 import os
 import shutil
 
@@ -8,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrail import schemas
+from airtrail.operators import airlines
 from airtrail.operators.sessions import build_visits
-from airtrail.operators.staging import stage_pings
+from airtrail.operators.staging import stage_pings, stage_readings
+from airtrail.operators.weather import attach_nearest_weather, keep_closest_visit
 from airtrail.plans import expected_sql
 from airtrail.sources import tables
 from airtrail.streaming import refresh
@@ -138,3 +141,66 @@ def test_closed_visits_match_batch_visits_across_restarts(spark, feed, scratch):
     )
     assert streamed.count() > 0
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def _bucket_files(root):
+    """{bucket folder: file names} of a bucket-partitioned store."""
+    return {
+        d: sorted(f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet"))
+        for d in os.listdir(root)
+        if d.startswith("bucket=")
+    }
+
+
+def test_fact_store_rewrites_only_the_buckets_a_batch_can_change(spark, scratch):
+    # Made-up aircraft, zone and weather: four aircraft visit at 10:00 and four at 14:00.
+    early, late = ["e1", "e2", "e3", "e4"], ["l1", "l2", "l3", "l4"]
+
+    def polls(rows):
+        return spark.createDataFrame(
+            [(dt.datetime.fromisoformat(t), "Z", json.dumps({"time": 0, "states": [
+                [icao, "TST1", "Testland", None, None, 1.0, 2.0, 100.0, False, 50.0] for icao in icaos
+            ]})) for t, icaos in rows],
+            schemas.POSITION_POLLS,
+        )
+
+    def weather_polls(times):
+        payload = json.dumps({"current": {"temperature_2m": 1.0, "wind_speed_10m": 2.0, "precipitation": 0.0,
+                                          "cloud_cover": 10.0, "visibility": 9000.0}})
+        return spark.createDataFrame(
+            [(dt.datetime.fromisoformat(t), "Z", payload, 0.0, 0.0) for t in times], schemas.WEATHER_POLLS
+        )
+
+    zones = spark.createDataFrame([("Z", 0.0, 5.0, 0.0, 5.0, 0.0, 0.0)], schemas.ZONE_BOXES)
+    lookup = airlines.load_airlines(spark.createDataFrame([("TST", "Test Air", False)], schemas.AIRLINE_CODES))
+    store = refresh.FactStore(spark, os.path.join(scratch, "store"), zones, lookup, buckets=64)
+    facts_root = store.path("visit_facts")
+
+    store.add_pings(polls([("2024-01-01 10:00:00", early), ("2024-01-01 14:00:00", late)]), 0)
+    store.add_readings(weather_polls(["2024-01-01 09:00:00", "2024-01-01 13:00:00", "2024-01-01 15:00:00"]), 0)
+
+    def buckets_of(icaos):
+        df = spark.createDataFrame([(i,) for i in icaos], "icao24 string")
+        return {f"bucket={r[0]}" for r in df.select(refresh.bucket_of("icao24", buckets=64)).collect()}
+
+    def changed(before, after):
+        return {b for b in after if before.get(b) != after[b]}
+
+    # New pings of one aircraft rewrite only its bucket.
+    before = _bucket_files(facts_root)
+    store.add_pings(polls([("2024-01-01 10:10:00", ["e1"])]), 1)
+    assert changed(before, _bucket_files(facts_root)) == buckets_of(["e1"])
+
+    # A reading between 09:00 and 13:00 can only move visits starting in that span.
+    assert buckets_of(late) - buckets_of(early)
+    before = _bucket_files(facts_root)
+    store.add_readings(weather_polls(["2024-01-01 09:30:00"]), 1)
+    assert changed(before, _bucket_files(facts_root)) == buckets_of(early)
+
+    all_polls = polls([("2024-01-01 10:00:00", early), ("2024-01-01 14:00:00", late),
+                       ("2024-01-01 10:10:00", ["e1"])])
+    all_readings = stage_readings(weather_polls(
+        ["2024-01-01 09:00:00", "2024-01-01 13:00:00", "2024-01-01 15:00:00", "2024-01-01 09:30:00"]))
+    batch = airlines.attach_airline(
+        keep_closest_visit(attach_nearest_weather(build_visits(stage_pings(all_polls)), all_readings)), lookup)
+    assert sorted(map(tuple, store.facts().collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
