@@ -65,12 +65,15 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _one_file_per_bucket(df: DataFrame) -> DataFrame:
-    """Route each bucket's rows to one task, so a write makes one file per bucket.
+    """Cluster rows by bucket before a bucket-partitioned write.
 
     Without it every task writes a file into every bucket it holds rows of,
-    and the file count grows with tasks x buckets.
+    and the file count grows with tasks x buckets. The rebalance hint clusters
+    like ``repartition("bucket")``, but adaptive execution may split an
+    oversized bucket (a hot aircraft address) across several tasks and files
+    instead of writing it from one task.
     """
-    return df.repartition("bucket")
+    return df.hint("rebalance", "bucket")
 
 
 def _write_bucketed(df: DataFrame, path: str) -> None:
