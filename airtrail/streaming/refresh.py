@@ -229,7 +229,18 @@ def _maintain_facts(
         if after_batch is not None:
             after_batch(store)
 
-    _run_feeds(spark, tables_dir, work, on_batch, max_files_per_trigger=max_files_per_trigger)
+    # Weather drains first: readings that arrive before any visit rebuild
+    # nothing, and the ping batches that follow already see them, so a first
+    # load rebuilds each bucket once. Every batch rebuilds all it can change,
+    # so the order never affects the stored result.
+    _run_feeds(
+        spark,
+        tables_dir,
+        work,
+        on_batch,
+        feeds=("weather", "positions"),
+        max_files_per_trigger=max_files_per_trigger,
+    )
     return store
 
 
