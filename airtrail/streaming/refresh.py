@@ -64,6 +64,19 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def buckets_in(spark: SparkSession, path: str) -> list[int]:
+    """Buckets present in a bucket-partitioned folder (none for an empty batch).
+
+    Read with a declared schema, so a folder without data files lists nothing
+    instead of failing schema inference. At most one value per bucket reaches
+    the driver.
+    """
+    if not path_exists(spark, path):
+        return []
+    partitions = spark.read.schema(_BUCKET_ONLY).parquet(path)
+    return [row[0] for row in partitions.select("bucket").distinct().collect()]
+
+
 def _one_file_per_bucket(df: DataFrame) -> DataFrame:
     """Cluster rows by bucket before a bucket-partitioned write.
 
@@ -113,13 +126,6 @@ class FactStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _touched(self, path: str) -> list[int]:
-        """Buckets present in a bucket-partitioned folder (none for an empty batch)."""
-        if not path_exists(self.spark, path):
-            return []
-        partitions = self.spark.read.schema(_BUCKET_ONLY).parquet(path)
-        return [row[0] for row in partitions.select("bucket").distinct().collect()]
-
     def readings(self, except_batch: int | None = None) -> DataFrame:
         """Stored readings, optionally without those of one batch."""
         path = self.path("readings")
@@ -136,7 +142,7 @@ class FactStore:
             "bucket", bucket_of("icao24", buckets=self.buckets)
         )
         _one_file_per_bucket(staged).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
-        self.rebuild(self._touched(batch_path))
+        self.rebuild(buckets_in(self.spark, batch_path))
 
     def add_readings(self, batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{self.path('readings')}/batch={batch_id}"
@@ -285,9 +291,7 @@ def refresh_visits(
         batch_path = f"{pings_path}/batch={batch_id}"
         staged = stage_pings(batch).withColumn("bucket", bucket_of("icao24", "source_zone", buckets=buckets))
         _one_file_per_bucket(staged).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
-        if not path_exists(spark, batch_path):
-            return
-        touched = [row[0] for row in spark.read.parquet(batch_path).select("bucket").distinct().collect()]
+        touched = buckets_in(spark, batch_path)
         if not touched:
             return
         affected = spark.read.parquet(pings_path).where(F.col("bucket").isin(touched)).drop("batch", "bucket")

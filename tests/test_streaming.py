@@ -204,3 +204,17 @@ def test_fact_store_rewrites_only_the_buckets_a_batch_can_change(spark, scratch)
     batch = airlines.attach_airline(
         keep_closest_visit(attach_nearest_weather(build_visits(stage_pings(all_polls)), all_readings)), lookup)
     assert sorted(map(tuple, store.facts().collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_batches_without_pings_rebuild_nothing(spark, scratch):
+    # Made-up zone and lookup; the batches carry no aircraft states at all.
+    zones = spark.createDataFrame([("Z", 0.0, 5.0, 0.0, 5.0, 0.0, 0.0)], schemas.ZONE_BOXES)
+    lookup = airlines.load_airlines(spark.createDataFrame([("TST", "Test Air", False)], schemas.AIRLINE_CODES))
+    store = refresh.FactStore(spark, os.path.join(scratch, "store"), zones, lookup, buckets=8)
+    store.add_pings(spark.createDataFrame([], schemas.POSITION_POLLS), 0)
+    empty_states = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, 10), "Z", json.dumps({"time": 0, "states": []}))], schemas.POSITION_POLLS
+    )
+    store.add_pings(empty_states, 1)
+    assert refresh.buckets_in(spark, store.path("pings")) == []
+    assert store.facts().count() == 0
