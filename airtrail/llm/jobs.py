@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrail.llm import fingerprints, packing, tokencounts, tokenfiles
+from airtrail.llm import fingerprints, jaccard, packing, tokencounts, tokenfiles
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place and checksum, read back from compressed token files."""
     return tokenfiles.round_trip(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their three-word shingles."""
+    return jaccard.similar_groups(read_table(spark, tables_dir, "documents"), words=3, percent=90)
