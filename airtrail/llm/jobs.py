@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtrail.llm import fingerprints, jaccard, packing, tokencounts, tokenfiles
+from airtrail.llm import fingerprints, jaccard, packing, repeats, tokencounts, tokenfiles
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that share nine tenths of their three-word shingles."""
     return jaccard.similar_groups(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes that an earlier one holds."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
