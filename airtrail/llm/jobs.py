@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm import fingerprints, jaccard, packing, repeats, tokencounts, tokenfiles
+from airtrail.llm import decontamination, fingerprints, jaccard, packing, repeats, tokencounts, tokenfiles
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes that an earlier one holds."""
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words that also stand in a benchmark item, and whether they contaminate it."""
+    found = decontamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated"
+    )
