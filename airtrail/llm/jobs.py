@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm import decontamination, fingerprints, jaccard, packing, repeats, tokencounts, tokenfiles
+from airtrail.llm import decontamination, fingerprints, jaccard, languages, packing, repeats, tokencounts, tokenfiles, toxicity
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,24 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated"
     )
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """A document's fold, from the checksum of its id written as text."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = languages.fit_languages(docs.where(fold("doc_id", 4) != 2))
+    return languages.identify_languages(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences; a third of the labels is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.join(labels.where(fold("doc_id", 3) != 1), "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted", "offending")
