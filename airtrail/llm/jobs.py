@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm import decontamination, fingerprints, jaccard, languages, packing, repeats, tokencounts, tokenfiles, toxicity
+from airtrail.llm import classlm, decontamination, fingerprints, jaccard, languages, packing, repeats, tokencounts, tokenfiles, toxicity
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.join(labels.where(fold("doc_id", 3) != 1), "doc_id"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted", "offending")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under a class-based model; a fifth of the documents is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) != 1).alias("learn"))
+    model = classlm.fit_classes(docs)
+    scored = classlm.score_texts(docs, model)
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtrail.llm import textblocks as tb
 
@@ -105,9 +106,9 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel(languages, families, pairs, np.stack(machines, 1))
 
 
-def small_blocks(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+def small_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """Blocks of bounded bytes and rows, as each row gets a dense vector."""
-    for batch in tb.blocks(batches):
+    for batch in tb.blocks(batches, column):
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 
@@ -131,23 +132,24 @@ def predict(model: LanguageModel, x: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return best, score
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Rows (doc_id, lang_pred, score) for every document, from its text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns `carry` of every document with lang_pred and score, from its text alone.
 
     A null text, and one without any letter, is "und" with score 0; so is every text if nothing
-    was learned.
+    was learned. The carried columns can't be named like the new ones.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_blocks(batches):
+        for batch in small_blocks(batches, "_text"):
             if model.languages:
-                best, score = predict(model, features(batch["text"]))
+                best, score = predict(model, features(batch["_text"]))
             else:
                 best, score = np.zeros(batch.num_rows, int), np.zeros(batch.num_rows)
-            read = batch["lettered"].to_numpy(zero_copy_only=False) & bool(model.languages)
+            read = batch["_lettered"].to_numpy(zero_copy_only=False) & bool(model.languages)
             names = np.where(read, np.array([*model.languages, UNDETERMINED], object)[best], UNDETERMINED)
-            columns = [batch["doc_id"], pa.array(names, pa.string()), pa.array(np.where(read, score, 0.0), pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
+            columns = [*(batch[c] for c in carry), pa.array(names, pa.string()), pa.array(np.where(read, score, 0.0), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*carry, "lang_pred", "score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lettered).mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+    schema = T.StructType([*(docs.schema[c] for c in carry), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return docs.select(*carry, F.coalesce("text", F.lit("")).alias("_text"), lettered).mapInArrow(identify, schema)

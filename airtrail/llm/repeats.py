@@ -167,12 +167,13 @@ def _closed(starts: np.ndarray, sizes: np.ndarray, zero: int) -> np.ndarray:
     return at
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Cut from every text the bytes covered by a `length`-byte string of a smaller document.
 
     Returns doc_id, `kept` (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed
     runs). Strings are judged on the input and never cross documents; overlaps count. Null counts
-    as the empty text. Needs unique doc_id.
+    as the empty text. With `as_text`, `kept` is a string without the characters of which a cut
+    left a part only. Needs unique doc_id.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -203,8 +204,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             opens[begins] = gone[begins]
             kept = np.concatenate([[0], np.cumsum(~gone)])[offsets]
             raw = data[~gone].tobytes()
-            left = pa.array([raw[a:b] for a, b in zip(kept[:-1].tolist(), kept[1:].tolist())], pa.binary())
+            left = [raw[a:b] for a, b in zip(kept[:-1].tolist(), kept[1:].tolist())]
+            left = pa.array([x.decode(errors="ignore") for x in left], pa.string()) if as_text else pa.array(left, pa.binary())
             counts = [np.diff(offsets), tb.group_sums(gone, offsets), tb.group_sums(opens, offsets)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], left, *(pa.array(c, pa.int64()) for c in counts)], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return docs.join(spans, "doc_id", "left").mapInArrow(cut, f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
