@@ -21,8 +21,9 @@ from airtrail.llm.stored import stored
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, as they have no text or no letter in it."""
-    named = identify_languages(docs, fit_languages(docs), carry=tuple(docs.columns))
-    return named.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    named = identify_languages(rows, fit_languages(docs), carry=("row",))
+    return named.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
