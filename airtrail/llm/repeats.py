@@ -2,9 +2,10 @@
 
 A passage goes from a document if another document with a smaller id holds it too. Every window
 of `length` bytes is dealt by its smallest hashed gram, so equal windows meet in one bucket
-wherever they stand; consecutive windows with the same gram travel together as one snippet. In a
-bucket, snippets whose gram only one document holds are done, equal snippets are settled by their
-names, and for the rest a suffix array over their bytes shows which windows are equal.
+wherever they stand; consecutive windows with the same gram form one snippet. At first only the names of
+snippets are dealt: one whose gram no other document holds is done, and equal snippets are settled.
+The few others, where texts agree in part, are dealt again with their bytes, and a suffix array
+over a bucket's bytes shows which windows are equal.
 
 Equal snippets of one task meet before the shuffle, so a passage that very many documents share
 reaches its bucket once per task. The number of buckets grows with the text.
@@ -23,14 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
+from airtrail.llm.stored import stored
 from airtrail.llm.suffixes import shares_prefix, suffix_array, words_at
 
 LENGTH = 50
-GRAM = 12
-BLOCK = 4 << 20
-BUCKET_BYTES = 4 << 20  # text per bucket, before snippets overlap
-_PACKED = ["ids", "doc", "start", "size", "gram", "text", "gone_doc", "gone_start", "gone_size"]
-_TYPES = [np.int64, np.uint32, np.uint32, np.uint32, np.uint32, np.uint8, np.uint32, np.uint32, np.uint32]
+GRAM = 20
+BLOCK = 2 << 20
+BUCKET_BYTES = 8 << 20  # text of the documents per bucket
+_FACTORS = tb.mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
+#: Packed columns of both deals. Six bytes of a snippet's name, besides its gram, tell it from others.
+_NAMED = {"ids": np.int64, "doc": np.uint32, "start": np.uint32, "size": np.uint32, "gram": np.uint32, "name": np.uint32, "more": np.uint16}
+_GONE = {"gone_doc": np.uint32, "gone_start": np.uint32, "gone_size": np.uint32}
+_OPEN = {"ids": np.int64, "start": np.uint32, "size": np.uint32, "gram": np.uint32, "text": np.uint8}
 
 
 def _pack(values: np.ndarray, kind: type) -> bytes:
@@ -51,9 +56,11 @@ def snippets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     n, width = len(data), length - GRAM + 1
     if n < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-    words = words_at(data, 8)
-    least = (words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[GRAM - 8 : n + GRAM - 8] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
-    least, covered = least.astype(np.uint32), 1
+    words = words_at(data, GRAM)
+    gram = np.zeros(n, np.uint64)
+    for k, factor in zip((*range(0, GRAM - 8, 8), GRAM - 8), _FACTORS):
+        gram += words[k : n + k] * factor
+    least, covered = (gram >> np.uint64(32)).astype(np.uint32), 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -86,8 +93,32 @@ def least_of_groups(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return out
 
 
-def deal(docs: DataFrame, buckets: int, length: int) -> DataFrame:
-    """Packed snippets by bucket, and the places that a smaller document of the same block settles."""
+def _batch(rows: list[list], kinds: dict[str, type]) -> pa.RecordBatch:
+    """Packed rows (bucket, arrays...) as a batch."""
+    columns = list(zip(*([k, *map(_pack, own, kinds.values())] for k, *own in rows))) or [[]] * (len(kinds) + 1)
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", *kinds])
+
+
+def _schema(kinds: dict[str, type]) -> str:
+    return "bucket int, " + ", ".join(f"{c} binary" for c in kinds)
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[dict[str, list[np.ndarray]]]:
+    """The unpacked arrays of each bucket, from rows sorted by bucket."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, key=lambda row: row["bucket"]):
+        own = list(own)
+        yield {c: [_unpack(row[c], t) for row in own] for c, t in kinds.items()}
+
+
+def _cuts(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins among sorted grams."""
+    return np.searchsorted((grams.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+
+
+def deal_names(docs: DataFrame, buckets: int, length: int) -> DataFrame:
+    """Snippets by bucket, without their bytes, and those that a smaller document of the same block settles."""
+    kinds = _NAMED | _GONE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches, size=BLOCK):
@@ -97,67 +128,90 @@ def deal(docs: DataFrame, buckets: int, length: int) -> DataFrame:
             doc = np.searchsorted(offsets, starts, "right") - 1
             names = tb.range_hashes(tb.running_hash(tb.BYTE_CODES[data]), starts, ends)
             gone = least_of_groups(ids[doc], names.view(np.int64)) < ids[doc]
-            place = (starts - offsets[doc]).astype(np.uint32)
+            place, size = (starts - offsets[doc]), ends - starts
             order = np.flatnonzero(~gone)
             order = order[np.argsort(grams[order], kind="stable")]
-            bucket = (grams[order].astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
-            edges = np.searchsorted(bucket, np.arange(buckets + 1))
-            gone = np.flatnonzero(gone)
-            rows = []
+            edges, gone, rows = _cuts(grams[order], buckets), np.flatnonzero(gone), []
             for k in range(buckets):
                 own, lost = order[edges[k] : edges[k + 1]], gone[k::buckets]
                 if len(own) or len(lost):
-                    sizes = ends[own] - starts[own]
                     used, at = np.unique(np.concatenate([doc[own], doc[lost]]), return_inverse=True)
-                    parts = [
-                        ids[used], at[: len(own)], place[own], sizes, np.diff(grams[own], prepend=np.uint32(0)), data[tb.ragged(starts[own], sizes)],
-                        at[len(own) :], place[lost], ends[lost] - starts[lost],
-                    ]
-                    rows.append([k, *(_pack(x, t) for x, t in zip(parts, _TYPES))])
-            columns = list(zip(*rows)) if rows else [[]] * 10
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", *_PACKED])
-
-    return docs.mapInArrow(cut, "bucket int, " + ", ".join(f"{c} binary" for c in _PACKED))
-
-
-def settle(parts: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of all repeated passages of one bucket."""
-    read = {c: [_unpack(p[c], t) for p in parts] for c, t in zip(_PACKED, _TYPES)}
-    found = [(np.concatenate([i[d] for i, d in zip(read["ids"], read["gone_doc"])]), np.concatenate(read["gone_start"]).astype(np.int64), np.concatenate(read["gone_size"]).astype(np.int64))]
-    doc = np.concatenate([i[d] for i, d in zip(read["ids"], read["doc"])])
-    place, size = (np.concatenate(read[c]).astype(np.int64) for c in ("start", "size"))
+                    named = [at[: len(own)], place[own], size[own], np.diff(grams[own], prepend=np.uint32(0)), names[own] >> np.uint64(32), names[own] >> np.uint64(16) & np.uint64(0xFFFF)]
+                    rows.append([k, ids[used], *named, at[len(own) :], place[lost], size[lost]])
+            yield _batch(rows, kinds)
+
+    return docs.mapInArrow(cut, _schema(kinds))
+
+
+def settle_names(read: dict[str, list[np.ndarray]]) -> list[np.ndarray]:
+    """Snippets of a bucket that a smaller document holds too (gram -1), and those that only bytes can settle.
+
+    Columns: document, start, end, gram.
+    """
+    doc, lost = (np.concatenate([i[d] for i, d in zip(read["ids"], read[c])]) for c in ("doc", "gone_doc"))
+    place, size, lost_place, lost_size = (np.concatenate(read[c]).astype(np.int64) for c in ("start", "size", "gone_start", "gone_size"))
     gram = np.concatenate([np.cumsum(g, dtype=np.uint32) for g in read["gram"]]).astype(np.int64)
-    text = np.concatenate(read["text"])
-    starts = np.cumsum(size) - size
-
-    shared = np.flatnonzero((least_of_groups(doc, gram) != doc) | (-least_of_groups(-doc, gram) != doc))
-    doc, place, size, gram, starts = (x[shared] for x in (doc, place, size, gram, starts))
-    text = text[tb.ragged(starts, size)]
-    starts = np.cumsum(size) - size
-    names = tb.range_hashes(tb.running_hash(tb.BYTE_CODES[text]), starts, starts + size).view(np.int64)
-    gone = least_of_groups(doc, names) < doc
-    found.append((doc[gone], place[gone], size[gone]))
+    name = np.concatenate(read["name"]).astype(np.int64) << 16 | np.concatenate(read["more"])
+    shared = np.flatnonzero(_mixed(doc, gram))
+    doc, place, size, gram, name = (x[shared] for x in (doc, place, size, gram, name))
+    name = name << 15 ^ gram * 0x9E3779B1
+    gone = least_of_groups(doc, name) < doc
     left = np.flatnonzero(~gone)
-    left = left[(least_of_groups(names[left], gram[left]) != names[left]) | (-least_of_groups(-names[left], gram[left]) != names[left])]
-    if len(left):
-        doc, place, size = doc[left], place[left], size[left]
-        text = np.append(text, np.uint8(0))[_closed(starts[left], size, len(text))]
-        starts = np.cumsum(size + 1) - size - 1
-        words = words_at(text, length + 8)
-        order = suffix_array(text, length, words)
-        owner = np.repeat(np.arange(len(size)), size + 1)
-        whole = np.arange(len(text)) - starts[owner] <= size[owner] - length
-        group = np.cumsum(~shares_prefix(words, order, length))
-        group, order = group[whole[order]], order[whole[order]]
-        repeated = np.zeros(len(text) + 1, bool)
-        own = doc[owner[order]]
-        repeated[order[least_of_groups(own, group) < own]] = True
-        first = np.flatnonzero(repeated & ~np.concatenate([[False], repeated[:-1]]))
-        last = np.flatnonzero(repeated[:-1] & ~repeated[1:])
-        at = owner[first]
-        found.append((doc[at], place[at] + first - starts[at], last - first + length))
-    docs, begins, sizes = (np.concatenate(x) for x in zip(*found))
-    return docs, begins, begins + sizes
+    left = left[_mixed(name[left], gram[left])]
+    docs = np.concatenate([lost, doc[gone], doc[left]])
+    begins = np.concatenate([lost_place, place[gone], place[left]])
+    sizes = np.concatenate([lost_size, size[gone], size[left]])
+    return [docs, begins, begins + sizes, np.concatenate([np.full(len(docs) - len(left), -1), gram[left]])]
+
+
+def _mixed(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each item, whether its group holds different values."""
+    return least_of_groups(values, groups) != -least_of_groups(-values, groups)
+
+
+def deal_open(docs: DataFrame, open_: DataFrame, buckets: int) -> DataFrame:
+    """The snippets (doc_id, from, to, gram) of `open_` by bucket, with their bytes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tb.blocks(batches, size=BLOCK):
+            data, offsets = tb.utf8(batch["text"])
+            which, found = pc.list_parent_indices(batch["spans"]).to_numpy(), batch["spans"].flatten()
+            begins, ends, grams = (found.field(c).to_numpy() for c in ("from", "to", "gram"))
+            order = np.argsort(grams, kind="stable")
+            edges, ids, rows = _cuts(grams[order], buckets), batch["doc_id"].to_numpy(), []
+            for k in np.flatnonzero(np.diff(edges)):
+                own = order[edges[k] : edges[k + 1]]
+                sizes = ends[own] - begins[own]
+                rows.append([k, ids[which[own]], begins[own], sizes, np.diff(grams[own], prepend=0), data[tb.ragged(begins[own] + offsets[which[own]], sizes)]])
+            yield _batch(rows, _OPEN)
+
+    return docs.join(_per_document(open_, "from", "to", "gram"), "doc_id").mapInArrow(cut, _schema(_OPEN))
+
+
+def _per_document(spans: DataFrame, *columns: str) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("spans"))
+
+
+def settle_bytes(read: dict[str, list[np.ndarray]], length: int) -> list[np.ndarray]:
+    """Document, start and end of what smaller documents hold too, from a suffix array over a bucket."""
+    doc = np.concatenate(read["ids"])
+    place, size = (np.concatenate(read[c]).astype(np.int64) for c in ("start", "size"))
+    text = np.append(np.concatenate(read["text"]), np.uint8(0))
+    text = text[_closed(np.cumsum(size) - size, size, len(text) - 1)]
+    starts = np.cumsum(size + 1) - size - 1
+    words = words_at(text, length + 8)
+    order = suffix_array(text, length, words)
+    owner = np.repeat(np.arange(len(size)), size + 1)
+    whole = np.arange(len(text)) - starts[owner] <= size[owner] - length
+    group = np.cumsum(~shares_prefix(words, order, length))
+    group, order = group[whole[order]], order[whole[order]]
+    own = doc[owner[order]]
+    repeated = np.zeros(len(text) + 2, bool)
+    repeated[order[least_of_groups(own, group) < own] + 1] = True
+    first = np.flatnonzero(repeated[1:] & ~repeated[:-1])
+    last = np.flatnonzero(repeated[:-1] & ~repeated[1:]) - 1
+    begins = place[owner[first]] + first - starts[owner[first]]
+    return [doc[owner[first]], begins, begins + last - first + length]
 
 
 def _closed(starts: np.ndarray, sizes: np.ndarray, zero: int) -> np.ndarray:
@@ -179,15 +233,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, own in groupby(rows, key=lambda row: row["bucket"]):
-            columns = settle(list(own), length)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "from", "to"])
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for read in _by_bucket(batches, _NAMED | _GONE):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in settle_names(read)], names=["doc_id", "from", "to", "gram"])
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for read in _by_bucket(batches, _OPEN):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in settle_bytes(read, length)], names=["doc_id", "from", "to"])
 
-    dealt = deal(docs, buckets, length).repartition("bucket").sortWithinPartitions("bucket")
-    spans = dealt.mapInArrow(gather, "doc_id long, from long, to long")
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    dealt = deal_names(docs, buckets, length).repartition("bucket").sortWithinPartitions("bucket")
+    found = stored(dealt.mapInArrow(names, "doc_id long, from long, to long, gram long"), "snippets")
+    dealt = deal_open(docs, found.where("gram >= 0"), buckets).repartition("bucket").sortWithinPartitions("bucket")
+    spans = found.where("gram < 0").drop("gram").union(dealt.mapInArrow(suffixes, "doc_id long, from long, to long"))
+    spans = _per_document(spans, "from", "to")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches):
