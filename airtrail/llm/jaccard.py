@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,21 +150,52 @@ def open_pairs(members: DataFrame, percent: int) -> DataFrame:
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component", "n_shingles", "bytes")
 
-    def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        n = min(map(len, cell["bytes"]))
-        fine = np.stack([_fold(b, n) for b in cell["bytes"]])
-        ids, group, size, own = (cell[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
-        found = []
-        left = np.flatnonzero(own == key[1])
-        for k in left:
-            later = own == key[2] if key[1] != key[2] else ids > ids[k]
-            near = np.flatnonzero(later & (group != group[k]))
-            differ = (fine[near] != fine[k]).sum(axis=1)
-            near = near[differ <= most_differing(size[near] + size[k], percent)]
-            found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])], 1))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-    return cells.groupBy("entry", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in whole_groups(batches, 3):
+            columns = {c: cell[c].to_numpy() for c in ("i", "j", "own", "doc_id", "component", "n_shingles")}
+            fine, found = cell["bytes"].to_pylist(), [np.zeros((0, 2), np.int64)]
+            for a, b in zip(*group_edges(cell, 3)):
+                i, j, own, ids, group, size = (c[a:b] for c in columns.values())
+                if (group == group[0]).all():
+                    continue
+                n = min(map(len, fine[a:b]))
+                rows = np.stack([_fold(x, n) for x in fine[a:b]])
+                for k in np.flatnonzero(own == i):
+                    later = own == j[0] if i[0] != j[0] else ids > ids[k]
+                    near = np.flatnonzero(later & (group != group[k]))
+                    differ = (rows[near] != rows[k]).sum(axis=1)
+                    near = near[differ <= most_differing(size[near] + size[k], percent)]
+                    found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])], 1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    keys = ["entry", "i", "j"]
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+
+
+def group_edges(table: pa.Table, keys: int) -> tuple[list[int], list[int]]:
+    """Begin and end of each run of rows that agree in the first `keys` columns."""
+    new = np.ones(table.num_rows + 1, bool)
+    new[1:-1] = False
+    for k in range(keys):
+        column = table.column(k).to_numpy()
+        new[1:-1] |= column[1:] != column[:-1]
+    edges = np.flatnonzero(new).tolist()
+    return edges[:-1], edges[1:]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Sorted batches cut anew, so that no group of rows with equal keys is in two of them."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        last = group_edges(held, keys)[0][-1:] or [0]
+        if last[0]:
+            yield held.slice(0, last[0])
+            held = held.slice(last[0])
+    if held is not None and held.num_rows:
+        yield held
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
