@@ -7,8 +7,8 @@ many. Which segments are indexed whole and which with every one-deletion is allo
 set sizes by cost: rows written against chance agreements to verify. Sets that share an index
 entry are compared exactly.
 
-Links are needed for connectivity only, so a group of copies costs one comparison each: every
-document is first compared with the document that heads most of its entries. Where an entry still
+Equal sets are linked by name and only one of them goes on. Links are needed for connectivity
+only, so a group of near copies costs one comparison each: every document is first compared with the document that heads most of its entries. Where an entry still
 holds documents of different components, per-segment bytes rule out nearly all pairs, and the
 rest is compared exactly; no linked pair is missed.
 """
@@ -103,20 +103,21 @@ def segment_bytes(names: np.ndarray) -> np.ndarray:
 
 
 def indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, entries, bytes) of documents with a text column."""
+    """Rows (doc_id, n_shingles, name, entries, bytes) of documents with a text column; equal sets have equal names."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches):
-            sizes, entries, fine = [], [], []
+            sizes, sums, entries, fine = [], [], [], []
             for names in shingle_sets(batch["text"], words):
                 sizes.append(len(names))
+                sums.append(tb.mix(names).sum(dtype=np.uint64))
                 entries.append(index_entries(names, percent))
                 fine.append(segment_bytes(names).tobytes())
             offsets = pa.array(np.cumsum([0, *map(len, entries)]), pa.int32())
             entries = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(entries).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), entries, pa.array(fine, pa.binary())], names=["doc_id", "n_shingles", "entries", "bytes"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(sums).view(np.int64)), entries, pa.array(fine, pa.binary())], names=["doc_id", "n_shingles", "name", "entries", "bytes"])
 
-    return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, entries array<long>, bytes binary")
+    return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, name long, entries array<long>, bytes binary")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -208,14 +209,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     index = stored(indexed(docs, words, percent), "index")
     entries = index.select("doc_id", F.explode("entries").alias("entry")).repartition("entry")
     heads = entries.groupBy("entry").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head <> last")
-    shared = stored(entries.join(heads.select("entry", "head"), "entry"), "shared")
+    sets = index.where("n_shingles > 0").groupBy("n_shingles", "name").agg(F.min("doc_id").alias("b"))
+    copies = index.select(F.col("doc_id").alias("a"), "n_shingles", "name").join(sets, ["n_shingles", "name"]).select("a", "b").where("a <> b")
+    shared = entries.join(heads.select("entry", "head"), "entry")  # a head is the first of its copies
+    shared = stored(shared.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "shared")
     near = shared.select("doc_id").distinct()
     texts = stored(docs.select("doc_id", "text").join(near, "doc_id"), "texts")
 
     votes = shared.where("doc_id <> head").groupBy("doc_id", "head").count()
     first = votes.groupBy("doc_id").agg(F.max(F.struct("count", (-F.col("head")).alias("head"))).alias("best"))
     first = first.select((-F.col("best.head")).alias("a"), F.col("doc_id").alias("b"))
-    links = stored(linked(first, texts, words, percent), "first-links")
+    links = stored(linked(first, texts, words, percent).union(copies), "first-links")
     group = components(links)
 
     def labelled(rows: DataFrame) -> DataFrame:

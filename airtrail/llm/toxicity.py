@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: labels of documents teach scores of sentences.
 
-A document is toxic if any of its sentences is, so its probability is the noisy-or of theirs. Each
-sentence is scored by the weights of its words. A constant leak stands for labels that no sentence
+A document is toxic if any of its sentences is, so its probability is the noisy-or of theirs. A
+sentence is scored by the weights of its telling words; without any it adds nothing, so a text isn't
+toxic for being long. A constant leak stands for labels that no sentence
 explains, so that they don't teach wrong words. The sentence scores then show where the toxic
 passages are.
 """
@@ -100,14 +101,15 @@ def fit_toxicity(docs: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     vocabulary, codes = np.unique(codes[known], return_inverse=True)
     sentence = sentence[known]
 
+    telling = np.bincount(sentence, minlength=len(lengths)) > 0
     theta = np.zeros(len(vocabulary) + 2)
-    theta[-2:] = -8.0, np.log(share)  # bias; logarithm of the leak
+    theta[-2:] = -2.0, np.log(share)  # bias; logarithm of the leak
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for k in range(1, (ROUNDS if toxic.any() else 0) + 1):
         z = np.bincount(sentence, theta[codes], len(lengths)) + theta[-2]
-        total = np.exp(theta[-1]) + np.bincount(text, _softplus(z), len(toxic))
+        total = np.exp(theta[-1]) + np.bincount(text, _softplus(z) * telling, len(toxic))
         slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0)
-        by_sentence = slope[text] / (1 + np.exp(-np.clip(z, -50, 50)))
+        by_sentence = telling * slope[text] / (1 + np.exp(-np.clip(z, -50, 50)))
         grad = np.concatenate([np.bincount(codes, by_sentence[sentence], len(vocabulary)), [by_sentence.sum(), slope.sum() * np.exp(theta[-1])]])
         grad = grad / len(toxic) + 1e-5 * np.append(theta[:-2], [0, 0])
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
@@ -128,7 +130,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches):
             codes, words, texts, starts, ends = sentences(batch["text"])
-            z = tb.group_sums(model.weights[codes].astype(np.float64), words) + model.bias
+            weights = model.weights[codes].astype(np.float64)
+            z = np.where(tb.group_sums(weights != 0, words) > 0, tb.group_sums(weights, words) + model.bias, -np.inf)
             scores = -np.expm1(-model.leak - tb.group_sums(_softplus(z), texts))
             bad = np.flatnonzero(z >= 0)
             parts = [pa.array(starts[bad], pa.int32()), pa.array(ends[bad], pa.int32()), pa.array(1 / (1 + np.exp(-z[bad])), pa.float64())]
