@@ -9,9 +9,6 @@ from airtrail.functions.text import callsign_prefix
 from airtrail.schemas import VISITS_WEATHER_COLUMNS
 
 UNKNOWN_AIRLINE = "Unknown"
-# A lookup at or below this many rows is broadcast to the join; a larger one is
-# joined by shuffle. The lookup is counted while it is validated.
-BROADCAST_MAX_ROWS = 100_000
 
 
 class DuplicatePrefixError(ValueError):
@@ -38,11 +35,10 @@ def validate_airlines(airlines: DataFrame) -> int:
     return rows
 
 
-def load_airlines(airline_codes: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The checked airline lookup, values unchanged, marked for broadcast when small."""
-    rows = validate_airlines(airline_codes)
-    lookup = airline_codes.select("callsign_prefix", "airline_name", "is_cargo")
-    return F.broadcast(lookup) if rows <= broadcast_max_rows else lookup
+def load_airlines(airline_codes: DataFrame) -> DataFrame:
+    """The checked airline lookup, values unchanged."""
+    validate_airlines(airline_codes)
+    return airline_codes.select("callsign_prefix", "airline_name", "is_cargo")
 
 
 def attach_airline(visits_weather: DataFrame, airlines: DataFrame) -> DataFrame:

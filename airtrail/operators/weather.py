@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from airtrail.functions.ordering import nulls_last_fields
 from airtrail.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, whole_units
 from airtrail.schemas import MEASUREMENTS, VISIT_COLUMNS, VISITS_WEATHER_COLUMNS
-from airtrail.sources.sizing import BROADCAST_MAX_ROWS, has_at_most
 
 BUCKET_SECONDS = MICROS_PER_HOUR // MICROS_PER_SECOND
 _READING = "_reading"
@@ -204,23 +203,15 @@ def reading_reach(new_readings: DataFrame, old_readings: DataFrame) -> DataFrame
     return spans.where(F.col("_kind") == 1).select("source_zone", "_lo", "_hi")
 
 
-def visits_in_reach(visits: DataFrame, reach: DataFrame, max_spans: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Visits whose start lies in a span of ``reach`` for their zone, once each.
-
-    The spans are broadcast to a semi-join only when there are at most
-    ``max_spans`` of them. Beyond that every visit is returned: a superset,
-    which stays correct for a caller that recomputes what may have moved, and
-    avoids a range join whose busiest zone would land in one task.
-    """
-    if not has_at_most(reach, max_spans):
-        return visits
+def visits_in_reach(visits: DataFrame, reach: DataFrame) -> DataFrame:
+    """Visits whose start lies in a span of ``reach`` for their zone, once each."""
     start = whole_units("visit_start", MICROS_PER_SECOND)
     inside = (
         (visits["source_zone"] == reach["source_zone"])
         & (reach["_lo"].isNull() | (start >= reach["_lo"]))
         & (reach["_hi"].isNull() | (start <= reach["_hi"]))
     )
-    return visits.join(F.broadcast(reach), inside, "left_semi")
+    return visits.join(reach, inside, "left_semi")
 
 
 def weather_distance_seconds(visits_weather: DataFrame) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrail.sources.sizing import broadcast_if_small
 
 CELL_DEGREES = 0.5
 _BOUNDS = ["lat_min", "lat_max", "lon_min", "lon_max"]
@@ -53,7 +52,7 @@ def assign_zones(pings: DataFrame, zones: DataFrame, cell_degrees: float = CELL_
     A ping in two overlapping boxes gives two rows; one in no box, or with a
     NULL coordinate, gives none.
     """
-    cells = broadcast_if_small(zone_cells(zones, cell_degrees).withColumnRenamed("source_zone", "assigned_zone"))
+    cells = zone_cells(zones, cell_degrees).withColumnRenamed("source_zone", "assigned_zone")
     located = pings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "loaded_at",
         "icao24",
@@ -105,7 +104,7 @@ def overlapping_zones(zones: DataFrame, cell_degrees: float = CELL_DEGREES) -> D
 
 def pings_outside_polled_zone(pings: DataFrame, zones: DataFrame) -> DataFrame:
     """Per ping zone: pings, pings without position, whether the zone is known, pings outside its box."""
-    boxes = broadcast_if_small(zones.select(F.col("source_zone").alias("_zone"), *_BOUNDS, F.lit(True).alias("_known")))
+    boxes = zones.select(F.col("source_zone").alias("_zone"), *_BOUNDS, F.lit(True).alias("_known"))
     joined = pings.join(boxes, pings["source_zone"] == boxes["_zone"], "left")
     has_position = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     outside = has_position & ~_inside(F.col("latitude"), F.col("longitude"))

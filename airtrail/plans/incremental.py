@@ -40,7 +40,5 @@ def append_new_pings(raw: DataFrame, target_path: str) -> None:
     """
     spark = raw.sparkSession
     stored = _stored_pings(spark, target_path)
-    mark = stored.agg(F.max("loaded_at")).first()[0] if stored is not None else None
-    fresh = raw if mark is None else raw.where(F.col("loaded_at") > F.lit(mark))
-    pings = stage_pings(fresh)
+    pings = stage_pings(raw if stored is None else newer_than_mark(raw, stored))
     pings.write.mode("append").parquet(target_path)

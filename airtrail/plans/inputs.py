@@ -22,7 +22,7 @@ def position_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_pings(tables.spread_small_scan(position_polls(spark, tables_dir)))
+    return stage_pings(position_polls(spark, tables_dir))
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:

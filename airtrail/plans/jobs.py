@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtrail.operators import activity, feed, marts, privacy, reports, sessions, staging, weather, zones
 from airtrail.plans import inputs
-from airtrail.session import shared_root, use_utc
+from airtrail.session import new_work_dir, shared_root, use_utc
 from airtrail.sources import tables
+from airtrail.sources.catalog import publish_table
 from airtrail.sources.zones import tag_weather_sites as _tag_weather_sites
 
 
@@ -20,7 +21,7 @@ from airtrail.sources.zones import tag_weather_sites as _tag_weather_sites
 
 def explode_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per aircraft state of every position snapshot, with index and slot count."""
-    return staging.explode_states(tables.spread_small_scan(inputs.position_polls(spark, tables_dir)))
+    return staging.explode_states(inputs.position_polls(spark, tables_dir))
 
 
 def stage_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +41,9 @@ def tag_weather_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The airline lookup, refused when a callsign prefix repeats."""
-    return inputs.airlines(spark, tables_dir)
+    """Publish the airline lookup as ``staging.airlines``; a repeated callsign prefix publishes nothing."""
+    lookup = inputs.airlines(spark, tables_dir)
+    return spark.table(publish_table(lookup, "staging", "airlines", new_work_dir(spark, "airlines")))
 
 
 # Sessions --------------------------------------------------------------------
@@ -178,8 +180,9 @@ def weather_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_identifiers(spark: SparkSession, tables_dir: str, role: str = "REPORTER") -> DataFrame:
-    """Visit facts as a non-administrator reads them."""
-    return privacy.mask_identifiers(inputs.visit_facts(spark, tables_dir), role)
+    """Publish the visit facts as a non-administrator reads them, as ``marts.visit_facts_masked``."""
+    masked = privacy.mask_identifiers(inputs.visit_facts(spark, tables_dir), role)
+    return spark.table(publish_table(masked, "marts", "visit_facts_masked", new_work_dir(spark, "masked")))
 
 
 def mask_identifiers_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +205,7 @@ def recent_visits_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aircraft_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State and aircraft counts of every raw position snapshot."""
-    return feed.aircraft_per_snapshot(tables.spread_small_scan(inputs.position_polls(spark, tables_dir)))
+    return feed.aircraft_per_snapshot(inputs.position_polls(spark, tables_dir))
 
 
 def feed_volume_by_zone_day(spark: SparkSession, tables_dir: str) -> DataFrame:

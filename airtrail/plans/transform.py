@@ -30,7 +30,7 @@ def run_transform(spark: SparkSession, tables_dir: str, catalog_root: str) -> Da
         published.append((layer, name))
         return spark.table(qualified)
 
-    raw_positions = tables.spread_small_scan(tables.read_position_polls(spark, tables_dir))
+    raw_positions = tables.read_position_polls(spark, tables_dir)
     zones = tables.read_zone_boxes(spark, tables_dir)
     pings = publish(staging.stage_pings(raw_positions), "staging", "pings")
     readings = publish(

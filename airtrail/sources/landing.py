@@ -19,9 +19,10 @@ from airtrail.sources.zones import tag_by_site
 def parse_responses(responses: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """Raw snapshot rows: load time, zone as given, payload parsed to a variant.
 
-    A NULL ``loaded_at`` takes ``load_time``, or the session's local time.
+    A NULL ``loaded_at`` takes ``load_time``, or the session's local time. The time is passed as
+    text, because a datetime value would be read in the time zone of the process.
     """
-    fallback = F.lit(load_time).cast("timestamp_ntz") if load_time is not None else F.localtimestamp()
+    fallback = F.lit(load_time.isoformat(" ")).cast("timestamp_ntz") if load_time is not None else F.localtimestamp()
     return responses.select(
         F.coalesce(F.col("loaded_at"), fallback).cast("timestamp_ntz").alias("loaded_at"),
         F.col("source_zone"),

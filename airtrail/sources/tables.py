@@ -22,20 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Snapshot payloads are tens of kilobytes of JSON, and parsing them is the
-    costliest step of staging. A large table already gives many splits and is
-    left alone; a table of one or two row groups would otherwise parse on one
-    or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_position_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "position_polls", schemas.POSITION_POLLS)
 
