@@ -28,8 +28,8 @@ from airtrail.llm.shingles import shingle_sets
 from airtrail.llm.stored import components, stored
 
 #: Cost model: comparing two sets costs as much as writing so many index rows, and a segment of g
-#: shingles agrees by chance with about CHANCE * RARITY ** g others.
-COMPARE_COST, CHANCE, RARITY = 5, 1000, 0.3
+#: shingles of w words agrees by chance with about CHANCE * RARITY ** (w * g) others.
+COMPARE_COST, CHANCE, RARITY = 5, 20, 0.67
 CELL = 2000
 
 
@@ -48,7 +48,7 @@ def bands() -> np.ndarray:
 
 
 @cache
-def allocation(band: int, percent: int) -> tuple[int, int]:
+def allocation(band: int, words: int, percent: int) -> tuple[int, int]:
     """Numbers of segments of a band that are indexed whole, and with their one-deletions."""
     low, high = int(bands()[band]), int(bands()[band + 1]) - 1
     errors = most_differing(2 * high, percent)
@@ -56,7 +56,7 @@ def allocation(band: int, percent: int) -> tuple[int, int]:
     def cost(deleted: int) -> float:
         whole = errors + 1 - 2 * deleted
         g = low / (whole + deleted)
-        by_chance = whole * RARITY**g + deleted * (g + 1) * RARITY ** (g - 1)
+        by_chance = whole * RARITY ** (words * g) + deleted * (g + 1) * RARITY ** (words * (g - 1))
         return whole + deleted * (1 + g) + COMPARE_COST * CHANCE * by_chance
 
     deleted = min(range((errors + 1) // 2 + 1), key=cost)
@@ -69,7 +69,7 @@ def cuts(segments: int) -> np.ndarray:
     return (np.arange(1, segments, dtype=np.float64) * (2.0**64 / segments)).astype(np.uint64)
 
 
-def index_entries(names: np.ndarray, percent: int) -> np.ndarray:
+def index_entries(names: np.ndarray, words: int, percent: int) -> np.ndarray:
     """Index entries of a sorted set: in its own band, and in the next if a larger partner may be there."""
     if not len(names):
         return np.zeros(0, np.uint64)
@@ -79,7 +79,7 @@ def index_entries(names: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
     found = []
     for band in (own, own + 1) if reaches else (own,):
-        whole, deleted = allocation(band, percent)
+        whole, deleted = allocation(band, words, percent)
         n = whole + deleted
         edges = np.concatenate([[0], np.searchsorted(names, cuts(n)), [len(names)]])
         totals = sums[edges[1:]] - sums[edges[:-1]]
@@ -102,22 +102,29 @@ def segment_bytes(names: np.ndarray) -> np.ndarray:
     return (sums[edges[1:]] - sums[edges[:-1]]).astype(np.uint8)
 
 
+def summarized(docs: DataFrame, words: int) -> DataFrame:
+    """Rows (doc_id, n_shingles, name, bytes) of documents with a text column; equal sets have equal names."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tb.blocks(batches):
+            sets = list(shingle_sets(batch["text"], words))
+            names = np.array([tb.mix(x).sum(dtype=np.uint64) for x in sets]).view(np.int64)
+            columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array(names), pa.array([segment_bytes(x).tobytes() for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "name", "bytes"])
+
+    return docs.select("doc_id", "text").mapInArrow(summarize, "doc_id long, n_shingles long, name long, bytes binary")
+
+
 def indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, name, entries, bytes) of documents with a text column; equal sets have equal names."""
+    """A row (doc_id, entry) for every index entry of documents with a text column."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches):
-            sizes, sums, entries, fine = [], [], [], []
-            for names in shingle_sets(batch["text"], words):
-                sizes.append(len(names))
-                sums.append(tb.mix(names).sum(dtype=np.uint64))
-                entries.append(index_entries(names, percent))
-                fine.append(segment_bytes(names).tobytes())
-            offsets = pa.array(np.cumsum([0, *map(len, entries)]), pa.int32())
-            entries = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(entries).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(sums).view(np.int64)), entries, pa.array(fine, pa.binary())], names=["doc_id", "n_shingles", "name", "entries", "bytes"])
+            entries = [index_entries(x, words, percent) for x in shingle_sets(batch["text"], words)]
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in entries])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(entries).view(np.int64))], names=["doc_id", "entry"])
 
-    return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, name long, entries array<long>, bytes binary")
+    return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, entry long")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -206,8 +213,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     `percent` in a hundred; component_id is the smallest doc_id reachable by links. Documents
     without words, or null text, link with nothing. Needs unique doc_id.
     """
-    index = stored(indexed(docs, words, percent), "index")
-    entries = index.select("doc_id", F.explode("entries").alias("entry")).repartition("entry")
+    index = stored(summarized(docs, words), "index")
+    entries = indexed(docs, words, percent).repartition("entry")
     heads = entries.groupBy("entry").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head <> last")
     sets = index.where("n_shingles > 0").groupBy("n_shingles", "name").agg(F.min("doc_id").alias("b"))
     copies = index.select(F.col("doc_id").alias("a"), "n_shingles", "name").join(sets, ["n_shingles", "name"]).select("a", "b").where("a <> b")
@@ -227,7 +234,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return found.withColumn("component", F.coalesce("component", "doc_id"))
 
     rows = labelled(shared.select("entry", "doc_id"))
-    mixed = rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    # Near copies share many entries; of entries with the very same documents one is enough.
+    same = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"x{k}") for k in (1, 2))]
+    mixed = rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), *same).where("least <> most")
+    mixed = mixed.groupBy("n", "x1", "x2").agg(F.min("entry").alias("entry"))
     members = rows.join(mixed.select("entry"), "entry").join(index.select("doc_id", "n_shingles", "bytes"), "doc_id")
     pairs = stored(open_pairs(members, percent).join(first, ["a", "b"], "left_anti"), "pairs")
     group = components(links.union(linked(pairs, texts, words, percent)))
