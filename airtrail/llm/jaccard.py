@@ -146,17 +146,18 @@ def _fold(fine: bytes, n: int) -> np.ndarray:
     return np.frombuffer(fine, np.uint8).reshape(n, -1).sum(axis=1, dtype=np.uint8)
 
 
-def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+def open_pairs(members: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components within an entry that their segment bytes don't rule out.
 
-    `members` has rows (entry, doc_id, component, n_shingles, bytes). An entry with many members is
+    `members` has rows (entry, doc_id, component), `summaries` has n_shingles and bytes. An entry with many members is
     cut into blocks, and each pair of blocks is a cell of its own, so that no task holds them all.
     """
     sizes = members.groupBy("entry").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     cells = members.join(sizes, "entry").withColumn("own", own)
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component", "n_shingles", "bytes")
+    cells = cells.select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component")
+    cells = cells.join(summaries, "doc_id").select("entry", "i", "j", "own", "doc_id", "component", "n_shingles", "bytes")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_groups(batches, 3):
@@ -238,7 +239,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     same = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"x{k}") for k in (1, 2))]
     mixed = rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), *same).where("least <> most")
     mixed = mixed.groupBy("n", "x1", "x2").agg(F.min("entry").alias("entry"))
-    members = rows.join(mixed.select("entry"), "entry").join(index.select("doc_id", "n_shingles", "bytes"), "doc_id")
-    pairs = stored(open_pairs(members, percent).join(first, ["a", "b"], "left_anti"), "pairs")
+    members = stored(rows.join(mixed.select("entry"), "entry"), "members")
+    pairs = stored(open_pairs(members, index.select("doc_id", "n_shingles", "bytes"), percent).join(first, ["a", "b"], "left_anti"), "pairs")
     group = components(links.union(linked(pairs, texts, words, percent)))
     return labelled(index.select("doc_id", "n_shingles")).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
