@@ -8,9 +8,10 @@ set sizes by cost: rows written against chance agreements to verify. Sets that s
 entry are compared exactly.
 
 Equal sets are linked by name and only one of them goes on. Links are needed for connectivity
-only, so a group of near copies costs one comparison each: every document is first compared with the document that heads most of its entries. Where an entry still
-holds documents of different components, per-segment bytes rule out nearly all pairs, and the
-rest is compared exactly; no linked pair is missed.
+only, so a group of near copies costs one comparison each: every document is first compared with
+the document that heads most of its entries, and then only with those of other components in its
+entries. Sketches of two bits per fine segment rule out nearly all pairs before any text is read,
+and the rest is compared exactly; no linked pair is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
@@ -31,6 +32,7 @@ from airtrail.llm.stored import components, stored
 #: shingles of w words agrees by chance with about CHANCE * RARITY ** (w * g) others.
 COMPARE_COST, CHANCE, RARITY = 5, 20, 0.67
 CELL = 2000
+COMPARED_BYTES = 1 << 21
 
 
 def most_differing(total: int | np.ndarray, percent: int):
@@ -92,27 +94,61 @@ def index_entries(names: np.ndarray, words: int, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def segment_bytes(names: np.ndarray) -> np.ndarray:
-    """A byte per fine segment, the sum of its shingles' lowest bytes: different bytes, different segments."""
-    if not len(names):
-        return np.zeros(1, np.uint8)
-    n = 1 << max(0, (len(names) - 1).bit_length() - 1)
+def fine_segments(sizes: np.ndarray) -> np.ndarray:
+    """Number of fine segments of sets: a power of two, from half the size up to the size."""
+    return 1 << np.maximum(np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) - 1, 0)
+
+
+def sketch(names: np.ndarray) -> bytes:
+    """Two bits per fine segment, four segments a byte: where the bits differ, the segments do."""
+    n = int(fine_segments(np.array(len(names))))
     edges = np.concatenate([[0], np.searchsorted(names, cuts(n)), [len(names)]])
-    sums = np.concatenate([[0], np.cumsum(names & np.uint64(255))])
-    return (sums[edges[1:]] - sums[edges[:-1]]).astype(np.uint8)
+    sums = np.concatenate([[0], np.bitwise_xor.accumulate((names & np.uint64(3)).astype(np.uint8))]).astype(np.uint8)
+    codes = np.zeros(-(-n // 4) * 4, np.uint8)
+    codes[:n] = sums[edges[1:]] ^ sums[edges[:-1]]
+    return (codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6).tobytes()
+
+
+def halved(sketches: np.ndarray) -> np.ndarray:
+    """Sketches, one a row, for half as many segments, each made of two neighbours."""
+    both = sketches ^ (sketches >> 2)
+    both = (both & 0x03) | ((both >> 2) & 0x0C)
+    return both if both.shape[1] == 1 else both[:, ::2] | both[:, 1::2] << 4
+
+
+def possible(sketches: pa.Array, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets at rows a and b may be similar enough, by their sizes and sketches."""
+    keep = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    sketches = sketches.cast(pa.large_binary())
+    _, starts, data = sketches.buffers()
+    starts, data = np.frombuffer(starts, np.int64)[sketches.offset :], np.frombuffer(data or b"", np.uint8)
+    n = fine_segments(sizes)
+    ratio = n[a] / n[b]
+    todo = np.flatnonzero(keep & (ratio >= 0.5) & (ratio <= 2))  # others can't be compared here, and stay
+    kinds = 4 * n[a[todo]] + n[b[todo]]  # tells all pairs of such powers of two apart
+    for kind in np.unique(kinds):
+        rows = todo[kinds == kind]
+        wide = [int(n[x[rows[0]]]) for x in (a, b)]
+        step = max(1, COMPARED_BYTES * 4 // max(wide))
+        for part in (rows[k : k + step] for k in range(0, len(rows), step)):
+            x, y = (data[starts[x[part]][:, None] + np.arange(-(-w // 4))] for x, w in zip((a, b), wide))
+            x, y = (halved(z) if w > min(wide) else z for z, w in zip((x, y), wide))
+            differ = np.bitwise_count(((x ^ y) | ((x ^ y) >> 1)) & 0x55).sum(axis=1, dtype=np.int64)
+            keep[part] = differ <= most_differing(sizes[a[part]] + sizes[b[part]], percent)
+    return keep
 
 
 def summarized(docs: DataFrame, words: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, name, bytes) of documents with a text column; equal sets have equal names."""
+    """Rows (doc_id, n_shingles, name, sketch) of documents with a text column; equal sets have equal names."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches):
             sets = list(shingle_sets(batch["text"], words))
             names = np.array([tb.mix(x).sum(dtype=np.uint64) for x in sets]).view(np.int64)
-            columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array(names), pa.array([segment_bytes(x).tobytes() for x in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "name", "bytes"])
+            columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array(names), pa.array([sketch(x) for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "name", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(summarize, "doc_id long, n_shingles long, name long, bytes binary")
+    return docs.select("doc_id", "text").mapInArrow(summarize, "doc_id long, n_shingles long, name long, sketch binary")
 
 
 def indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -127,8 +163,11 @@ def indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, entry long")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough, compared exactly."""
+def linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough, compared exactly.
+
+    Texts meet by pair, so a document with very many partners is spread over all tasks.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(tb.blocks(batches, "text_a"), "text_b"):
@@ -138,43 +177,55 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
                 keep.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    a, b = (pairs.join(docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")), c) for c in "ab")
+    return a.join(b, ["a", "b"]).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
 
+def plausible(pairs: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches don't rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n = np.arange(batch.num_rows)
+            sizes = np.concatenate([batch["size_a"].to_numpy(), batch["size_b"].to_numpy()])
+            sketches = pa.concat_arrays([batch["sketch_a"], batch["sketch_b"]])
+            yield batch.select(["a", "b"]).filter(pa.array(possible(sketches, sizes, n, n + len(n), percent)))
 
-def _fold(fine: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(fine, np.uint8).reshape(n, -1).sum(axis=1, dtype=np.uint8)
+    for c in "ab":
+        pairs = pairs.join(summaries.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")), c)
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def open_pairs(members: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within an entry that their segment bytes don't rule out.
+    """Pairs of different components within an entry that sizes and sketches don't rule out.
 
-    `members` has rows (entry, doc_id, component), `summaries` has n_shingles and bytes. An entry with many members is
-    cut into blocks, and each pair of blocks is a cell of its own, so that no task holds them all.
+    `members` has rows (entry, doc_id, component), `summaries` has n_shingles and
+    sketch. An entry with many members is cut into blocks, and each pair of blocks is a cell of its
+    own, so that no task holds them all.
     """
     sizes = members.groupBy("entry").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     cells = members.join(sizes, "entry").withColumn("own", own)
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component")
-    cells = cells.join(summaries, "doc_id").select("entry", "i", "j", "own", "doc_id", "component", "n_shingles", "bytes")
+    cells = cells.join(summaries, "doc_id").select("entry", "i", "j", "own", "doc_id", "component", "n_shingles", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_groups(batches, 3):
-            columns = {c: cell[c].to_numpy() for c in ("i", "j", "own", "doc_id", "component", "n_shingles")}
-            fine, found = cell["bytes"].to_pylist(), [np.zeros((0, 2), np.int64)]
-            for a, b in zip(*group_edges(cell, 3)):
-                i, j, own, ids, group, size = (c[a:b] for c in columns.values())
-                if (group == group[0]).all():
-                    continue
-                n = min(map(len, fine[a:b]))
-                rows = np.stack([_fold(x, n) for x in fine[a:b]])
-                for k in np.flatnonzero(own == i):
-                    later = own == j[0] if i[0] != j[0] else ids > ids[k]
-                    near = np.flatnonzero(later & (group != group[k]))
-                    differ = (rows[near] != rows[k]).sum(axis=1)
-                    near = near[differ <= most_differing(size[near] + size[k], percent)]
-                    found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])], 1))
+            i, j, own, ids, component, sizes = (cell[c].to_numpy() for c in ("i", "j", "own", "doc_id", "component", "n_shingles"))
+            sketches = cell["sketch"].combine_chunks()
+            begins, ends = map(np.array, group_edges(cell, 3))
+            end = np.repeat(ends, ends - begins)
+            row, step, found = np.arange(len(ids)), 1, [np.zeros((0, 2), np.int64)]
+            while len(row := row[row + step < end[row]]):
+                later = row + step
+                new = (component[row] != component[later]) & ((i[row] == j[row]) | (own[row] != own[later]))
+                a, b = row[new], later[new]
+                near = possible(sketches, sizes, a, b, percent)
+                found.append(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), axis=1))
+                step += 1
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -215,19 +266,19 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     without words, or null text, link with nothing. Needs unique doc_id.
     """
     index = stored(summarized(docs, words), "index")
-    entries = indexed(docs, words, percent).repartition("entry")
-    heads = entries.groupBy("entry").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head <> last")
+    summaries = index.select("doc_id", "n_shingles", "sketch")
+    of_entry = Window.partitionBy("entry")
+    entries = indexed(docs, words, percent).select("*", F.min("doc_id").over(of_entry).alias("head"), F.max("doc_id").over(of_entry).alias("last"))
     sets = index.where("n_shingles > 0").groupBy("n_shingles", "name").agg(F.min("doc_id").alias("b"))
     copies = index.select(F.col("doc_id").alias("a"), "n_shingles", "name").join(sets, ["n_shingles", "name"]).select("a", "b").where("a <> b")
-    shared = entries.join(heads.select("entry", "head"), "entry")  # a head is the first of its copies
+    shared = entries.where("head <> last").drop("last")  # a head is the first of its copies
     shared = stored(shared.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "shared")
-    near = shared.select("doc_id").distinct()
-    texts = stored(docs.select("doc_id", "text").join(near, "doc_id"), "texts")
 
     votes = shared.where("doc_id <> head").groupBy("doc_id", "head").count()
     first = votes.groupBy("doc_id").agg(F.max(F.struct("count", (-F.col("head")).alias("head"))).alias("best"))
-    first = first.select((-F.col("best.head")).alias("a"), F.col("doc_id").alias("b"))
-    links = stored(linked(first, texts, words, percent).union(copies), "first-links")
+    first = plausible(first.select((-F.col("best.head")).alias("a"), F.col("doc_id").alias("b")), summaries, percent)
+    first = stored(first, "first-pairs")
+    links = stored(linked(first, docs, words, percent).union(copies), "first-links")
     group = components(links)
 
     def labelled(rows: DataFrame) -> DataFrame:
@@ -240,6 +291,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     mixed = rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), *same).where("least <> most")
     mixed = mixed.groupBy("n", "x1", "x2").agg(F.min("entry").alias("entry"))
     members = stored(rows.join(mixed.select("entry"), "entry"), "members")
-    pairs = stored(open_pairs(members, index.select("doc_id", "n_shingles", "bytes"), percent).join(first, ["a", "b"], "left_anti"), "pairs")
-    group = components(links.union(linked(pairs, texts, words, percent)))
+    pairs = stored(open_pairs(members, summaries, percent).join(first, ["a", "b"], "left_anti"), "pairs")
+    group = components(links.union(linked(pairs, docs, words, percent)))
     return labelled(index.select("doc_id", "n_shingles")).select("doc_id", "n_shingles", F.col("component").alias("component_id"))

@@ -7,12 +7,13 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from airtrail.llm import fingerprints, packing, pieces, suffixes, tokencounts, tokenfiles
 from airtrail.llm.decontamination import find_contamination
-from airtrail.llm.jaccard import similar_groups
+from airtrail.llm.jaccard import possible, similar_groups, sketch
 from airtrail.llm.repeats import remove_repeats
 from airtrail.llm.stored import components
 
@@ -113,6 +114,24 @@ def test_similar_groups_equal_all_pairs(docs, texts, no_docs, words, percent):
     assert similar_groups(no_docs, words, percent).count() == 0
 
 
+def test_sketches_rule_out_no_similar_sets():
+    random = np.random.default_rng(5)
+    sets = [np.zeros(0, np.uint64)]
+    for size in (1, 2, 3, 4, 5, 8, 9, 16, 17, 33, 64, 65, 130, 257, 1025):
+        whole = np.unique(random.integers(0, 1 << 64, size, np.uint64))
+        for changed in (0, 1, size // 20, size // 9, size // 5, size // 2):
+            new = random.integers(0, 1 << 64, random.integers(0, changed + 1), np.uint64)
+            sets.append(np.unique(np.concatenate([whole[changed:], new])))
+    a, b = np.triu_indices(len(sets), 1)
+    sizes = np.array([len(x) for x in sets])
+    common = np.array([len(np.intersect1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    for percent in (30, 80, 90):
+        kept = possible(pa.array([sketch(x) for x in sets], pa.binary()), sizes, a, b, percent)
+        similar = (common > 0) & (100 * common >= percent * (sizes[a] + sizes[b] - common))
+        assert similar.any() and not (similar & ~kept).any()
+    assert kept.mean() < 0.2
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(90, 95), (95, 91), (7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
