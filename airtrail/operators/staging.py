@@ -2,9 +2,9 @@
 
 Each position snapshot holds a ``states`` array whose elements are arrays read
 by zero-based slot. Each weather snapshot holds a ``current`` object with five
-measurements. Payloads are parsed into Spark's variant type, then each value is
-extracted with a strict cast: a value of the wrong JSON type fails the job
-instead of turning into NULL.
+measurements. Payloads are parsed into Spark's variant type, and each value's JSON
+type is checked before its cast, which alone would turn the number 123 into text:
+a value of the wrong JSON type fails the job.
 """
 
 from __future__ import annotations
@@ -35,6 +35,20 @@ READING_KEYS = [
     ("visibility", "visibility_m"),
 ]
 
+# Variant names of the JSON types that a column of each Spark type takes; decimals also have a size.
+JSON_TYPES = {"string": ["STRING"], "boolean": ["BOOLEAN"], "double": ["DOUBLE", "BIGINT"]}
+
+
+def typed(value: Column, name: str, dtype: str) -> Column:
+    """A variant as a Spark type; NULL and JSON null give NULL, and another JSON type fails the job."""
+    kind = F.schema_of_variant(value)
+    fits = kind.isin(JSON_TYPES[dtype])
+    if dtype == "double":
+        fits = kind.startswith("DECIMAL") | fits
+    result = F.variant_get(value, "$", dtype)
+    wrong = F.raise_error(F.lit(f"{name} takes a JSON {dtype} or null"))
+    return F.when(result.isNull() | fits, result).otherwise(wrong).alias(name)
+
 
 def payload_variant(raw_payload: Column) -> Column:
     """The payload as a variant, parsing JSON text when it is still text."""
@@ -79,8 +93,8 @@ def explode_states(raw: DataFrame) -> DataFrame:
 
 
 def state_columns(state: Column) -> list[Column]:
-    """The eight typed ping columns of one states element."""
-    return [F.variant_get(state, f"$[{slot}]", dtype).alias(name) for slot, name, dtype in PING_SLOTS]
+    """The eight typed ping columns of one states element, an array of variants."""
+    return [typed(F.get(state, F.lit(slot)), name, dtype) for slot, name, dtype in PING_SLOTS]
 
 
 def stage_pings(raw: DataFrame) -> DataFrame:
@@ -91,15 +105,15 @@ def stage_pings(raw: DataFrame) -> DataFrame:
     snapshots give repeated pings: nothing is filtered or deduplicated.
     """
     parsed = _with_payload(raw)
-    exploded = parsed.select(
-        "loaded_at", "source_zone", F.explode(states_array(F.col("raw_payload"))).alias("state")
-    )
+    states = F.variant_get("raw_payload", "$.states", "array<array<variant>>")
+    exploded = parsed.select("loaded_at", "source_zone", F.explode(states).alias("state"))
     return exploded.select("loaded_at", "source_zone", *state_columns(F.col("state")))
 
 
 def reading_columns(payload: Column) -> list[Column]:
     """The five typed measurements under the payload's ``current`` object."""
-    return [F.variant_get(payload, f"$.current.{key}", "double").alias(name) for key, name in READING_KEYS]
+    current = F.variant_get(payload, "$.current", "map<string, variant>")
+    return [typed(current[key], name, "double") for key, name in READING_KEYS]
 
 
 def stage_readings(raw_weather: DataFrame, zones: DataFrame | None = None) -> DataFrame:

@@ -56,6 +56,38 @@ def test_text_in_numeric_slot_fails(spark):
         staging.stage_pings(raw).collect()
 
 
+@pytest.mark.parametrize(("slot", "value"), [
+    (0, 123), (1, True), (2, ["x"]), (5, "2.5"), (6, {"x": 1}), (7, True), (8, 1), (8, "true"), (9, False),
+])
+def test_wrong_json_type_in_a_slot_fails(spark, slot, value):
+    bad = [value if k == slot else v for k, v in enumerate(STATE)]
+    raw = position_polls_df(spark, [("2024-01-01 10:00:00", "Z", position_payload([STATE, bad]))])
+    with pytest.raises(PySparkException):
+        staging.stage_pings(raw).collect()
+
+
+@pytest.mark.parametrize("state", [{"a": 1}, "abc123", 7])
+def test_state_that_is_not_an_array_fails(spark, state):
+    raw = position_polls_df(spark, [("2024-01-01 10:00:00", "Z", json.dumps({"states": [state]}))])
+    with pytest.raises(PySparkException):
+        staging.stage_pings(raw).collect()
+
+
+@pytest.mark.parametrize("current", [{"visibility": "3.5"}, {"cloud_cover": True}, {"precipitation": [1]}, "mild", [1.5]])
+def test_wrong_json_type_in_a_reading_fails(spark, current):
+    rows = [(at("2024-01-01 10:00:00"), "Z", json.dumps({"current": current}))]
+    raw = spark.createDataFrame(rows, "loaded_at timestamp_ntz, source_zone string, raw_payload string")
+    with pytest.raises(PySparkException):
+        staging.stage_readings(raw).collect()
+
+
+def test_all_json_numbers_become_doubles(spark):
+    current = '{"temperature_2m": 3, "wind_speed_10m": 2.25, "precipitation": 1e-3, "cloud_cover": null, "visibility": 12345678901234567890123}'
+    rows = [(at("2024-01-01 10:00:00"), "Z", f'{{"current": {current}}}')]
+    raw = spark.createDataFrame(rows, "loaded_at timestamp_ntz, source_zone string, raw_payload string")
+    assert tuple(staging.stage_readings(raw).first())[2:] == (3.0, 2.25, 0.001, None, 12345678901234567890123.0)
+
+
 def test_element_that_is_not_an_array_fails_explode(spark):
     raw = position_polls_df(spark, [("2024-01-01 10:00:00", "Z", json.dumps({"states": [{"a": 1}]}))])
     with pytest.raises(Exception):
