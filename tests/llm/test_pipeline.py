@@ -1,4 +1,6 @@
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, keep_languages, run
 
 
 def test_every_stage_keeps_the_columns_and_clean_documents(spark, docs, sf0001, texts):
@@ -13,3 +15,17 @@ def test_every_stage_keeps_the_columns_and_clean_documents(spark, docs, sf0001,
 
 def test_run_packs_a_whole_table(spark, sf0001):
     assert run(spark, sf0001).where("length > 0").count() > 100
+
+
+def test_lettered_documents_stay_if_none_states_a_language(spark, docs, sf0001, texts):
+    kept = keep_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), sf0001)
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, t in texts.items() if any(c.isalpha() for c in t or "")}
+
+
+def test_documents_in_another_language_than_stated_go(spark, sf0001):
+    # Made-up texts: document 900 is German but labelled English, and 901 states no language.
+    says = {"en": "the house and the garden were old when we came there", "de": "das haus und der garten waren alt als wir dorthin kamen"}
+    rows = [(i, f"{says[lang]} {i}. " * 5, lang) for i in range(500) for lang in [("en", "de")[i % 2]]]
+    rows += [(900, f"{says['de']} 900. " * 5, "en"), (901, f"{says['de']} 901. " * 5, None)]
+    kept = keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), sf0001)
+    assert {r["doc_id"] for r in kept.collect()} == {*range(500), 901}
