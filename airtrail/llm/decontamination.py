@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtrail.llm.documents import distinct_documents
+
 WINDOW = 13
 GRAM = 5
 TABLE_WORDS = 1 << 14
@@ -85,8 +87,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `docs` has doc_id and text, `benchmark` has item_id and text. Returns doc_id, n_words, n_hit
     (words inside an occurring window), items (ids of items with an occurring window, sorted as
     strings) and contaminated: some word is hit, and at least one in twenty. Null and empty texts
-    have no words; an item without words never occurs. Needs unique doc_id.
+    have no words; an item without words never occurs. Repeated rows and null ids are
+    handled as in `distinct_documents`.
     """
+    docs = distinct_documents(docs.select("doc_id", "text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.inline(F.array(F.struct(words_of(F.col("text")).alias("words")))))
     items = items.where(F.size("words") > 0)
     short = [r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect()]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
+from airtrail.llm.documents import distinct_documents
 
 LEVELS = 3
 KEPT_NAMES = 64
@@ -169,8 +170,10 @@ def fingerprint_documents(docs: DataFrame, blocks: int | None = None) -> DataFra
     """Fingerprint every document, its edited text, and compare both and the next document.
 
     The edited text has its last quarter of code points replaced by the first as many of the next
-    document. Needs unique doc_id; other columns than doc_id and text are ignored.
+    document. Repeated rows and null ids are handled as in `distinct_documents`; other columns than
+    doc_id and text are ignored.
     """
+    docs = distinct_documents(docs.select("doc_id", "text"))
     blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = with_next(docs, blocks).repartition("run").sortWithinPartitions("run", "guest", "doc_id")
     return placed.mapInArrow(compare_neighbours, SCHEMA)

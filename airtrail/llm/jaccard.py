@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
+from airtrail.llm.documents import distinct_documents
 from airtrail.llm.shingles import shingle_sets
 from airtrail.llm.stored import components, stored
 
@@ -263,8 +264,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     Documents link when their sets of `words`-word shingles have a Jaccard similarity of at least
     `percent` in a hundred; component_id is the smallest doc_id reachable by links. Documents
-    without words, or null text, link with nothing. Needs unique doc_id.
+    without words, or null text, link with nothing. Repeated rows and
+    null ids are handled as in `distinct_documents`.
     """
+    docs = distinct_documents(docs)
     index = stored(summarized(docs, words), "index")
     summaries = index.select("doc_id", "n_shingles", "sketch")
     of_entry = Window.partitionBy("entry")

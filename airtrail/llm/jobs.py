@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm import classlm, decontamination, fingerprints, jaccard, languages, packing, repeats, tokencounts, tokenfiles, toxicity
+from airtrail.llm.documents import distinct_documents
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table `documents` with one row for each document."""
+    return distinct_documents(read_table(spark, tables_dir, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
     return fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
@@ -19,12 +25,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 1024 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    return packing.pack_documents(read_documents(spark, tables_dir))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, and whether it is over 2048."""
-    return tokencounts.count_tokens(read_table(spark, tables_dir, "documents"))
+    return tokencounts.count_tokens(read_documents(spark, tables_dir))
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,14 +64,14 @@ def fold(doc_id: str, folds: int) -> Column:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language; a quarter of the documents is held out from learning."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     model = languages.fit_languages(docs.where(fold("doc_id", 4) != 2))
     return languages.identify_languages(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences; a third of the labels is held out from learning."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.join(labels.where(fold("doc_id", 3) != 1), "doc_id"))
     scored = toxicity.score_toxicity(docs, model)
@@ -74,7 +80,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a class-based model; a fifth of the documents is held out."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) != 1).alias("learn"))
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", (fold("doc_id", 5) != 1).alias("learn"))
     model = classlm.fit_classes(docs)
     scored = classlm.score_texts(docs, model)
     return scored.select(

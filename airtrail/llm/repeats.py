@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
+from airtrail.llm.documents import distinct_documents
 from airtrail.llm.stored import stored
 from airtrail.llm.suffixes import shares_prefix, suffix_array, words_at
 
@@ -227,9 +228,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
     Returns doc_id, `kept` (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed
     runs). Strings are judged on the input and never cross documents; overlaps count. Null counts
     as the empty text. With `as_text`, `kept` is a string without the characters of which a cut
-    left a part only. Needs unique doc_id.
+    left a part only. Repeated rows and null ids are handled as in `distinct_documents`.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = distinct_documents(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 

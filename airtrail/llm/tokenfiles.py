@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
+from airtrail.llm.documents import distinct_documents
 from airtrail.llm.pieces import BYTE_LEVEL, piece_table, tokenizer_path
 from airtrail.session import new_work_dir
 
@@ -119,8 +120,10 @@ def read_document(shard: dict, doc_id: int) -> np.ndarray:
 def write_token_files(docs: DataFrame, folder: str, path: str | None = None, end_id: int = END_ID) -> None:
     """Write the ids of all documents, each closed by `end_id`, in ascending doc_id order.
 
-    Null counts as the empty text. The folder must not exist.
+    Null counts as the empty text. The folder must not exist. Repeated rows and null ids are
+    handled as in `distinct_documents`.
     """
+    docs = distinct_documents(docs.select("doc_id", "text"))
     path = path or tokenizer_path(BYTE_LEVEL)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

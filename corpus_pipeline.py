@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm.decontamination import find_contamination
+from airtrail.llm.documents import distinct_documents
 from airtrail.llm.jaccard import similar_groups
 from airtrail.llm.jobs import read_table
 from airtrail.llm.languages import SAMPLE, fit_languages, identify_languages
@@ -28,7 +29,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     A document that states no language stays, and so does every one with a letter if none does. Each
     half of the documents is judged by what the other half taught, so no wrong `lang` vouches for itself.
+    The result has one row for each document, as the later stages join on doc_id.
     """
+    docs = distinct_documents(docs)
     common = [r["lang"] for r in docs.where("lang is not null").groupBy("lang").count().where(F.col("count") >= COMMON).collect()]
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
 

@@ -1,5 +1,12 @@
+import pytest
 from pyspark.sql import functions as F
 
+from airtrail.llm.decontamination import find_contamination
+from airtrail.llm.documents import distinct_documents
+from airtrail.llm.fingerprints import fingerprint_documents
+from airtrail.llm.jaccard import similar_groups
+from airtrail.llm.repeats import remove_repeats
+from airtrail.llm.tokenfiles import round_trip
 from corpus_pipeline import STAGES, keep_languages, run
 
 
@@ -29,3 +36,40 @@ def test_documents_in_another_language_than_stated_go(spark, sf0001):
     rows += [(900, f"{says['de']} 900. " * 5, "en"), (901, f"{says['de']} 901. " * 5, None)]
     kept = keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), sf0001)
     assert {r["doc_id"] for r in kept.collect()} == {*range(500), 901}
+
+
+@pytest.fixture(scope="module")
+def repeated(spark, docs):
+    """Made-up faults: every row three times, a text twice without an id, and two texts with one id."""
+    more = [(None, "no id here", "en"), (None, "no id here", "en"), (None, None, "en"), (900, "one text", "en"), (900, "another text", "en")]
+    return docs.union(docs).union(docs).unionByName(spark.createDataFrame(more, "doc_id long, text string, lang string"), allowMissingColumns=True)
+
+
+def test_repeated_rows_become_one_and_every_text_gets_an_id(docs, repeated, texts):
+    found = distinct_documents(repeated)
+    rows = found.collect()
+    ids = {r["doc_id"]: r["text"] for r in rows}
+    assert found.columns == docs.columns and len(rows) == len(ids) == len(texts) + 4
+    assert {i: ids[i] for i in texts} == texts and ids[900] in ("one text", "another text")
+    given = [t for i, t in ids.items() if i >= 1 << 62]
+    assert len(given) == 3 and {*given, ids[900]} == {"no id here", None, "one text", "another text"}
+
+
+@pytest.mark.parametrize("operator", [fingerprint_documents, similar_groups, remove_repeats, round_trip])
+def test_operators_return_each_document_once(repeated, operator, texts):
+    ids = [r["doc_id"] for r in operator(repeated).select("doc_id").collect()]
+    assert len(ids) == len(set(ids)) == len(texts) + 4 and None not in ids
+
+
+def test_contamination_counts_repeated_rows_once(spark, docs, repeated, texts):
+    benchmark = spark.createDataFrame([(1, texts[400])], "item_id long, text string")
+    once, found = ({r["doc_id"]: r for r in find_contamination(x, benchmark).collect()} for x in (docs, repeated))
+    assert {i: found[i] for i in texts} == once and len(found) == len(texts) + 4
+
+
+def test_stages_pass_repeated_rows_once(spark, repeated, sf0001):
+    kept = repeated
+    for _, stage in STAGES[:3]:
+        kept = stage(spark, kept, sf0001)
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert len(ids) == len(set(ids)) and None not in ids and 200 in ids
