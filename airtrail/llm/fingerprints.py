@@ -115,22 +115,26 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
     """Deal documents into runs of ascending doc_id, each followed by the first document after it.
 
     That document appears again with `guest` true; the first of all follows the last. Only the
-    runs' first ids, about `blocks` numbers, pass through the driver.
+    runs' borders and first ids, about `blocks` numbers each, pass through the driver.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    least = docs.agg(F.min("doc_id")).first()[0]
-    cuts = docs.stat.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.25 / blocks)
-    firsts = np.unique(np.array([*([] if least is None else [least]), *cuts], np.int64))
+    # Quantiles are doubles, which can't tell large ids apart: they only say where to cut.
+    quantiles = docs.stat.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.25 / blocks)
+    borders = np.array(sorted({min(int(x), (1 << 63) - 1) for x in quantiles}), np.int64)
 
     @F.pandas_udf("int")
-    def run_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(firsts, ids, "right") - 1, dtype="int32")
-
-    docs = docs.withColumn("run", run_of("doc_id"))
-    opens = F.col("doc_id").isin(firsts.tolist())
-    before = F.pmod(F.col("run") - 1, F.lit(max(len(firsts), 1)))
-    places = F.when(opens, F.array(F.struct("run", F.lit(False).alias("guest")), F.struct(before.alias("run"), F.lit(True).alias("guest"))))
-    places = places.otherwise(F.array(F.struct("run", F.lit(False).alias("guest"))))
+    def part_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, ids, "right"), dtype="int32")
+
+    docs = docs.withColumn("run", part_of("doc_id"))
+    firsts = {r["run"]: r["first"] for r in docs.groupBy("run").agg(F.min("doc_id").alias("first")).collect()}
+    runs = sorted(firsts)
+    previous = np.zeros(len(borders) + 1, np.int64)  # of runs with documents
+    previous[runs] = runs[-1:] + runs[:-1]
+    before = F.get(F.lit(previous.tolist()), F.col("run")).cast("int")
+    opens = F.col("doc_id").isin(list(firsts.values()))
+    own = F.struct("run", F.lit(False).alias("guest"))
+    places = F.when(opens, F.array(own, F.struct(before.alias("run"), F.lit(True).alias("guest")))).otherwise(F.array(own))
     return docs.select(F.inline(places), "doc_id", "text")
 
 

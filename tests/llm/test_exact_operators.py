@@ -96,6 +96,17 @@ def test_fingerprints_follow_shared_text(docs, texts, no_docs):
     assert fingerprints.fingerprint_documents(no_docs).count() == 0
 
 
+def test_fingerprints_of_large_ids_use_the_next_document(spark):
+    ids = [s * (1 << 62) + 7 * k for s in (-1, 1) for k in range(60)] + [(1 << 63) - 1 - k for k in range(5)]
+    text = {i: f"{k} " * 20 for k, i in enumerate(sorted(ids))}
+    rows = spark.createDataFrame(list(text.items()), "doc_id long, text string").repartition(3)
+    found, order = by_id(fingerprints.fingerprint_documents(rows, blocks=9)), sorted(ids)
+    assert sorted(found) == order
+    for i, following in zip(order, order[1:] + order[:1]):
+        changed = fingerprints.edited(text[i], text[following])
+        assert found[i]["edited_sha256"] == hashlib.sha256(changed.encode()).hexdigest()
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_similar_groups_equal_all_pairs(docs, texts, no_docs, words, percent):
     sets = {}
