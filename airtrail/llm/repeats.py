@@ -5,7 +5,8 @@ of `length` bytes is dealt by its smallest hashed gram, so equal windows meet in
 wherever they stand; consecutive windows with the same gram form one snippet. At first only the names of
 snippets are dealt: one whose gram no other document holds is done, and equal snippets are settled.
 The few others, where texts agree in part, are dealt again with their bytes, and a suffix array
-over a bucket's bytes shows which windows are equal.
+over a bucket's bytes shows which windows are equal. Where very many of them have one gram, as a common
+line has in different surroundings, each window is dealt by its own name instead, without bytes.
 
 Equal snippets of one task meet before the shuffle, so a passage that very many documents share
 reaches its bucket once per task. The number of buckets grows with the text.
@@ -32,11 +33,14 @@ LENGTH = 50
 GRAM = 20
 BLOCK = 2 << 20
 BUCKET_BYTES = 8 << 20  # text of the documents per bucket
+COMMON = 4096  # open snippets from which on the windows of a gram are dealt one by one
 _FACTORS = tb.mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 #: Packed columns of both deals. Six bytes of a snippet's name, besides its gram, tell it from others.
 _NAMED = {"ids": np.int64, "doc": np.uint32, "start": np.uint32, "size": np.uint32, "gram": np.uint32, "name": np.uint32, "more": np.uint16}
 _GONE = {"gone_doc": np.uint32, "gone_start": np.uint32, "gone_size": np.uint32}
 _OPEN = {"ids": np.int64, "start": np.uint32, "size": np.uint32, "gram": np.uint32, "text": np.uint8}
+#: Windows of common grams, and runs of them that a smaller document of the same block settles.
+_WINDOWS = {"window_ids": np.int64, "window_start": np.uint32, "window_name": np.uint64, "gone_ids": np.int64, "gone_start": np.uint32, "gone_size": np.uint32}
 
 
 def _pack(values: np.ndarray, kind: type) -> bytes:
@@ -170,23 +174,63 @@ def _mixed(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return least_of_groups(values, groups) != -least_of_groups(-values, groups)
 
 
-def deal_open(docs: DataFrame, open_: DataFrame, buckets: int) -> DataFrame:
-    """The snippets (doc_id, from, to, gram) of `open_` by bucket, with their bytes."""
+def deal_open(docs: DataFrame, open_: DataFrame, buckets: int, length: int) -> DataFrame:
+    """The snippets (doc_id, from, to, gram) of `open_` by bucket, with their bytes; of common grams, the names of windows."""
+    kinds = _OPEN | _WINDOWS
+    common = open_.groupBy("gram").count().where(F.col("count") > COMMON).select("gram", F.lit(True).alias("common"))
+    common = stored(common, "common-grams")  # few rows of known size, so that snippets needn't meet by gram
+    open_ = open_.join(common, "gram", "left").withColumn("common", F.coalesce("common", F.lit(False)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches, size=BLOCK):
             data, offsets = tb.utf8(batch["text"])
             which, found = pc.list_parent_indices(batch["spans"]).to_numpy(), batch["spans"].flatten()
             begins, ends, grams = (found.field(c).to_numpy() for c in ("from", "to", "gram"))
-            order = np.argsort(grams, kind="stable")
-            edges, ids, rows = _cuts(grams[order], buckets), batch["doc_id"].to_numpy(), []
-            for k in np.flatnonzero(np.diff(edges)):
-                own = order[edges[k] : edges[k + 1]]
-                sizes = ends[own] - begins[own]
-                rows.append([k, ids[which[own]], begins[own], sizes, np.diff(grams[own], prepend=0), data[tb.ragged(begins[own] + offsets[which[own]], sizes)]])
-            yield _batch(rows, _OPEN)
+            common, ids, rows = found.field("common").to_numpy(zero_copy_only=False), batch["doc_id"].to_numpy(), []
+            order = np.flatnonzero(~common)
+            order = order[np.argsort(grams[order], kind="stable")]
+            edges = _cuts(grams[order], buckets)
+
+            counts = (ends - begins - length + 1)[common]
+            at, doc = tb.ragged(begins[common], counts), np.repeat(which[common], counts)
+            names = np.zeros(0, np.uint64)
+            if len(at):
+                names = tb.range_hashes(tb.running_hash(tb.BYTE_CODES[data]), at + offsets[doc], at + offsets[doc] + length)
+            gone = least_of_groups(ids[doc], names.view(np.int64)) < ids[doc]
+            lost_doc, lost_at, lost_size = _runs(doc[gone], at[gone], length)
+            windows = np.flatnonzero(~gone)
+            windows = windows[np.argsort(names[windows], kind="stable")]
+            window_edges = _cuts(names[windows] >> np.uint64(32), buckets)
+            for k in range(buckets):
+                own, near, lost = order[edges[k] : edges[k + 1]], windows[window_edges[k] : window_edges[k + 1]], slice(k, None, buckets)
+                if len(own) or len(near) or k < len(lost_doc):
+                    sizes = ends[own] - begins[own]
+                    text = data[tb.ragged(begins[own] + offsets[which[own]], sizes)]
+                    named = [ids[doc[near]], at[near], names[near], ids[lost_doc[lost]], lost_at[lost], lost_size[lost]]
+                    rows.append([k, ids[which[own]], begins[own], sizes, np.diff(grams[own], prepend=0), text, *named])
+            yield _batch(rows, kinds)
+
+    return docs.join(_per_document(open_, "from", "to", "gram", "common"), "doc_id").mapInArrow(cut, _schema(kinds))
+
+
+def _runs(doc: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and size of what windows cover, with consecutive ones joined."""
+    first = np.ones(len(at), bool)
+    first[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
+    heads = np.flatnonzero(first)
+    return doc[heads], at[heads], np.diff(np.append(heads, len(at))) + length - 1
+
 
-    return docs.join(_per_document(open_, "from", "to", "gram"), "doc_id").mapInArrow(cut, _schema(_OPEN))
+def settle_windows(read: dict[str, list[np.ndarray]], length: int) -> list[np.ndarray]:
+    """Document, start and end of the windows of common grams that smaller documents hold too."""
+    doc, name, lost = (np.concatenate(read[c]) for c in ("window_ids", "window_name", "gone_ids"))
+    place, lost_place, lost_size = (np.concatenate(read[c]).astype(np.int64) for c in ("window_start", "gone_start", "gone_size"))
+    gone = least_of_groups(doc, name.view(np.int64)) < doc
+    order = np.flatnonzero(gone)
+    order = order[np.lexsort((place[order], doc[order]))]
+    found, begins, sizes = _runs(doc[order], place[order], length)
+    begins, sizes = np.concatenate([lost_place, begins]), np.concatenate([lost_size, sizes])
+    return [np.concatenate([lost, found]), begins, begins + sizes]
 
 
 def _per_document(spans: DataFrame, *columns: str) -> DataFrame:
@@ -239,12 +283,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in settle_names(read)], names=["doc_id", "from", "to", "gram"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for read in _by_bucket(batches, _OPEN):
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in settle_bytes(read, length)], names=["doc_id", "from", "to"])
+        for read in _by_bucket(batches, _OPEN | _WINDOWS):
+            for spans in (settle_windows(read, length), settle_bytes(read, length) if any(map(len, read["ids"])) else None):
+                if spans:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in spans], names=["doc_id", "from", "to"])
 
     dealt = deal_names(docs, buckets, length).repartition("bucket").sortWithinPartitions("bucket")
     found = stored(dealt.mapInArrow(names, "doc_id long, from long, to long, gram long"), "snippets")
-    dealt = deal_open(docs, found.where("gram >= 0"), buckets).repartition("bucket").sortWithinPartitions("bucket")
+    dealt = deal_open(docs, found.where("gram >= 0"), buckets, length).repartition("bucket").sortWithinPartitions("bucket")
     spans = found.where("gram < 0").drop("gram").union(dealt.mapInArrow(suffixes, "doc_id long, from long, to long"))
     spans = _per_document(spans, "from", "to")
 

@@ -9,9 +9,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airtrail.llm import fingerprints, packing, pieces, suffixes, tokencounts, tokenfiles
+from airtrail.llm import fingerprints, packing, pieces, repeats, suffixes, tokencounts, tokenfiles
 from airtrail.llm.decontamination import find_contamination
 from airtrail.llm.jaccard import possible, similar_groups, sketch
 from airtrail.llm.repeats import remove_repeats
@@ -156,7 +157,10 @@ def test_suffix_arrays_equal_sorted_suffixes():
         assert suffixes.suffix_array(data, 80).tolist() == sorted(range(len(data)), key=lambda i: data[i:].tobytes())
 
 
-def test_repeated_passages_go_from_later_documents(docs, texts, no_docs):
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_repeated_passages_go_from_later_documents(docs, texts, no_docs, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 4000 if common == 1 else repeats.BUCKET_BYTES)
     found, earlier = by_id(remove_repeats(docs)), set()
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -168,6 +172,18 @@ def test_repeated_passages_go_from_later_documents(docs, texts, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_a_common_line_in_different_surroundings_is_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 50)
+    line = "The same twenty bytes"
+    rows = [(i, f"{i * 7919:030d}{line}{i * 104729:030d}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    open_ = docs.select("doc_id", F.lit(5).cast("long").alias("from"), F.lit(80).cast("long").alias("to"), F.lit(7).cast("long").alias("gram"))
+    sizes = {}
+    for row in repeats.deal_open(docs, open_, 16, 50).collect():
+        sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + sum(len(v) for v in row if isinstance(v, (bytes, bytearray)))
+    assert len(sizes) == 16 and max(sizes.values()) < sum(sizes.values()) / 4
+
+
 def test_contamination_equals_a_search_for_every_window(spark, docs, texts, no_docs):
     words_of = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
     items = {1: texts[400], 2: texts[400], 10: "a B", 11: None, 12: "", 13: texts[3], 14: "ab ab ab ab ab ab", 15: "日本語"}
