@@ -50,6 +50,12 @@ def test_class_model_beats_single_words_and_counts_exactly(docs, texts, monkeypa
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
+def test_held_out_words_get_no_class_of_their_own(spark):
+    rows = [(i, "seen often here", True) for i in range(9)] + [(9, "unseen " * 99, False)]
+    model = classlm.fit_classes(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"))
+    assert len(model.top) == 3
+
+
 def test_models_of_empty_tables(docs, no_docs):
     empty = no_docs.withColumn("learn", F.lit(True))
     scores = classlm.score_texts(docs, classlm.fit_classes(empty)).collect()
