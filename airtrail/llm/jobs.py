@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm import classlm, decontamination, fingerprints, jaccard, languages, packing, repeats, tokencounts, tokenfiles, toxicity
+from airtrail.llm import (
+    classlm,
+    collocations,
+    decontamination,
+    fingerprints,
+    jaccard,
+    languages,
+    packing,
+    repeats,
+    resampling,
+    superkmers,
+    tokencounts,
+    tokenfiles,
+    toxicity,
+)
 from airtrail.llm.documents import distinct_documents
 
 
@@ -86,3 +100,20 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def drawn_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn so that their words look most like the benchmark's."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that stand together most surely."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50 words in a row that an earlier one holds."""
+    kept = superkmers.remove_repeated_words(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
