@@ -2,19 +2,18 @@
 
 Most runs of words are rare, so counting them all would move far more rows than there are phrases.
 Two passes avoid that. The first names every run by 32 bits and deals the names to hash partitions,
-each of which merges the counts of all blocks of text into one Misra-Gries summary. A summary has more
-counters than its partition's mass divided by the least frequency, so every run that is frequent
-enough survives in it. Each block then gets back one bit for each of its names, and the second pass
-counts the surviving runs exactly, as text. Names that collide only let more runs survive.
+each of which merges the counts of all chunks of the corpus into one Misra-Gries summary. A summary has
+more counters than its partition's mass divided by the least frequency, so every run that is frequent
+enough survives in it. Each chunk gets back the survivors among its own names, and the second pass
+counts those runs exactly, as text. Names that collide only let more runs survive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from airtrail.llm.documents import distinct_documents
 from airtrail.llm.packed import pack, unpack
 from airtrail.llm.stored import stored
 
-BLOCK = 2 << 20
+CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20  # text per hash partition
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\v\f\r")] = True
@@ -31,44 +30,35 @@ _SEPARATORS = _BREAKS.copy()
 _SEPARATORS[list(b" \t")] = True
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """Rows (block, lang, n_words, text): documents of one language in blocks, with A-Z in lower case.
-
-    A line break stands between documents, as no phrase crosses one.
-    """
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tb.blocks(batches, size=BLOCK):
-            for lang in batch["lang"].unique().to_pylist():
-                own = batch["text"].filter(pc.equal(batch["lang"], lang))
-                data = tb.LOWER[np.frombuffer("\n".join(own.to_pylist()).encode(), np.uint8)]
-                words = len(tb.words(data, np.array([0, len(data)]), _SEPARATORS)[0])
-                yield pa.RecordBatch.from_pylist([{"lang": lang, "n_words": words, "text": data.tobytes().decode()}])
-
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    blocks = texts.mapInArrow(join, "lang string, n_words long, text string")
-    return stored(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "text-blocks")
-
-
-def named_runs(text: str, lang: str, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of 1 to `longest` words of a block that lie in one piece, each once, sorted by name.
-
-    Returns their names, counts, and the first and last byte and the number of words of one of their places.
-    """
-    data = np.frombuffer(text.encode(), np.uint8)
-    starts, ends, _ = tb.words(data, np.array([0, len(data)]), _SEPARATORS)
-    piece = np.cumsum(_BREAKS[data])[starts]
-    words = tb.range_hashes(tb.running_hash(tb.BYTE_CODES[data]), starts, ends)
-    running, own = tb.running_hash(words), tb.range_hashes(tb.running_hash(tb.BYTE_CODES[list(lang.encode())]), np.array([0]), np.array([len(lang.encode())]))
+@dataclass
+class Runs:
+    """The runs of words of some texts that lie in one piece: names, first words and sizes."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    owner: np.ndarray
+    names: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+
+
+def runs_of(texts: pa.Table, longest: int) -> Runs:
+    """All runs of 1 to `longest` words, with A-Z in lower case; runs of different languages have different names."""
+    data, offsets = tb.utf8(texts["text"].combine_chunks())
+    data = tb.LOWER[data]
+    starts, ends, before = tb.words(data, offsets, _SEPARATORS)
+    owner = tb.owners(before)
+    piece = np.cumsum(_BREAKS[data])[starts] + owner
+    lang, edges = tb.utf8(texts["lang"].combine_chunks())
+    lang = tb.range_hashes(tb.running_hash(tb.BYTE_CODES[lang]), edges[:-1], edges[1:])[owner]
+    running = tb.running_hash(tb.range_hashes(tb.running_hash(tb.BYTE_CODES[data]), starts, ends))
     found = []
     for n in range(1, longest + 1):
-        at = np.arange(max(len(words) - n + 1, 0))
+        at = np.arange(max(len(starts) - n + 1, 0))
         at = at[piece[at] == piece[at + n - 1]]
-        found.append((tb.mix(tb.range_hashes(running, at, at + n) ^ own), at, np.full(len(at), n)))
-    names, at, size = map(np.concatenate, zip(*found))
-    names, first, counts = np.unique(names, return_index=True, return_counts=True)
-    at, size = at[first], size[first]
-    return names, counts, starts[at], ends[at + size - 1], size
+        found.append((tb.mix(tb.range_hashes(running, at, at + n) ^ lang[at]), at, np.full(len(at), n, np.int32)))
+    return Runs(data, starts, ends, owner, *map(np.concatenate, zip(*found)))
 
 
 def merged(summary: tuple[np.ndarray, np.ndarray], names: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,55 +75,77 @@ def merged(summary: tuple[np.ndarray, np.ndarray], names: np.ndarray, counts: np
     return names, counts
 
 
-def surviving_runs(blocks: DataFrame, longest: int, least: int) -> DataFrame:
-    """For each block, rows (bucket, bits) with one bit for each of its names that may occur `least` times."""
-    total = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            names, counts, *_ = named_runs(row["text"], row["lang"], longest)
-            names = names >> np.uint64(32)
-            edges = np.searchsorted(names * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-            used = np.flatnonzero(np.diff(edges))
-            own = [slice(edges[k], edges[k + 1]) for k in used]
-            packed = [[pack(np.diff(names[s], prepend=np.uint64(0)), np.uint32) for s in own], [pack(counts[s], np.uint32) for s in own]]
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([row["block"]] * len(used), pa.int64()), *map(pa.array, packed)], names=["bucket", "block", "names", "counts"])
-
-    def survive(key: tuple, rows: pa.Table) -> pa.Table:
-        names = [np.cumsum(unpack(x, np.uint32), dtype=np.uint32) for x in rows["names"].to_pylist()]
-        counts = [unpack(x, np.uint32).astype(np.int64) for x in rows["counts"].to_pylist()]
-        capacity = sum(int(c.sum()) for c in counts) // least + 1
-        summary = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for k in range(0, len(names), 16):
-            summary = merged(summary, np.concatenate(names[k : k + 16]), np.concatenate(counts[k : k + 16]), capacity)
-        bits = [np.packbits(np.isin(own, summary[0])).tobytes() for own in names]
-        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "bits": pa.array(bits, pa.binary())})
-
-    dealt = blocks.select("block", "lang", "text").mapInArrow(deal, "bucket long, block long, names binary, counts binary")
-    return dealt.groupBy("bucket").applyInArrow(survive, "block long, bucket long, bits binary"), buckets
-
-
-def count_phrases(blocks: DataFrame, longest: int, least: int) -> DataFrame:
-    """Rows (lang, phrase, size, n) for every run of 1 to `longest` words that occurs `least` times or more."""
-    survivors, buckets = surviving_runs(blocks, longest, least)
-    survivors = survivors.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "bits"))).alias("survivors"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            names, counts, starts, ends, size = named_runs(row["text"], row["lang"], longest)
-            edges = np.searchsorted((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-            kept = np.zeros(len(names), bool)
-            for own in row["survivors"]:
-                a, b = edges[own["bucket"]], edges[own["bucket"] + 1]
-                kept[a:b] = np.unpackbits(np.frombuffer(own["bits"], np.uint8), count=b - a)
-            raw = row["text"].encode()
-            found = [b" ".join(raw[a:b].split()) if n > 1 else raw[a:b] for a, b, n in zip(starts[kept].tolist(), ends[kept].tolist(), size[kept].tolist())]
-            columns = [pa.array([row["lang"]] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string()), pa.array(size[kept], pa.int32()), pa.array(counts[kept], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
-
-    counted = blocks.join(survivors, "block").select("lang", "text", "survivors").mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def places(names: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which names are among the sorted `known` ones, and where those stand there."""
+    at = np.searchsorted(known, names)
+    found = np.flatnonzero(np.append(known, 0)[at] == names) if len(known) else np.zeros(0, np.int64)
+    found = found[at[found] < len(known)]
+    return found, at[found]
+
+
+def survivors(rows: pa.Table, least: int) -> pa.Table:
+    """For each chunk, which of its names in a hash partition occur `least` times or more in all chunks."""
+    names = [np.cumsum(unpack(x.as_py(), np.uint32), dtype=np.uint32) for x in rows["names"]]
+    counts = [unpack(x.as_py(), np.uint32).astype(np.int64) for x in rows["counts"]]
+    capacity = sum(int(c.sum()) for c in counts) // least + 1
+    summary, together = (np.zeros(0, np.uint32), np.zeros(0, np.int64)), (np.concatenate(names), np.concatenate(counts))
+    for k in range(0, len(together[0]), capacity):
+        summary = merged(summary, *(x[k : k + capacity] for x in together), capacity)
+    known = summary[0]
+    exact = np.zeros(len(known), np.int64)
+    for own, n in zip(names, counts):
+        found, at = places(own, known)
+        exact[at] += n[found]
+    known = known[exact >= least]
+    kept = [own[places(own, known)[0]] for own in names]
+    return pa.table({"chunk": rows["chunk"], "names": pa.array([pack(np.diff(x, prepend=np.uint32(0)), np.uint32) for x in kept], pa.binary())})
+
+
+def deal_names(texts: pa.Table, buckets: int, longest: int) -> pa.Table:
+    """The counts of a chunk's 32-bit names, by hash partition."""
+    names, counts = np.unique((runs_of(texts, longest).names >> np.uint64(32)).astype(np.uint32), return_counts=True)
+    edges = np.searchsorted(names.astype(np.uint64) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+    used = np.flatnonzero(np.diff(edges))
+    own = [slice(edges[k], edges[k + 1]) for k in used]
+    packed = ([pack(np.diff(names[s], prepend=np.uint32(0)), np.uint32) for s in own], [pack(counts[s], np.uint32) for s in own])
+    chunk = [texts["chunk"][0].as_py()] * len(used)
+    return pa.table({"bucket": pa.array(used, pa.int64()), "chunk": pa.array(chunk, pa.int64()), **{c: pa.array(x, pa.binary()) for c, x in zip(("names", "counts"), packed)}})
+
+
+def count_survivors(texts: pa.Table, kept: pa.Table, longest: int) -> pa.Table:
+    """The surviving runs of a chunk as text, with their counts; an empty phrase counts a language's words."""
+    runs = runs_of(texts, longest)
+    known = np.sort(np.concatenate([np.zeros(0, np.uint32), *(np.cumsum(unpack(x.as_py(), np.uint32), dtype=np.uint32) for x in kept["names"])]))
+    found, _ = places((runs.names >> np.uint64(32)).astype(np.uint32), known)
+    _, first, counts = np.unique(runs.names[found], return_index=True, return_counts=True)
+    at, size = runs.at[found[first]], runs.size[found[first]]
+    raw = runs.data.tobytes()
+    spans = zip(runs.starts[at].tolist(), runs.ends[at + size - 1].tolist())
+    phrases = pa.array([b" ".join(raw[a:b].split()) for a, b in spans], pa.binary())
+    words = np.bincount(runs.owner, minlength=texts.num_rows)
+    lang = texts["lang"].combine_chunks()
+    return pa.table(
+        {
+            "lang": pa.concat_arrays([lang.take(pa.array(runs.owner[at])), lang]),
+            "phrase": pa.concat_arrays([phrases.cast(pa.string()), pa.array([""] * len(lang), pa.string())]),
+            "size": np.concatenate([size, np.zeros(len(lang), np.int32)]),
+            "n": np.concatenate([counts, words]),
+        }
+    )
+
+
+def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Rows (lang, phrase, size, n) for every run of 1 to `longest` words that occurs `least` times or more.
+
+    A row with an empty phrase holds the number of words of its language.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, buckets = 1 + total // CHUNK_BYTES, 1 + total // BUCKET_BYTES
+    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
+    dealt = texts.groupBy("chunk").applyInArrow(lambda own: deal_names(own, buckets, longest), "bucket long, chunk long, names binary, counts binary")
+    kept = dealt.groupBy("bucket").applyInArrow(lambda rows: survivors(rows, least), "chunk long, names binary")
+    found = texts.groupBy("chunk").cogroup(kept.groupBy("chunk")).applyInArrow(lambda own, names: count_survivors(own, names, longest), "lang string, phrase string, size int, n long")
+    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _part(first: int, size: int):
@@ -184,11 +196,11 @@ def mine_collocations(docs: DataFrame, longest: int = 3, least: int = 10, percen
     in the language. Ties go to the more frequent phrase, then to the smaller in byte order. Null and
     empty texts have no words. Repeated rows and null ids are handled as in `distinct_documents`.
     """
-    blocks = text_blocks(distinct_documents(docs.select("doc_id", "text", "lang")))
-    counts = stored(count_phrases(blocks, longest, least), "phrase-counts")
+    docs = distinct_documents(docs.select("doc_id", "text", "lang"))
+    found = stored(count_phrases(docs, longest, least), "phrase-counts")
+    counts, words = found.where("size > 0"), found.where("size = 0").select("lang", "n")
     scored = score_phrases(counts, longest).join(within_longer(counts, longest), ["lang", "phrase"], "left")
     scored = scored.where(F.col("longer").isNull() | (100 * F.col("longer") < percent * F.col("a")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    words = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

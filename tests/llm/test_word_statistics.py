@@ -85,7 +85,7 @@ def collocations_by_hand(rows, longest, least, percent, top):
 
 @pytest.mark.parametrize(("longest", "percent"), [(3, 50), (4, 80), (2, 50)])
 def test_collocations_equal_counting_by_hand(docs, texts, no_docs, monkeypatch, longest, percent):
-    monkeypatch.setattr(collocations, "BLOCK", 3000)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(collocations, "BUCKET_BYTES", 5000)
     rows = [(t, None if i % 7 == 0 else "en") for i, t in texts.items()]
     found = collocations.mine_collocations(docs, longest, least=3, percent=percent, top=60)
