@@ -27,7 +27,7 @@ from airtrail.llm.stored import stored
 WINDOW = 50
 RUN = 8  # words whose hash may become a minimiser
 BLOCK = 1 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 1 << 20  # of the strings in one bucket
 COMMON = 2048  # stretches with one minimiser from which on windows are dealt one by one
 _OTHER = np.uint64(0xD6E8FEB86659FD93)
 
