@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.functions.timeutil import epoch_micros, minute_boundaries, truncate_hour
-from airtrail.operators.staging import payload_variant, state_count, states_array
+from airtrail.operators.sessions import GAP_MINUTES
+from airtrail.operators.staging import payload_variant, stage_pings, state_count, states_array
 
 
 def aircraft_per_snapshot(raw: DataFrame) -> DataFrame:
@@ -184,3 +185,29 @@ def hourly_weather_by_zone(readings: DataFrame) -> DataFrame:
         F.max("precipitation_mm").alias("max_precipitation_mm"),
         F.min("visibility_m").alias("min_visibility_m"),
     )
+
+
+def position_feed_outages(raw: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Times longer than `gap_minutes` without a position row of a zone, and the aircraft seen at both edges.
+
+    An aircraft found before and after an outage is counted as two visits only because the zone wasn't
+    polled. Only the snapshots at the edges are parsed and exploded.
+    """
+    times = raw.select("source_zone", "loaded_at").distinct()
+    previous = F.lag("loaded_at").over(Window.partitionBy("source_zone").orderBy("loaded_at"))
+    gaps = times.select("source_zone", previous.alias("outage_start"), F.col("loaded_at").alias("outage_end"))
+    outages = gaps.withColumn("gap_minutes", minute_boundaries("outage_start", "outage_end")).where(F.col("gap_minutes") > gap_minutes)
+    edges = F.explode(F.array(*(F.struct(F.col(c).alias("loaded_at"), F.lit(c == "outage_end").alias("after")) for c in ("outage_start", "outage_end"))))
+    edges = outages.select("source_zone", "outage_start", edges.alias("edge")).select("source_zone", "outage_start", "edge.*")
+    at_edges = raw.join(edges.select("source_zone", "loaded_at").distinct(), ["source_zone", "loaded_at"], "left_semi")
+    aircraft = stage_pings(at_edges).where("icao24 is not null").select("source_zone", "loaded_at", "icao24").distinct()
+    seen = edges.join(aircraft, ["source_zone", "loaded_at"]).groupBy("source_zone", "outage_start", "icao24").agg(
+        F.count_if(~F.col("after")).alias("before"), F.count_if("after").alias("after")
+    )
+    counts = seen.groupBy("source_zone", "outage_start").agg(
+        F.sum("before").alias("aircraft_before"), F.sum("after").alias("aircraft_after"), F.sum(F.col("before") * F.col("after")).alias("split_visits")
+    )
+    names = ["aircraft_before", "aircraft_after", "split_visits"]
+    return outages.join(counts, ["source_zone", "outage_start"], "left").select(
+        "source_zone", "outage_start", "outage_end", "gap_minutes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in names)
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtrail.functions.rounding import share_pct_half_even, share_pct_half_up
 from airtrail.functions.timeutil import truncate_hour
+from airtrail.operators.airlines import UNKNOWN_AIRLINE
 from airtrail.schemas import HOURLY_TRAFFIC_COLUMNS
 
 
@@ -254,3 +255,41 @@ def ground_activity_by_zone_hour(pings: DataFrame) -> DataFrame:
         F.count_if(F.col("on_ground").isNull()).alias("unknown_pings"),
         F.count_distinct(F.when(F.col("on_ground"), F.col("icao24"))).alias("grounded_aircraft"),
     )
+
+
+def airline_counts_by_hour(facts: DataFrame) -> DataFrame:
+    """Facts and cargo facts per zone, airline and hour of day: few rows, however many facts there are."""
+    return facts.groupBy("source_zone", "airline_name", F.hour("visit_start").alias("hour_of_day")).agg(
+        F.count("*").alias("n"), F.count_if("is_cargo").alias("cargo")
+    )
+
+
+def compare_cargo_and_passenger_zones(counts: DataFrame) -> DataFrame:
+    """Volume, timing and airline mix of cargo-heavy zones against the others, by hour of day.
+
+    `counts` is from `airline_counts_by_hour`. A zone is cargo-heavy if its share of cargo facts is above
+    the share among all facts. Both are compared as whole-number products, so no rounding decides.
+    """
+    exact = lambda column: F.sum(column).cast("decimal(19,0)")
+    whole = counts.agg(exact("n").alias("all_n"), exact("cargo").alias("all_cargo"))
+    zones = counts.groupBy("source_zone").agg(exact("n").alias("zone_n"), exact("cargo").alias("zone_cargo"))
+    heavy = F.col("zone_cargo") * whole.select("all_n").scalar() > whole.select("all_cargo").scalar() * F.col("zone_n")
+    grouped = zones.select(F.col("source_zone").alias("zone"), F.when(heavy, "cargo").otherwise("passenger").alias("zone_group"))
+    rows = counts.join(grouped, counts["source_zone"].eqNullSafe(grouped["zone"]))
+    sizes = rows.groupBy("zone_group").agg(F.count_distinct(F.struct("source_zone")).alias("zone_count"), F.sum("n").alias("group_n"))
+    named = F.when(F.col("airline_name") != UNKNOWN_AIRLINE, F.struct((-F.col("n")).alias("rank"), F.col("airline_name").alias("name")))
+    per_airline = rows.groupBy("zone_group", "hour_of_day", "airline_name").agg(F.sum("n").alias("n"), F.sum("cargo").alias("cargo"))
+    hours = per_airline.groupBy("zone_group", "hour_of_day").agg(
+        F.sum("n").alias("visit_count"), F.sum("cargo").alias("cargo_visit_count"), F.count(named).alias("airline_count"), F.min(named)["name"].alias("top_airline")
+    )
+    return hours.join(sizes, "zone_group").select(
+        "zone_group",
+        "hour_of_day",
+        "zone_count",
+        "visit_count",
+        "cargo_visit_count",
+        (F.col("visit_count") / F.col("zone_count")).alias("visits_per_zone"),
+        (100.0 * F.col("visit_count") / F.col("group_n")).alias("hour_share_pct"),
+        "airline_count",
+        "top_airline",
+    )

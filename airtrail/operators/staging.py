@@ -39,12 +39,16 @@ READING_KEYS = [
 JSON_TYPES = {"string": ["STRING"], "boolean": ["BOOLEAN"], "double": ["DOUBLE", "BIGINT"]}
 
 
-def typed(value: Column, name: str, dtype: str) -> Column:
-    """A variant as a Spark type; NULL and JSON null give NULL, and another JSON type fails the job."""
+def has_json_type(value: Column, dtype: str) -> Column:
+    """Whether a variant holds a JSON value that a column of this Spark type takes."""
     kind = F.schema_of_variant(value)
     fits = kind.isin(JSON_TYPES[dtype])
-    if dtype == "double":
-        fits = kind.startswith("DECIMAL") | fits
+    return kind.startswith("DECIMAL") | fits if dtype == "double" else fits
+
+
+def typed(value: Column, name: str, dtype: str) -> Column:
+    """A variant as a Spark type; NULL and JSON null give NULL, and another JSON type fails the job."""
+    fits = has_json_type(value, dtype)
     result = F.variant_get(value, "$", dtype)
     wrong = F.raise_error(F.lit(f"{name} takes a JSON {dtype} or null"))
     return F.when(result.isNull() | fits, result).otherwise(wrong).alias(name)
@@ -65,6 +69,11 @@ def state_count(payload: Column) -> Column:
     return F.coalesce(F.size(states_array(payload)), F.lit(0)).cast("long")
 
 
+def _state(state: Column) -> Column:
+    """A states element; JSON null in place of an array fails the job, as any other value does."""
+    return F.coalesce(state, F.raise_error(F.lit("a state takes a JSON array")))
+
+
 def _with_payload(raw: DataFrame) -> DataFrame:
     payload_type = raw.schema["raw_payload"].dataType.typeName()
     if payload_type == "variant":
@@ -88,7 +97,7 @@ def explode_states(raw: DataFrame) -> DataFrame:
         "loaded_at",
         "source_zone",
         F.col("state_index").cast("int").alias("state_index"),
-        F.size(F.variant_get("state", "$", "array<variant>")).cast("int").alias("slot_count"),
+        F.size(_state(F.variant_get("state", "$", "array<variant>"))).cast("int").alias("slot_count"),
     )
 
 
@@ -107,7 +116,7 @@ def stage_pings(raw: DataFrame) -> DataFrame:
     parsed = _with_payload(raw)
     states = F.variant_get("raw_payload", "$.states", "array<array<variant>>")
     exploded = parsed.select("loaded_at", "source_zone", F.explode(states).alias("state"))
-    return exploded.select("loaded_at", "source_zone", *state_columns(F.col("state")))
+    return exploded.select("loaded_at", "source_zone", *state_columns(_state(F.col("state"))))
 
 
 def reading_columns(payload: Column) -> list[Column]:

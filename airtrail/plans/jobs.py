@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrail.operators import activity, feed, marts, privacy, reports, sessions, staging, weather, zones
+from airtrail.operators import activity, feed, marts, movements, privacy, reports, sessions, staging, weather, zones
 from airtrail.plans import inputs
-from airtrail.session import new_work_dir, shared_root, use_utc
+from airtrail.session import shared_root, use_utc
 from airtrail.sources import tables
 from airtrail.sources.catalog import publish_table
 from airtrail.sources.zones import tag_weather_sites as _tag_weather_sites
@@ -43,7 +43,7 @@ def tag_weather_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the airline lookup as ``staging.airlines``; a repeated callsign prefix publishes nothing."""
     lookup = inputs.airlines(spark, tables_dir)
-    return spark.table(publish_table(lookup, "staging", "airlines", new_work_dir(spark, "airlines")))
+    return spark.table(publish_table(lookup, "staging", "airlines"))
 
 
 # Sessions --------------------------------------------------------------------
@@ -182,7 +182,7 @@ def weather_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mask_identifiers(spark: SparkSession, tables_dir: str, role: str = "REPORTER") -> DataFrame:
     """Publish the visit facts as a non-administrator reads them, as ``marts.visit_facts_masked``."""
     masked = privacy.mask_identifiers(inputs.visit_facts(spark, tables_dir), role)
-    return spark.table(publish_table(masked, "marts", "visit_facts_masked", new_work_dir(spark, "masked")))
+    return spark.table(publish_table(masked, "marts", "visit_facts_masked"))
 
 
 def mask_identifiers_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,3 +295,30 @@ def callsign_changes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airline_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit facts per zone, airline and hour of day, with each hour's share of the airline's visits."""
     return marts.airline_hourly_profile(inputs.visit_facts(spark, tables_dir))
+
+
+# Movements between and within airports, feed outages --------------------------------
+
+
+def airport_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing and takeoff that pings show within a visit."""
+    return movements.airport_movements(inputs.pings(spark, tables_dir))
+
+
+def zone_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft that leave one zone and appear next in another, per pair of zones."""
+    return movements.zone_transfers(inputs.pings(spark, tables_dir), tables.read_airline_codes(spark, tables_dir))
+
+
+def position_feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times without position rows of a zone that are long enough to cut visits in two."""
+    return feed.position_feed_outages(inputs.position_polls(spark, tables_dir))
+
+
+def compare_cargo_and_passenger_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, timing and airline mix of cargo-heavy zones against passenger-heavy ones.
+
+    The facts are counted once into the shared checkpoint folder, as the counts are read several times.
+    """
+    shared_root(spark)
+    return marts.compare_cargo_and_passenger_zones(marts.airline_counts_by_hour(inputs.visit_facts(spark, tables_dir)).checkpoint())

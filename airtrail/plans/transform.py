@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from airtrail.operators import airlines as airline_ops
 from airtrail.operators import marts, sessions, staging, weather
-from airtrail.session import new_work_dir, use_utc
+from airtrail.session import use_utc
 from airtrail.sources import tables
 from airtrail.sources.catalog import publish_table
 
 
-def run_transform(spark: SparkSession, tables_dir: str, catalog_root: str) -> DataFrame:
-    """Publish the seven relations under ``catalog_root`` and report their row counts."""
+def transform_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the seven relations and report their row counts."""
     use_utc(spark)
     published: list[tuple[str, str]] = []
 
     def publish(df: DataFrame, layer: str, name: str) -> DataFrame:
-        qualified = publish_table(df, layer, name, catalog_root)
+        qualified = publish_table(df, layer, name)
         published.append((layer, name))
         return spark.table(qualified)
 
@@ -56,7 +56,3 @@ def run_transform(spark: SparkSession, tables_dir: str, catalog_root: str) -> Da
     ]
     return reduce(DataFrame.unionByName, counts)
 
-
-def transform_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the transform into a fresh folder under the shared root and report it."""
-    return run_transform(spark, tables_dir, new_work_dir(spark, "transform"))

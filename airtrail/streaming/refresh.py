@@ -27,9 +27,12 @@ partition overwrite therefore never leaves stale rows behind.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from airtrail import schemas
@@ -38,19 +41,24 @@ from airtrail.operators import marts, sessions, weather
 from airtrail.operators.staging import stage_pings, stage_readings
 from airtrail.session import new_work_dir, use_utc
 from airtrail.sources import tables
+from airtrail.sources.catalog import publish_table
 from airtrail.sources.landing import parse_responses, tag_weather_responses
 from airtrail.streaming.sources import read_stream, run_available
 
 BUCKETS = 64
+STOP_CHECK_SECONDS = 2
 _BUCKET_ONLY = StructType([StructField("bucket", IntegerType(), True)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether there is anything at ``path``, on whatever file system it is."""
+    try:
+        spark.read.schema(_BUCKET_ONLY).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def bucket_of(*columns: str, buckets: int = BUCKETS):
@@ -190,34 +198,62 @@ def _run_feeds(
     tables_dir: str,
     work: str,
     on_batch: Callable[[str, DataFrame, int], None],
-    feeds: tuple[str, ...] = ("positions", "weather"),
+    feeds: tuple[str, ...],
     max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> None:
+    """Hand every micro-batch of the feeds to ``on_batch``, one batch at a time.
+
+    Without ``every`` each feed is drained in turn. With it, both are polled at that interval until one of
+    the queries is stopped or fails; a failure stops the other and is raised.
+    """
     sources = {
         "positions": ("position_polls", schemas.POSITION_POLLS),
         "weather": ("weather_polls", schemas.WEATHER_POLLS),
     }
-    for feed in feeds:
-        name, schema = sources[feed]
-        stream = read_stream(spark, tables_dir, name, schema, max_files_per_trigger)
-        query = (
-            stream.writeStream.foreachBatch(lambda df, batch_id, feed=feed: on_batch(feed, df, batch_id))
-            .option("checkpointLocation", f"{work}/checkpoints/{feed}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        run_available(query)
-
-
-def _maintain_facts(
+    one_at_a_time = Lock()
+
+    def start(feed: str) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with one_at_a_time:
+                on_batch(feed, batch, batch_id)
+
+        stream = read_stream(spark, tables_dir, *sources[feed], max_files_per_trigger)
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoints/{feed}")
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    if not every:
+        for feed in feeds:
+            run_available(start(feed))
+        return
+    queries = [start(feed) for feed in feeds]
+    try:
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(STOP_CHECK_SECONDS)
+        for query in queries:
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def maintain_facts(
     spark: SparkSession,
     tables_dir: str,
     work: str,
-    buckets: int,
-    max_files_per_trigger: int | None,
+    buckets: int = BUCKETS,
+    max_files_per_trigger: int | None = None,
     keep_hourly: bool = False,
-    after_batch: Callable[[FactStore], None] | None = None,
+    publish: Callable[[FactStore], None] | None = None,
+    every: str | None = None,
 ) -> FactStore:
+    """Bring the fact store under ``work`` up to date, and publish it.
+
+    A run that drains the feeds publishes once, at its end. One that follows them ``every`` so often
+    publishes what is stored when it starts, and again after each micro-batch. A refused airline lookup
+    fails before anything is changed.
+    """
     store = FactStore(
         spark,
         work,
@@ -226,27 +262,22 @@ def _maintain_facts(
         buckets,
         keep_hourly=keep_hourly,
     )
+    publish = publish or (lambda store: None)
 
     def on_batch(feed: str, batch: DataFrame, batch_id: int) -> None:
-        if feed == "positions":
-            store.add_pings(batch, batch_id)
-        else:
-            store.add_readings(batch, batch_id)
-        if after_batch is not None:
-            after_batch(store)
+        (store.add_pings if feed == "positions" else store.add_readings)(batch, batch_id)
+        if every:
+            publish(store)
 
+    if every:
+        publish(store)
     # Weather drains first: readings that arrive before any visit rebuild
     # nothing, and the ping batches that follow already see them, so a first
     # load rebuilds each bucket once. Every batch rebuilds all it can change,
     # so the order never affects the stored result.
-    _run_feeds(
-        spark,
-        tables_dir,
-        work,
-        on_batch,
-        feeds=("weather", "positions"),
-        max_files_per_trigger=max_files_per_trigger,
-    )
+    _run_feeds(spark, tables_dir, work, on_batch, ("weather", "positions"), max_files_per_trigger, every)
+    if not every:
+        publish(store)
     return store
 
 
@@ -256,22 +287,22 @@ def refresh_hourly_traffic(
     work_dir: str | None = None,
     buckets: int = BUCKETS,
     max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep ``<work>/hourly_traffic`` equal to the hourly mart over all arrived rows.
+    """Keep ``marts.current_hourly_traffic`` equal to the hourly mart over all arrived rows.
 
-    After each micro-batch the mart is re-summed from the per-bucket partials
-    and replaced whole, so changed hours are rewritten and emptied hours
-    disappear.
+    The mart is re-summed from the per-bucket partials and published whole, so changed hours are
+    replaced, emptied hours disappear, and readers never find it missing. With ``every``, such as
+    '5 minutes', the feeds are followed until their queries are stopped.
     """
     use_utc(spark)
-    work = work_dir or new_work_dir(spark, "refresh-hourly")
-    target = f"{work}/hourly_traffic"
 
     def publish(store: FactStore) -> None:
-        store.hourly_traffic().write.mode("overwrite").parquet(target)
+        publish_table(store.hourly_traffic(), "marts", "current_hourly_traffic")
 
-    _maintain_facts(spark, tables_dir, work, buckets, max_files_per_trigger, keep_hourly=True, after_batch=publish)
-    return _read_or_empty(spark, target, schemas.HOURLY_TRAFFIC).orderBy("source_zone", "visit_hour")
+    work = work_dir or new_work_dir(spark, "refresh-hourly")
+    maintain_facts(spark, tables_dir, work, buckets, max_files_per_trigger, keep_hourly=True, publish=publish, every=every)
+    return spark.table("marts.current_hourly_traffic").orderBy("source_zone", "visit_hour")
 
 
 def refresh_visits(
@@ -319,4 +350,4 @@ def refresh_visit_facts(
     """
     use_utc(spark)
     work = work_dir or new_work_dir(spark, "refresh-facts")
-    return _maintain_facts(spark, tables_dir, work, buckets, max_files_per_trigger).facts()
+    return maintain_facts(spark, tables_dir, work, buckets, max_files_per_trigger).facts()

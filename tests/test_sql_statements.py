@@ -6,7 +6,7 @@ from airtrail.plans import expected_sql, jobs, transform
 from tests.oracle import assert_same_rows
 
 REPORTS = sorted(expected_sql.by_query())
-CORE = ["build_visits", "attach_nearest_weather", "keep_closest_visit", "hourly_traffic", "late_position_polls"]
+CORE = ["build_visits", "airport_movements", "zone_transfers", "position_feed_outages", "compare_cargo_and_passenger_zones", "attach_nearest_weather", "keep_closest_visit", "hourly_traffic", "late_position_polls"]
 
 
 @pytest.mark.parametrize("name", [n for n in REPORTS if n != "transform_run"])

@@ -3,9 +3,7 @@
 import datetime as dt
 import json
 import os
-import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from airtrail import schemas
@@ -19,46 +17,10 @@ from airtrail.streaming import refresh
 from airtrail.streaming.sources import read_stream, run_available
 from airtrail.streaming.staging_streams import landed_stream, ping_stream, reading_stream, start_file_sink
 from airtrail.streaming.visits_stream import closed_visits
+from tests.arrivals import arrive_file
 from tests.oracle import assert_same_rows
 
 
-def _split_table(spark, source_dir, target_dir, name, schema, parts):
-    """Write table ``name`` as ``parts`` files in arrival order; return the file folders."""
-    ranked = tables.with_arrival_rank(tables.read_table(spark, source_dir, name, schema))
-    n = ranked.count()
-    folders = []
-    for i in range(parts):
-        piece = ranked.where((F.col("arrival_rank") >= i * n // parts) & (F.col("arrival_rank") < (i + 1) * n // parts))
-        folder = os.path.join(target_dir, "parts", name, f"{i:03d}")
-        piece.select(*schema.fieldNames()).coalesce(1).write.parquet(folder)
-        folders.append(folder)
-    return folders
-
-
-def _arrive(folder, table_dir, index):
-    os.makedirs(table_dir, exist_ok=True)
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            shutil.copy(os.path.join(folder, f), os.path.join(table_dir, f"part-{index:03d}.parquet"))
-
-
-@pytest.fixture()
-def feed(spark, sf0001, scratch):
-    """A tables folder whose feeds arrive in three steps."""
-    tables_dir = os.path.join(scratch, "tables")
-    os.makedirs(tables_dir)
-    for name in ("zone_boxes", "airline_codes"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(tables_dir, f"{name}.parquet"))
-    positions = _split_table(spark, sf0001, scratch, "position_polls", schemas.POSITION_POLLS, 3)
-    weather = _split_table(spark, sf0001, scratch, "weather_polls", schemas.WEATHER_POLLS, 3)
-
-    def arrive(step):
-        _arrive(positions[step], os.path.join(tables_dir, "position_polls.parquet"), step)
-        _arrive(weather[step], os.path.join(tables_dir, "weather_polls.parquet"), step)
-
-    return tables_dir, arrive
-
-
 def test_ping_and_reading_sinks_survive_restarts(spark, feed, scratch):
     tables_dir, arrive = feed
     zones = tables.read_zone_boxes(spark, tables_dir)
@@ -130,7 +92,7 @@ def test_closed_visits_match_batch_visits_across_restarts(spark, feed, scratch):
     closing = spark.createDataFrame([(latest + dt.timedelta(days=3), "~closing", payload)], schemas.POSITION_POLLS)
     closing_folder = os.path.join(scratch, "parts", "closing")
     closing.coalesce(1).write.parquet(closing_folder)
-    _arrive(closing_folder, os.path.join(tables_dir, "position_polls.parquet"), 999)
+    arrive_file(closing_folder, os.path.join(tables_dir, "position_polls.parquet"), 999)
     drain()
 
     streamed = spark.read.parquet(sink)
