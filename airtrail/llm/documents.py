@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm.stored import stored
 
+BATCH_BYTES = 8 << 20
 _GIVEN = 1 << 62
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python functions in batches of about 8 MB at most.
+
+    Texts and packed arrays make large rows. With Spark's default of 64 MB, copies of one batch on both sides
+    of each running task take a good part of a small executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The documents with one row for each, and an id in every row.
 

@@ -9,9 +9,10 @@ entry are compared exactly.
 
 Equal sets are linked by name and only one of them goes on. Links are needed for connectivity
 only, so a group of near copies costs one comparison each: every document is first compared with
-the document that heads most of its entries, and then only with those of other components in its
-entries. Sketches of two bits per fine segment rule out nearly all pairs before any text is read,
-and the rest is compared exactly; no linked pair is missed.
+the document that heads most of its entries. Of the other components in its entries, sketches of two
+bits per fine segment tell which it may link with, and those pairs are compared exactly. Where near copies
+are so many that most pairs are possible, they are compared as a crowd instead, which gives only the
+links that connect it. So the rows grow with the documents, and no linked pair is missed.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
-from airtrail.llm.documents import distinct_documents
+from airtrail.llm.documents import bound_batches, distinct_documents
 from airtrail.llm.shingles import shingle_sets
 from airtrail.llm.stored import components, stored
 
 #: Cost model: comparing two sets costs as much as writing so many index rows, and a segment of g
 #: shingles of w words agrees by chance with about CHANCE * RARITY ** (w * g) others.
 COMPARE_COST, CHANCE, RARITY = 5, 20, 0.67
+NARROW = 40  # set size up to which bands are as narrow as possible
 CELL = 2000
+COLUMNS = 2048
+CROWD = 4  # possible pairs for each document from which on they aren't listed
 COMPARED_BYTES = 1 << 21
 
 
@@ -42,18 +46,23 @@ def most_differing(total: int | np.ndarray, percent: int):
 
 
 @cache
-def bands() -> np.ndarray:
-    """Least set size of each band; sizes within a band differ by half at most."""
-    edges = [1, 10]
+def bands(percent: int) -> np.ndarray:
+    """Least set size of each band; similar sets lie in the same or in neighbouring bands.
+
+    The first band holds the sets that are so small that only an equal one can be similar. Small sets
+    have narrow bands, as a few more segments than needed would leave most of them empty.
+    """
+    edges = [1, next(n for n in range(1, 1000) if most_differing(2 * n + 1, percent))]
     while edges[-1] < 1 << 40:
-        edges.append(-(-edges[-1] * 3 // 2))
+        wide = edges[-1] * (150 if edges[-1] > NARROW else 0) // 100
+        edges.append(max(edges[-1] + 1, wide, -(-edges[-1] * 100 // percent)))
     return np.array(edges)
 
 
 @cache
 def allocation(band: int, words: int, percent: int) -> tuple[int, int]:
     """Numbers of segments of a band that are indexed whole, and with their one-deletions."""
-    low, high = int(bands()[band]), int(bands()[band + 1]) - 1
+    low, high = int(bands(percent)[band]), int(bands(percent)[band + 1]) - 1
     errors = most_differing(2 * high, percent)
 
     def cost(deleted: int) -> float:
@@ -74,10 +83,11 @@ def cuts(segments: int) -> np.ndarray:
 
 def index_entries(names: np.ndarray, words: int, percent: int) -> np.ndarray:
     """Index entries of a sorted set: in its own band, and in the next if a larger partner may be there."""
-    if not len(names):
+    edges = bands(percent)
+    own = int(np.searchsorted(edges, len(names), "right")) - 1
+    if own < 1:
         return np.zeros(0, np.uint64)
-    own = int(np.searchsorted(bands(), len(names), "right")) - 1
-    reaches = 100 * len(names) >= percent * int(bands()[own + 1])
+    reaches = 100 * len(names) >= percent * int(edges[own + 1])
     codes = tb.mix(names)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
     found = []
@@ -199,19 +209,40 @@ def plausible(pairs: DataFrame, summaries: DataFrame, percent: int) -> DataFrame
     return pairs.mapInArrow(compare, "a long, b long")
 
 
-def open_pairs(members: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within an entry that sizes and sketches don't rule out.
+def connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest item that each of `n` items reaches over the edges (a, b)."""
+    least = np.arange(n)
+    while True:
+        before = least.copy()
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, low)
+        np.minimum.at(least, b, low)
+        least = least[least]
+        if (least == before).all():
+            return least
+
 
-    `members` has rows (entry, doc_id, component), `summaries` has n_shingles and
-    sketch. An entry with many members is cut into blocks, and each pair of blocks is a cell of its
-    own, so that no task holds them all.
+def in_cells(rows: DataFrame, group: str) -> DataFrame:
+    """Rows (group, doc_id, ...) with the cell (i, j) that each is in, and its own block.
+
+    A group with many rows is cut into blocks, and each pair of blocks is a cell of its own, so that no
+    task holds them all.
     """
-    sizes = members.groupBy("entry").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = members.join(sizes, "entry").withColumn("own", own)
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
+    cells = rows.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component")
-    cells = cells.join(summaries, "doc_id").select("entry", "i", "j", "own", "doc_id", "component", "n_shingles", "sketch")
+    return cells.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "other")
+
+
+def possible_links(members: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """Documents of an entry that may link across components: rows (a, b, crowded).
+
+    `members` has rows (entry, doc_id, component), `summaries` has n_shingles and sketch, which tell
+    which pairs are possible. Those pairs are returned, but where they outnumber their documents by
+    far, as among near copies, only links of each document to one of them, which are marked as crowded. So
+    the rows grow with the documents, not with their pairs.
+    """
+    cells = in_cells(members, "entry").join(summaries, "doc_id").select("entry", "i", "j", "own", "doc_id", "component", "n_shingles", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_groups(batches, 3):
@@ -219,19 +250,61 @@ def open_pairs(members: DataFrame, summaries: DataFrame, percent: int) -> DataFr
             sketches = cell["sketch"].combine_chunks()
             begins, ends = map(np.array, group_edges(cell, 3))
             end = np.repeat(ends, ends - begins)
-            row, step, found = np.arange(len(ids)), 1, [np.zeros((0, 2), np.int64)]
+            row, step, found = np.arange(len(ids)), 1, [np.zeros((2, 0), np.int64)]
             while len(row := row[row + step < end[row]]):
                 later = row + step
                 new = (component[row] != component[later]) & ((i[row] == j[row]) | (own[row] != own[later]))
                 a, b = row[new], later[new]
                 near = possible(sketches, sizes, a, b, percent)
-                found.append(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), axis=1))
+                found.append(np.stack([a[near], b[near]]))
                 step += 1
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            a, b = np.concatenate(found, axis=1)
+            head = connected(len(ids), a, b)
+            crowded = np.bincount(head[a], minlength=len(ids)) > CROWD * np.bincount(head, minlength=len(ids))
+            few, many = ~crowded[head[a]], np.flatnonzero(crowded[head] & (head != np.arange(len(ids))))
+            pairs = np.concatenate([np.stack([ids[a[few]], ids[b[few]]]), np.stack([ids[many], ids[head[many]]])], axis=1)
+            pairs = np.sort(pairs, axis=0)
+            marks = np.arange(pairs.shape[1]) >= few.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(marks)], names=["a", "b", "crowded"])
 
     keys = ["entry", "i", "j"]
-    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long, crowded boolean").distinct()
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of names that each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def crowd_links(crowds: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each crowd, compared exactly.
+
+    `crowds` has rows (a, b) that connect its documents. A crowd has fewer links than documents in each
+    cell, as one chain is enough to connect them.
+    """
+
+    def link(cell: pa.Table) -> pa.Table:
+        sets, ids = list(shingle_sets(cell["text"].combine_chunks(), words)), cell["doc_id"].to_numpy()
+        sizes, common = np.array([len(x) for x in sets]), common_counts(sets)
+        a, b = np.nonzero((common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common)))
+        head = connected(len(ids), a, b)
+        return pa.table({"a": ids, "b": ids[head]}).filter(pa.array(head != np.arange(len(ids))))
+
+    crowd = components(crowds)
+    rows = crowd.select("component", F.col("node").alias("doc_id")).union(crowd.select("component", "component").distinct())
+    return in_cells(rows, "component").join(docs.select("doc_id", "text"), "doc_id").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
 
 
 def group_edges(table: pa.Table, keys: int) -> tuple[list[int], list[int]]:
@@ -267,6 +340,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     without words, or null text, link with nothing. Repeated rows and
     null ids are handled as in `distinct_documents`.
     """
+    bound_batches(docs.sparkSession)
     docs = distinct_documents(docs)
     index = stored(summarized(docs, words), "index")
     summaries = index.select("doc_id", "n_shingles", "sketch")
@@ -294,6 +368,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     mixed = rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), *same).where("least <> most")
     mixed = mixed.groupBy("n", "x1", "x2").agg(F.min("entry").alias("entry"))
     members = stored(rows.join(mixed.select("entry"), "entry"), "members")
-    pairs = stored(open_pairs(members, summaries, percent).join(first, ["a", "b"], "left_anti"), "pairs")
-    group = components(links.union(linked(pairs, docs, words, percent)))
+    found = stored(possible_links(members, summaries, percent), "possible-links")
+    links = links.union(linked(found.where("not crowded").select("a", "b"), docs, words, percent))
+    crowds = found.where("crowded").select("a", "b")
+    if not crowds.isEmpty():
+        links = links.union(crowd_links(crowds, docs, words, percent))
+    group = components(links)
     return labelled(index.select("doc_id", "n_shingles")).select("doc_id", "n_shingles", F.col("component").alias("component_id"))

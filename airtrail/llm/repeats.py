@@ -20,12 +20,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrail.llm import textblocks as tb
-from airtrail.llm.documents import distinct_documents
+from airtrail.llm.documents import bound_batches, distinct_documents
+from airtrail.llm.packed import pack, unpack
 from airtrail.llm.stored import stored
 from airtrail.llm.suffixes import shares_prefix, suffix_array, words_at
 
@@ -43,19 +43,6 @@ _OPEN = {"ids": np.int64, "start": np.uint32, "size": np.uint32, "gram": np.uint
 _WINDOWS = {"window_ids": np.int64, "window_start": np.uint32, "window_name": np.uint64, "gone_ids": np.int64, "gone_start": np.uint32, "gone_size": np.uint32}
 
 
-def _pack(values: np.ndarray, kind: type) -> bytes:
-    """Compressed bytes of an array, with the bytes of equal weight side by side."""
-    flat = np.ascontiguousarray(values, kind)
-    return zstandard.compress(flat.view(np.uint8).reshape(len(flat), -1).T.tobytes(), 3) if len(flat) else b""
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    if not packed:
-        return np.zeros(0, kind)
-    raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def snippets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and grams of all snippets of a block."""
     n, width = len(data), length - GRAM + 1
@@ -100,7 +87,7 @@ def least_of_groups(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 def _batch(rows: list[list], kinds: dict[str, type]) -> pa.RecordBatch:
     """Packed rows (bucket, arrays...) as a batch."""
-    columns = list(zip(*([k, *map(_pack, own, kinds.values())] for k, *own in rows))) or [[]] * (len(kinds) + 1)
+    columns = list(zip(*([k, *map(pack, own, kinds.values())] for k, *own in rows))) or [[]] * (len(kinds) + 1)
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", *kinds])
 
 
@@ -110,10 +97,10 @@ def _schema(kinds: dict[str, type]) -> str:
 
 def _by_bucket(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[dict[str, list[np.ndarray]]]:
     """The unpacked arrays of each bucket, from rows sorted by bucket."""
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows))
     for _, own in groupby(rows, key=lambda row: row["bucket"]):
         own = list(own)
-        yield {c: [_unpack(row[c], t) for row in own] for c, t in kinds.items()}
+        yield {c: [unpack(row[c], t) for row in own] for c, t in kinds.items()}
 
 
 def _cuts(grams: np.ndarray, buckets: int) -> np.ndarray:
@@ -274,6 +261,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
     as the empty text. With `as_text`, `kept` is a string without the characters of which a cut
     left a part only. Repeated rows and null ids are handled as in `distinct_documents`.
     """
+    bound_batches(docs.sparkSession)
     docs = distinct_documents(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES

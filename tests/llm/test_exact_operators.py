@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airtrail.llm import fingerprints, packing, pieces, repeats, suffixes, tokencounts, tokenfiles
+from airtrail.llm import fingerprints, jaccard, packing, pieces, repeats, suffixes, tokencounts, tokenfiles
 from airtrail.llm.decontamination import find_contamination
 from airtrail.llm.jaccard import possible, similar_groups, sketch
 from airtrail.llm.repeats import remove_repeats
@@ -126,6 +126,33 @@ def test_similar_groups_equal_all_pairs(docs, texts, no_docs, words, percent):
     assert similar_groups(no_docs, words, percent).count() == 0
 
 
+@pytest.mark.parametrize("cell", [jaccard.CELL, 30])
+def test_near_copies_that_hardly_link_are_compared_as_a_crowd(spark, monkeypatch, cell):
+    # Made-up copies of one text, of which few pairs are similar enough.
+    monkeypatch.setattr(jaccard, "CELL", cell)
+    random = np.random.default_rng(7)
+    base = [f"w{k}" for k in range(150)]
+    copies = {}
+    for i in range(160):
+        words = list(base)
+        for k in random.choice(150, random.integers(1, 6), replace=False):
+            words[k] = f"new{random.integers(0, 4)}x{k}"
+        copies[i + 1] = words
+    sets = {i: {tuple(w[k : k + 3]) for k in range(148)} for i, w in copies.items()}
+    root = {i: i for i in copies}
+    for a, b in combinations(copies, 2):
+        if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = {i: low if r == high else r for i, r in root.items()}
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in copies.items()], "doc_id long, text string")
+    assert {i: r["component_id"] for i, r in by_id(similar_groups(rows, 3, 90)).items()} == root
+    assert 20 < len(set(root.values())) < 160
+
+    index = jaccard.summarized(rows, 3).select("doc_id", "n_shingles", "sketch")
+    members = rows.select(F.lit(1).cast("long").alias("entry"), "doc_id", F.col("doc_id").alias("component"))
+    assert jaccard.possible_links(members, index, 90).count() < 160 * (jaccard.CROWD + 4)
+
+
 def test_sketches_rule_out_no_similar_sets():
     random = np.random.default_rng(5)
     sets = [np.zeros(0, np.uint64)]
