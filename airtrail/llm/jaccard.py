@@ -33,7 +33,6 @@ from airtrail.llm.stored import components, stored
 #: Cost model: comparing two sets costs as much as writing so many index rows, and a segment of g
 #: shingles of w words agrees by chance with about CHANCE * RARITY ** (w * g) others.
 COMPARE_COST, CHANCE, RARITY = 5, 20, 0.67
-NARROW = 40  # set size up to which bands are as narrow as possible
 CELL = 2000
 COLUMNS = 2048
 CROWD = 4  # possible pairs for each document from which on they aren't listed
@@ -49,13 +48,12 @@ def most_differing(total: int | np.ndarray, percent: int):
 def bands(percent: int) -> np.ndarray:
     """Least set size of each band; similar sets lie in the same or in neighbouring bands.
 
-    The first band holds the sets that are so small that only an equal one can be similar. Small sets
-    have narrow bands, as a few more segments than needed would leave most of them empty.
+    The first band holds the sets that are so small that only an equal one can be similar. Bands are
+    narrow, as sets with more segments than they need agree by chance in those that are empty.
     """
     edges = [1, next(n for n in range(1, 1000) if most_differing(2 * n + 1, percent))]
     while edges[-1] < 1 << 40:
-        wide = edges[-1] * (150 if edges[-1] > NARROW else 0) // 100
-        edges.append(max(edges[-1] + 1, wide, -(-edges[-1] * 100 // percent)))
+        edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4, -(-edges[-1] * 100 // percent)))
     return np.array(edges)
 
 

@@ -150,7 +150,8 @@ def test_near_copies_that_hardly_link_are_compared_as_a_crowd(spark, monkeypatch
 
     index = jaccard.summarized(rows, 3).select("doc_id", "n_shingles", "sketch")
     members = rows.select(F.lit(1).cast("long").alias("entry"), "doc_id", F.col("doc_id").alias("component"))
-    assert jaccard.possible_links(members, index, 90).count() < 160 * (jaccard.CROWD + 4)
+    blocks = -(-160 // cell)  # each document is compared in one cell for each block
+    assert jaccard.possible_links(members, index, 90).count() < 160 * blocks * (jaccard.CROWD + 4)
 
 
 def test_sketches_rule_out_no_similar_sets():
