@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
@@ -11,29 +11,47 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def aircraft_activity(groups: DataFrame) -> DataFrame:
+def aircraft_activity(visits: DataFrame) -> DataFrame:
     """Per icao24 (NULL a value of its own): first/last ping, pings, zones, sessions, callsigns.
 
-    ``groups`` is ``airtrail.operators.sessions.numbered_ping_groups`` output.
+    Visits are numbered from 1 in each zone, so the largest number is the zone's count of sessions. It is
+    taken from one row of each zone, which leaves callsigns as the only values to count distinctly.
     """
-    return groups.groupBy("icao24").agg(
-        F.min("loaded_at").alias("first_seen"),
-        F.max("loaded_at").alias("last_seen"),
-        F.sum("ping_rows").cast("long").alias("ping_count"),
-        F.count_distinct("source_zone").alias("zone_count"),
-        F.count_distinct(F.struct("source_zone", "visit_id")).alias("session_count"),
+    per_callsign = visits.groupBy("icao24", "source_zone", "callsign").agg(
+        F.min("visit_start").alias("_first"),
+        F.max("visit_end").alias("_last"),
+        F.sum("ping_count").alias("_pings"),
+        F.max("visit_id").alias("_sessions"),
+    )
+    latest_first = Window.partitionBy("icao24", "source_zone").orderBy(F.desc("_sessions"))
+    ranked = per_callsign.withColumn("_of_zone", F.row_number().over(latest_first) == 1)
+    return ranked.groupBy("icao24").agg(
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+        F.sum("_pings").cast("long").alias("ping_count"),
+        F.count_if(F.col("_of_zone") & F.col("source_zone").isNotNull()).alias("zone_count"),
+        F.sum(F.when(F.col("_of_zone"), F.col("_sessions"))).cast("long").alias("session_count"),
         F.count_distinct("callsign").alias("callsign_count"),
     )
 
 
 def multi_zone_aircraft(visits: DataFrame) -> DataFrame:
-    """Aircraft whose visits span at least two zones, with zone, visit and session counts."""
-    per_aircraft = visits.groupBy("icao24").agg(
-        F.count_distinct("source_zone").alias("zone_count"),
-        F.count(F.lit(1)).alias("visit_count"),
-        F.count_distinct(F.struct("source_zone", "visit_id")).alias("session_count"),
-        F.min("visit_start").alias("first_visit_start"),
-        F.max("visit_start").alias("last_visit_start"),
+    """Aircraft whose visits span at least two zones, with zone, visit and session counts.
+
+    Visits are numbered from 1 in each zone, so the largest number is the zone's count of sessions.
+    """
+    per_zone = visits.groupBy("icao24", "source_zone").agg(
+        F.count(F.lit(1)).alias("_visits"),
+        F.max("visit_id").alias("_sessions"),
+        F.min("visit_start").alias("_first"),
+        F.max("visit_start").alias("_last"),
+    )
+    per_aircraft = per_zone.groupBy("icao24").agg(
+        F.count("source_zone").alias("zone_count"),
+        F.sum("_visits").cast("long").alias("visit_count"),
+        F.sum("_sessions").cast("long").alias("session_count"),
+        F.min("_first").alias("first_visit_start"),
+        F.max("_last").alias("last_visit_start"),
     )
     return per_aircraft.where(F.col("zone_count") >= 2)
 

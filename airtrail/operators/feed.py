@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from airtrail.functions.timeutil import epoch_micros, minute_boundaries, truncate_hour
 from airtrail.operators.sessions import GAP_MINUTES
 from airtrail.operators.staging import payload_variant, stage_pings, state_count, states_array
+from airtrail.session import shared_root
+
+#: Raw rows that one task compares at once; a row holds a whole snapshot.
+BLOCK_ROWS = 16_384
 
 
 def aircraft_per_snapshot(raw: DataFrame) -> DataFrame:
@@ -118,29 +122,30 @@ def repeated_polls(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_position_polls(ranked: DataFrame) -> DataFrame:
+def late_position_polls(located: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Rows at or before the latest load time of an earlier non-empty row.
 
-    ``ranked`` carries ``_file`` and ``arrival_rank`` (see
-    ``airtrail.sources.tables.with_arrival_rank``). The running maximum is
-    taken inside each file in row order, and combined with a prefix maximum
-    over whole earlier files from a one-row-per-file table, so no window ever
-    spans more than one file.
+    ``located`` carries ``_file`` and ``_row`` (see ``airtrail.sources.tables.with_file_position``). Rows are
+    compared in blocks of ``block_rows`` within their file; only a row count and the latest time of each block
+    are put in order across blocks. The narrow rows are checkpointed, so each response is parsed once.
     """
-    nonempty_time = F.when(
-        state_count(payload_variant(F.col("raw_payload"))) > 0, F.col("loaded_at")
-    )
-    rows = ranked.select("_file", "arrival_rank", "loaded_at", "source_zone", nonempty_time.alias("_ne"))
-    in_file = Window.partitionBy("_file").orderBy("arrival_rank").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_mark_in_file", F.max("_ne").over(in_file))
-    per_file = rows.groupBy("_file").agg(F.max("_ne").alias("_file_max"))
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    file_marks = per_file.select("_file", F.max("_file_max").over(earlier_files).alias("_mark_before_file"))
-    marked = rows.join(file_marks, "_file").withColumn(
-        "mark", F.greatest("_mark_in_file", "_mark_before_file")
+    shared_root(located.sparkSession)
+    nonempty_time = F.when(state_count(payload_variant(F.col("raw_payload"))) > 0, F.col("loaded_at"))
+    block = F.floor(F.col("_row") / block_rows)
+    rows = located.select("_file", block.alias("_block"), "_row", "loaded_at", "source_zone", nonempty_time.alias("_ne")).checkpoint()
+    earlier_blocks = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.max("_ne").alias("_latest")).select(
+        "_file",
+        "_block",
+        F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("_rows_before"),
+        F.max("_latest").over(earlier_blocks).alias("_mark_before"),
+    )
+    in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn("_mark_in_block", F.max("_ne").over(in_block)).join(blocks, ["_file", "_block"]).withColumn(
+        "mark", F.greatest("_mark_in_block", "_mark_before")
     )
     return marked.where(F.col("loaded_at") <= F.col("mark")).select(
-        "arrival_rank",
+        (F.col("_rows_before") + F.col("_row") - F.col("_block") * block_rows).cast("long").alias("arrival_rank"),
         "loaded_at",
         "source_zone",
         "mark",

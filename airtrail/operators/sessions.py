@@ -5,13 +5,10 @@ consecutive distinct times exceeds ``gap_minutes`` minute boundaries. Visits
 are numbered from 1 per (icao24, source_zone) in time order, then split by
 callsign and country, so one session can give several visit rows.
 
-Plan shape: pings are first combined to one row per distinct
-(icao24, source_zone, loaded_at, callsign, origin_country) with a count. That
-aggregation runs map-side before the shuffle, so a hot key (for example a NULL
-aircraft address shared by many states) shrinks to at most one row per poll
-before any window sees it. The window then runs over (icao24, source_zone),
-whose size is bounded by the number of polls, and the final grouping reuses
-that partitioning without another exchange.
+Plan shape: ping rows are shuffled once, by aircraft, zone and load day, so the
+pings of a hot key (such as a NULL aircraft address shared by many states)
+spread over as many tasks as there are days. There they shrink to runs, and
+only those are shuffled again, to number visits across days.
 """
 
 from __future__ import annotations
@@ -78,44 +75,40 @@ def number_visits(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     )
 
 
-def numbered_ping_groups(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Pings combined per (aircraft, zone, time, callsign, country), with visit_id.
+def day_runs(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Pings combined per aircraft and zone, load day, run of times in that day, callsign and country.
 
-    Columns: icao24, source_zone, loaded_at, callsign, origin_country, ping_rows,
-    visit_id. All rows sharing a time share its visit number.
+    A run ends where the next ping is more than ``gap_minutes`` later, and at midnight.
     """
-    groups = pings.groupBy(
-        "icao24", "source_zone", "loaded_at", "callsign", "origin_country"
-    ).agg(F.count(F.lit(1)).alias("ping_rows"))
-    # A total order inside each (aircraft, zone): rows of one time are adjacent.
-    order = Window.partitionBy(*AIRCRAFT_ZONE).orderBy("loaded_at", "callsign", "origin_country")
-    previous_row_time = F.lag("loaded_at").over(order)
-    flagged = groups.withColumn("_prev_time", previous_row_time)
-    first_of_time = F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("loaded_at"))
-    starts = F.col("_prev_time").isNull() | (
-        minute_boundaries("_prev_time", "loaded_at") > F.lit(gap_minutes)
-    )
-    flagged = flagged.withColumn("_start", F.when(first_of_time & starts, 1).otherwise(0))
+    located = pings.select(*AIRCRAFT_ZONE, F.to_date("loaded_at").alias("load_day"), "loaded_at", "callsign", "origin_country")
+    order = Window.partitionBy(*AIRCRAFT_ZONE, "load_day").orderBy("loaded_at")
+    minutes = minute_boundaries(F.lag("loaded_at").over(order), F.col("loaded_at"))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.select(
-        "icao24",
-        "source_zone",
-        "loaded_at",
-        "callsign",
-        "origin_country",
-        "ping_rows",
-        F.sum("_start").over(running).cast("long").alias("visit_id"),
-    )
+    starts = located.withColumn("_start", F.when(minutes > gap_minutes, 1).otherwise(0))
+    return starts.withColumn("_run", F.sum("_start").over(running)).groupBy(
+        *AIRCRAFT_ZONE, "load_day", "_run", "callsign", "origin_country"
+    ).agg(
+        F.min("loaded_at").alias("run_start"), F.max("loaded_at").alias("run_end"), F.count(F.lit(1)).alias("ping_count")
+    ).drop("_run")
 
 
-def visits_from_groups(groups: DataFrame) -> DataFrame:
-    """Visit rows from numbered ping groups (see ``numbered_ping_groups``)."""
-    return groups.groupBy(
-        "icao24", "callsign", "origin_country", "source_zone", "visit_id"
-    ).agg(
-        F.min("loaded_at").alias("visit_start"),
-        F.max("loaded_at").alias("visit_end"),
-        F.sum("ping_rows").cast("long").alias("ping_count"),
+def join_runs(runs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Visits from runs of pings, joining runs that no gap above ``gap_minutes`` separates.
+
+    Going through an aircraft's runs in one zone by their start, the latest end so far tells whether a run
+    goes on with the visit before it. A run may itself be a whole visit.
+    """
+    order = Window.partitionBy(*AIRCRAFT_ZONE).orderBy("run_start")
+    minutes = minute_boundaries(
+        F.max("run_end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.col("run_start")
+    )
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = runs.withColumn("_start", F.when(minutes <= gap_minutes, 0).otherwise(1))
+    numbered = starts.withColumn("visit_id", F.sum("_start").over(running).cast("long"))
+    return numbered.groupBy("icao24", "callsign", "origin_country", "source_zone", "visit_id").agg(
+        F.min("run_start").alias("visit_start"),
+        F.max("run_end").alias("visit_end"),
+        F.sum("ping_count").cast("long").alias("ping_count"),
     ).select(
         "icao24",
         "callsign",
@@ -137,7 +130,7 @@ def build_visits(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     and ping_count includes repeated pings. Nothing filters on altitude or
     ground state, so overflights count as visits.
     """
-    return visits_from_groups(numbered_ping_groups(pings, gap_minutes))
+    return join_runs(day_runs(pings, gap_minutes), gap_minutes)
 
 
 def build_sessions(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

@@ -220,7 +220,7 @@ def repeated_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_position_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that arrived after a newer non-empty snapshot."""
-    return feed.late_position_polls(tables.with_arrival_rank(inputs.position_polls(spark, tables_dir)))
+    return feed.late_position_polls(tables.with_file_position(inputs.position_polls(spark, tables_dir)))
 
 
 def pings_outside_polled_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +251,7 @@ def hourly_weather_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aircraft_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-aircraft first and last ping, pings, zones, sessions and callsigns."""
-    return activity.aircraft_activity(inputs.ping_groups(spark, tables_dir))
+    return activity.aircraft_activity(inputs.visits(spark, tables_dir))
 
 
 def multi_zone_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:

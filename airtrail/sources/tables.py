@@ -38,6 +38,11 @@ def read_airline_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "airline_codes", schemas.AIRLINE_CODES)
 
 
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Rows of a file-based scan with their file (``_file``) and position in it (``_row``, from 0)."""
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def with_arrival_rank(df: DataFrame, rank_col: str = "arrival_rank") -> DataFrame:
     """Number rows of a file-based scan in arrival order, from 0.
 
@@ -46,11 +51,7 @@ def with_arrival_rank(df: DataFrame, rank_col: str = "arrival_rank") -> DataFram
     row index, so only the small per-file count table is ordered globally;
     the rows themselves are never sorted or gathered into one task.
     """
-    located = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    located = with_file_position(df)
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     by_path = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from airtrail import schemas
 from airtrail.operators import sessions, weather
 
-BASE = dt.datetime(2024, 1, 1)
+BASE = dt.datetime(2024, 1, 1, 21)  # six hours from here pass midnight
 ZONES = ["A", "B", None]
 pings_strategy = st.lists(
     st.tuples(
