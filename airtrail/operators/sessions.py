@@ -92,20 +92,32 @@ def day_runs(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     ).drop("_run")
 
 
-def join_runs(runs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Visits from runs of pings, joining runs that no gap above ``gap_minutes`` separates.
+def number_runs(runs: DataFrame, gap_minutes: int = GAP_MINUTES, earlier: DataFrame | None = None) -> DataFrame:
+    """Runs of pings with their ``visit_id``; runs that no gap above ``gap_minutes`` separates share one.
 
     Going through an aircraft's runs in one zone by their start, the latest end so far tells whether a run
-    goes on with the visit before it. A run may itself be a whole visit.
+    goes on with the visit before it. ``earlier`` holds numbered runs of earlier days, from which the
+    numbering goes on.
     """
+    runs = runs.withColumn("_visits", F.lit(1).cast("long"))
+    if earlier is not None:
+        so_far = earlier.groupBy(*AIRCRAFT_ZONE).agg(
+            F.max("run_end").alias("run_start"), F.max("run_end").alias("run_end"), F.max("visit_id").alias("_visits")
+        )
+        runs = runs.unionByName(so_far, allowMissingColumns=True)
     order = Window.partitionBy(*AIRCRAFT_ZONE).orderBy("run_start")
     minutes = minute_boundaries(
         F.max("run_end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.col("run_start")
     )
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = runs.withColumn("_start", F.when(minutes <= gap_minutes, 0).otherwise(1))
-    numbered = starts.withColumn("visit_id", F.sum("_start").over(running).cast("long"))
-    return numbered.groupBy("icao24", "callsign", "origin_country", "source_zone", "visit_id").agg(
+    begun = runs.withColumn("_begun", F.when(minutes <= gap_minutes, 0).otherwise(F.col("_visits")))
+    numbered = begun.withColumn("visit_id", F.sum("_begun").over(running)).drop("_visits", "_begun")
+    return numbered if earlier is None else numbered.where(F.col("ping_count").isNotNull())
+
+
+def whole_visits(numbered_runs: DataFrame) -> DataFrame:
+    """Visits from their runs."""
+    return numbered_runs.groupBy("icao24", "callsign", "origin_country", "source_zone", "visit_id").agg(
         F.min("run_start").alias("visit_start"),
         F.max("run_end").alias("visit_end"),
         F.sum("ping_count").cast("long").alias("ping_count"),
@@ -130,7 +142,7 @@ def build_visits(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     and ping_count includes repeated pings. Nothing filters on altitude or
     ground state, so overflights count as visits.
     """
-    return join_runs(day_runs(pings, gap_minutes), gap_minutes)
+    return whole_visits(number_runs(day_runs(pings, gap_minutes), gap_minutes))
 
 
 def build_sessions(pings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -93,6 +95,20 @@ VISITS = _schema(
     ("duration_minutes", LongType()),
     ("ping_count", LongType()),
 )
+#: Pings combined to runs within a load day, as stored by day and bucket.
+PING_RUNS = _schema(
+    ("icao24", StringType()),
+    ("callsign", StringType()),
+    ("origin_country", StringType()),
+    ("source_zone", StringType()),
+    ("run_start", TimestampNTZType()),
+    ("run_end", TimestampNTZType()),
+    ("ping_count", LongType()),
+    ("load_day", DateType()),
+    ("bucket", IntegerType()),
+)
+#: The same with visit numbers.
+VISIT_DAYS = StructType(PING_RUNS.fields + [StructField("visit_id", LongType(), True)])
 MEASUREMENTS = [
     "temperature_c",
     "wind_speed_kmh",

@@ -4,22 +4,19 @@ Each feed is read as a stream, and every micro-batch is written under its own
 batch folder (overwritten if the batch is retried, so a restart never lands a
 row twice) before the stored tables are brought up to date.
 
-* ``refresh_visits`` keeps visits partitioned by a hash bucket of
-  (icao24, source_zone) and rewrites only the buckets that received pings.
-  Sessionization depends only on an aircraft's pings in one zone, so the
-  other buckets cannot change.
-* ``refresh_visit_facts`` and ``refresh_hourly_traffic`` keep pings, visits,
-  facts and hourly partial sums partitioned by a hash bucket of icao24 alone.
-  An aircraft's facts depend only on its own pings (in every zone, through the
-  top-one rule) and on the readings, so a batch of pings touches only the
-  buckets of the aircraft in it. A batch of readings touches only the buckets
-  of visits that start between the old neighbours of a new reading
-  (``reading_reach``); any other visit keeps its nearest reading. The touched
-  buckets are rebuilt from their stored pings and all readings, and the hourly
+* ``refresh_visits`` keeps visits by load day and a hash bucket of icao24, and
+  rewrites them from the first day that got pings.
+* ``refresh_visit_facts`` and ``refresh_hourly_traffic`` also keep facts and
+  hourly partial sums, partitioned by the same bucket. Visits with the same
+  number compete for one fact however far apart their days are, so facts are
+  rebuilt from all stored visits of a bucket. A batch of pings touches only
+  the buckets of the aircraft in it. A batch of readings touches only the
+  buckets of visits that start between the old neighbours of a new reading
+  (``reading_reach``); any other visit keeps its nearest reading. The hourly
   mart is re-summed from the per-bucket partial sums, whose size follows
   buckets x zones x hours, not visits.
 
-Buckets never empty out: pings are only appended, and an aircraft with a ping
+Buckets never empty out: pings are only added, and an aircraft with a ping
 always has at least one visit and one fact. Rewriting a bucket with dynamic
 partition overwrite therefore never leaves stale rows behind.
 """
@@ -29,90 +26,30 @@ from __future__ import annotations
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from airtrail import schemas
 from airtrail.operators import airlines as airline_ops
-from airtrail.operators import marts, sessions, weather
+from airtrail.operators import marts, weather
 from airtrail.operators.staging import stage_pings, stage_readings
 from airtrail.session import new_work_dir, use_utc
 from airtrail.sources import tables
 from airtrail.sources.catalog import publish_table
 from airtrail.sources.landing import parse_responses, tag_weather_responses
+from airtrail.streaming.buckets import BUCKETS, bucket_of, path_exists, write_bucketed
 from airtrail.streaming.sources import read_stream, run_available
+from airtrail.streaming.visit_store import VisitStore
 
-BUCKETS = 64
 STOP_CHECK_SECONDS = 2
-_BUCKET_ONLY = StructType([StructField("bucket", IntegerType(), True)])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is anything at ``path``, on whatever file system it is."""
-    try:
-        spark.read.schema(_BUCKET_ONLY).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
-def bucket_of(*columns: str, buckets: int = BUCKETS):
-    """Stable hash bucket of the given columns (NULL hashes as a value)."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def buckets_in(spark: SparkSession, path: str) -> list[int]:
-    """Buckets present in a bucket-partitioned folder (none for an empty batch).
-
-    Read with a declared schema, so a folder without data files lists nothing
-    instead of failing schema inference. At most one value per bucket reaches
-    the driver.
-    """
-    if not path_exists(spark, path):
-        return []
-    partitions = spark.read.schema(_BUCKET_ONLY).parquet(path)
-    return [row[0] for row in partitions.select("bucket").distinct().collect()]
-
-
-def _one_file_per_bucket(df: DataFrame) -> DataFrame:
-    """Cluster rows by bucket before a bucket-partitioned write.
-
-    Without it every task writes a file into every bucket it holds rows of,
-    and the file count grows with tasks x buckets. The rebalance hint clusters
-    like ``repartition("bucket")``, but adaptive execution may split an
-    oversized bucket (a hot aircraft address) across several tasks and files
-    instead of writing it from one task.
-    """
-    return df.hint("rebalance", "bucket")
-
-
-def _write_bucketed(df: DataFrame, path: str) -> None:
-    """Replace the given buckets of ``path`` and leave the others untouched."""
-    (
-        _one_file_per_bucket(df)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
 
 
 class FactStore:
-    """Pings, readings, visits, facts and hourly partials under one root.
+    """Readings, visits, facts and hourly partials under one root.
 
-    Pings, visits, facts and partials are partitioned by ``bucket``, a hash of
-    icao24; readings are kept whole per batch (one per zone and poll).
+    Facts and partials are partitioned by ``bucket``, a hash of icao24; visits
+    also by day. Readings are kept whole per batch (one per zone and poll).
     """
 
     def __init__(
@@ -130,6 +67,7 @@ class FactStore:
         self.lookup = lookup
         self.buckets = buckets
         self.keep_hourly = keep_hourly
+        self.visit_store = VisitStore(spark, root, buckets)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -145,12 +83,7 @@ class FactStore:
         return stored.select(*schemas.READINGS.names)
 
     def add_pings(self, batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{self.path('pings')}/batch={batch_id}"
-        staged = stage_pings(parse_responses(batch)).withColumn(
-            "bucket", bucket_of("icao24", buckets=self.buckets)
-        )
-        _one_file_per_bucket(staged).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
-        self.rebuild(buckets_in(self.spark, batch_path))
+        self.rebuild(self.visit_store.add(stage_pings(parse_responses(batch)), batch_id))
 
     def add_readings(self, batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{self.path('readings')}/batch={batch_id}"
@@ -158,29 +91,26 @@ class FactStore:
         new = stage_readings(parse_responses(tag_weather_responses(batch, self.zones)))
         new.write.mode("overwrite").parquet(batch_path)
         new = self.spark.read.parquet(batch_path)
-        if not path_exists(self.spark, self.path("visits")):
+        if not path_exists(self.spark, self.visit_store.days_path):
             return
-        visits = self.spark.read.parquet(self.path("visits"))
-        moved = weather.visits_in_reach(visits, weather.reading_reach(new, old))
-        self.rebuild([row[0] for row in moved.select("bucket").distinct().collect()])
+        moved = weather.visits_in_reach(self.visit_store.visits(), weather.reading_reach(new, old))
+        touched = moved.select(bucket_of("icao24", buckets=self.buckets)).distinct()
+        self.rebuild([row[0] for row in touched.collect()])
 
     def rebuild(self, touched: list[int]) -> None:
-        """Recompute visits, facts and hourly partials of the ``touched`` buckets."""
+        """Recompute facts and hourly partials of the ``touched`` buckets."""
         if not touched:
             return
         in_touched = F.col("bucket").isin(touched)
-        pings = self.spark.read.parquet(self.path("pings")).where(in_touched).drop("batch", "bucket")
-        visits = sessions.build_visits(pings).withColumn("bucket", bucket_of("icao24", buckets=self.buckets))
-        _write_bucketed(visits, self.path("visits"))
-        visits = self.spark.read.parquet(self.path("visits")).where(in_touched).select(*schemas.VISIT_COLUMNS)
+        visits = self.visit_store.visits(touched)
         kept = weather.keep_closest_visit(weather.attach_nearest_weather(visits, self.readings()))
         facts = airline_ops.attach_airline(kept, self.lookup).withColumn(
             "bucket", bucket_of("icao24", buckets=self.buckets)
         )
-        _write_bucketed(facts, self.path("visit_facts"))
+        write_bucketed(facts, self.path("visit_facts"))
         if self.keep_hourly:
             facts = self.spark.read.parquet(self.path("visit_facts")).where(in_touched)
-            _write_bucketed(marts.hourly_traffic_partials(facts, "bucket"), self.path("hourly_partials"))
+            write_bucketed(marts.hourly_traffic_partials(facts, "bucket"), self.path("hourly_partials"))
 
     def facts(self) -> DataFrame:
         if not path_exists(self.spark, self.path("visit_facts")):
@@ -312,27 +242,19 @@ def refresh_visits(
     buckets: int = BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep ``<work>/visits`` equal to build_visits over all arrived pings."""
+    """Keep the visits stored under ``work_dir`` equal to build_visits over all arrived pings.
+
+    A micro-batch rewrites no day before its first ping (see ``airtrail.streaming.visit_store``).
+    """
     use_utc(spark)
     work = work_dir or new_work_dir(spark, "refresh-visits")
-    pings_path = f"{work}/pings"
-    target = f"{work}/visits"
+    store = VisitStore(spark, work, buckets)
 
     def on_batch(feed: str, batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{pings_path}/batch={batch_id}"
-        staged = stage_pings(batch).withColumn("bucket", bucket_of("icao24", "source_zone", buckets=buckets))
-        _one_file_per_bucket(staged).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
-        touched = buckets_in(spark, batch_path)
-        if not touched:
-            return
-        affected = spark.read.parquet(pings_path).where(F.col("bucket").isin(touched)).drop("batch", "bucket")
-        rebuilt = sessions.build_visits(affected).withColumn(
-            "bucket", bucket_of("icao24", "source_zone", buckets=buckets)
-        )
-        _write_bucketed(rebuilt, target)
+        store.add(stage_pings(batch), batch_id)
 
     _run_feeds(spark, tables_dir, work, on_batch, feeds=("positions",), max_files_per_trigger=max_files_per_trigger)
-    return _read_or_empty(spark, target, schemas.VISITS).select(*schemas.VISIT_COLUMNS)
+    return store.visits()
 
 
 def refresh_visit_facts(

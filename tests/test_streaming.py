@@ -178,5 +178,5 @@ def test_batches_without_pings_rebuild_nothing(spark, scratch):
         [(dt.datetime(2024, 1, 1, 10), "Z", json.dumps({"time": 0, "states": []}))], schemas.POSITION_POLLS
     )
     store.add_pings(empty_states, 1)
-    assert refresh.buckets_in(spark, store.path("pings")) == []
+    assert store.visit_store.add(stage_pings(empty_states), 2) == []
     assert store.facts().count() == 0
