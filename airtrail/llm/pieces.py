@@ -2,14 +2,16 @@
 
 A byte-pair vocabulary never merges across the pre-tokens that its split pattern finds, so a
 text's ids are those of its pre-tokens in order. Texts of ASCII and Latin letters are split here
-for a whole block at once; any other text, and one that may hold a special token, goes to the
-tokenizer as it is.
+for a whole block at once; any other text, and one that may hold a special token, is split by the
+tokenizer's own rules, or goes to the tokenizer as it is where its ids are wanted.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+from collections import Counter
 from itertools import chain
 
 import numpy as np
@@ -116,6 +118,8 @@ class PieceTable:
         self.tokenizer.no_padding()
         self.keep_spaces = not self.tokenizer.model.end_of_word_suffix
         self.ranked = rank_encoder(self.tokenizer)
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.clear()
 
     def clear(self) -> None:
@@ -124,6 +128,7 @@ class PieceTable:
         self.counts = np.zeros(0, np.int64)
         self.first = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.sizes: dict[str, int] = {}
 
     def encode(self, texts: list[str], single: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and all ids; `single` says that each text is one pre-token."""
@@ -154,6 +159,18 @@ class PieceTable:
             self.ids = np.concatenate([self.ids, ids])
         return self.rows[np.searchsorted(self.names, distinct)][back]
 
+    def any_text_count(self, text: str) -> int:
+        """Number of ids of a text in any script; a special token in it counts as one."""
+        parts = self.special.split(text)
+        if normalizer := self.tokenizer.normalizer:
+            parts = map(normalizer.normalize_str, parts)
+        words = Counter(word for part in parts for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
+        if len(self.sizes) + len(words) > _CACHED:
+            self.sizes.clear()
+        for word in words.keys() - self.sizes.keys():
+            self.sizes[word] = len(self.tokenizer.model.tokenize(word))
+        return len(self.special.findall(text)) + sum(n * self.sizes[word] for word, n in words.items())
+
     def text_counts(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text: its pre-token frequencies times the pieces of each pre-token."""
         data, offsets = tb.utf8(texts)
@@ -162,7 +179,7 @@ class PieceTable:
         rows = self.lookup(data, starts, ends)
         counts = tb.group_sums(self.counts[rows], np.searchsorted(starts, offsets))
         if whole.any():
-            counts[whole] = self.encode(texts.filter(pa.array(whole)).to_pylist())[0]
+            counts[whole] = [self.any_text_count(text) for text in texts.filter(pa.array(whole)).to_pylist()]
         return counts
 
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

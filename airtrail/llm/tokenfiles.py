@@ -37,49 +37,74 @@ from airtrail.llm.pieces import BYTE_LEVEL, piece_table, tokenizer_path
 from airtrail.session import new_work_dir
 
 END_ID = 0
-ROUNDS = 6
-LEAST_USES = 24
+#: A stored rule: two symbols and its expansion length.
+RULE_BYTES = 12
 _SHARD_SCHEMA = (
     "run int, shard int, base long, rules binary, rule_lengths binary, doc_ids binary, doc_symbols binary, n_ids long, symbols binary"
 )
 
 
-def compress(ids: np.ndarray, before: np.ndarray, rounds: int = ROUNDS, least_uses: int = LEAST_USES) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def frequent_pairs(symbols: np.ndarray, at: np.ndarray, least_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that begin at least so often at the places `at`: (places, pair of each place, pairs, uses)."""
+    pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+    maybe = np.bincount(slots, minlength=1 << 18)[slots] >= least_uses
+    distinct, kind, uses = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+    often = (uses >= least_uses)[kind]
+    return at[maybe][often], kind[often], distinct, uses
+
+
+def without_overlaps(at: np.ndarray, kind: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Which of some ascending places to replace: of two that overlap the more frequent pair, in runs every other one."""
+    place = np.empty(len(uses), np.int64)
+    place[np.argsort(uses, kind="stable")] = np.arange(len(uses))
+    rank, overlaps = place[kind], at[1:] == at[:-1] + 1
+    wins = np.ones(len(at), bool)
+    wins[1:] &= ~overlaps | (rank[1:] >= rank[:-1])
+    wins[:-1] &= ~overlaps | (rank[:-1] >= rank[1:])
+    chosen = np.flatnonzero(wins)
+    begins = np.flatnonzero(np.concatenate([[True], at[chosen[1:]] != at[chosen[:-1]] + 1]))
+    turn = np.arange(len(chosen)) - np.repeat(begins, np.diff(np.append(begins, len(chosen))))
+    return chosen[turn % 2 == 0]
+
+
+def compress(ids: np.ndarray, before: np.ndarray, least_uses: int | None = None) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by rules: (first rule symbol, rules, symbols, symbols before each document).
 
-    Each round gives every pair that occurs often enough a rule and replaces its occurrences from
-    left to right where they do not overlap another replaced pair.
+    Rounds go on until no pair saves more bytes than its rule takes, or until another rule would widen
+    every symbol from two bytes to four. A pair that is too rare can only grow more frequent with a new
+    symbol in it, so a round looks at the frequent pairs of the round before and around new symbols.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
-    symbols, before, rules = ids.astype(np.uint64), before.copy(), [np.zeros((0, 2), np.uint64)]
-    top = base
-    for _ in range(rounds):
-        if len(symbols) < 2:
+    width, symbol_limit = (2, 1 << 16) if base <= 1 << 16 else (4, 1 << 32)
+    least_uses = least_uses or RULE_BYTES // width + 1
+    symbols, before, rules, top = ids.astype(np.uint32), before.copy(), [np.zeros((0, 2), np.uint64)], base
+    closes = np.zeros(len(ids), bool)  # the last symbol of each document begins no pair
+    closes[before[1:][before[1:] > 0] - 1] = True
+    at = np.flatnonzero(~closes)
+    while top < symbol_limit:
+        at, kind, distinct, uses = frequent_pairs(symbols, at, least_uses)
+        if not len(at):
             break
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        inside = np.ones(len(pairs), bool)
-        inside[before[1:-1][(before[1:-1] > 0) & (before[1:-1] < len(symbols))] - 1] = False
-        maybe = np.flatnonzero(inside & (np.bincount(slots, minlength=1 << 20)[slots] >= least_uses))
-        distinct, back, uses = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
-        often = uses >= least_uses
-        room = (65536 - top) if top < 65536 else len(distinct)
-        if often.sum() > room:
-            often &= uses >= np.sort(uses)[::-1][room - 1] + 1
-        if not often.any():
+        chosen = without_overlaps(at, kind, uses)
+        places, kinds = at[chosen], kind[chosen]
+        replaced = np.bincount(kinds, minlength=len(distinct))
+        ruled = replaced >= least_uses
+        if ruled.sum() > symbol_limit - top:
+            ruled &= replaced > np.sort(replaced)[::-1][symbol_limit - top]
+        if not ruled.any():
             break
-        at, kind = maybe[often[back]], (np.cumsum(often) - 1)[back[often[back]]]
-        chain = np.ones(len(at), bool)
-        chain[1:] = at[1:] != at[:-1] + 1
-        begins = np.flatnonzero(chain)
-        turn = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
-        at, kind = at[turn % 2 == 0], kind[turn % 2 == 0]
-        symbols[at] = np.uint64(top) + kind.astype(np.uint64)
+        places, kinds = places[ruled[kinds]], (np.cumsum(ruled) - 1)[kinds[ruled[kinds]]]
+        symbols[places] = top + kinds
+        closes[places] = closes[places + 1]
+        again = np.zeros(len(symbols) + 1, bool)  # one more, for the place before the first
+        again[at] = again[places] = again[places - 1] = True
         kept = np.ones(len(symbols), bool)
-        kept[at + 1] = False
+        kept[places + 1] = False
         before = np.concatenate([[0], np.cumsum(kept)])[before]
-        symbols = symbols[kept]
-        found = distinct[often]
+        symbols, closes, again = symbols[kept], closes[kept], again[:-1][kept]
+        at = np.flatnonzero(again & ~closes)
+        found = distinct[ruled]
         rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], 1))
         top += len(found)
     return base, np.concatenate(rules).astype("<u4"), symbols, before

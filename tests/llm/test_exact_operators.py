@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -41,6 +42,20 @@ def test_token_counts_equal_the_tokenizer(docs, texts, no_docs):
     assert tokencounts.count_tokens(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("name", [pieces.WORD_LEVEL, pieces.BYTE_LEVEL])
+def test_texts_of_any_script_are_counted_by_their_pre_tokens(name, monkeypatch):
+    texts = [
+        "“Curly” – it’s 12½ × 3 ÷ 4…", "Привет, мир! Привет!", "世界 世界、こんにちは", "İstanbul ĲSSEL e\u0301\u200d👩\u200d👩",
+        "a<|endoftext|>b <|endoftext|><|endo", "\u00a0\u2003x \u3000", "नमस्ते दुनिया", "\x00\x1f …\r\n\t é",
+    ]
+    library, table = tokenizer(name), pieces.PieceTable(pieces.tokenizer_path(name))
+    wanted = [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert [table.any_text_count(text) for text in texts] == wanted
+    build = table.encode
+    monkeypatch.setattr(table, "encode", lambda words, single=False: build(words, single) if single else pytest.fail("built a text's ids"))
+    assert table.text_counts(pa.array(texts)).tolist() == wanted
+
+
 def test_token_files_give_back_every_document(docs, texts, no_docs, spark, scratch):
     library, found, start = tokenizer(pieces.BYTE_LEVEL), by_id(tokenfiles.round_trip(docs)), 0
     for i in sorted(texts):
@@ -62,6 +77,19 @@ def test_pair_grammar_shortens_and_expands_to_the_same_ids():
     assert tokenfiles.rule_lengths(base, rules).tolist() == [len(tokenfiles.expand(np.array([base + r]), base, rules)) for r in range(len(rules))]
 
 
+def test_pairs_are_replaced_until_none_saves_more_than_its_rule():
+    rng = np.random.default_rng(3)
+    phrases = [rng.integers(0, 40000, 30) for _ in range(50)]
+    texts = [np.concatenate([phrases[k] for k in rng.integers(0, 50, 9)] + [[0]]) for _ in range(60)] + [np.full(900, 7)]
+    ids, before = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    base, rules, symbols, starts = tokenfiles.compress(ids.astype(np.uint32), before)
+    for k, text in enumerate(texts):
+        assert tokenfiles.expand(symbols[starts[k] : starts[k + 1]], base, rules).tolist() == text.tolist()
+    inner = np.setdiff1d(np.arange(len(symbols) - 1), starts[1:] - 1)
+    pairs = [(a, b) for a, b in zip(symbols[inner].tolist(), symbols[inner + 1].tolist()) if a != b]
+    assert 2 * max(Counter(pairs).values()) <= tokenfiles.RULE_BYTES
+
+
 def test_packing_places_every_token_once(docs, texts, no_docs):
     library, sequences, seen = tokenizer(pieces.BYTE_LEVEL), {}, {}
     for row in packing.pack_documents(docs, capacity=64).collect():
