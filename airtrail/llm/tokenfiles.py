@@ -133,6 +133,12 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand_shard(symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ids of a whole shard: every rule is expanded once and copied wherever it stands."""
+    ids = np.concatenate([np.arange(base, dtype=np.uint32), expand(np.arange(base, base + len(rules)), base, rules)])
+    return ids[tb.ragged((np.cumsum(lengths) - lengths)[symbols], lengths[symbols])]
+
+
 def read_document(shard: dict, doc_id: int) -> np.ndarray:
     """Ids of one document of a shard row, expanding nothing else."""
     k = int(np.searchsorted(np.frombuffer(shard["doc_ids"], "<i8"), doc_id))
@@ -191,7 +197,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 lengths = np.concatenate([np.ones(shard["base"], np.int64), np.frombuffer(shard["rule_lengths"], "<u4")])
                 counts = tb.group_sums(lengths[symbols], np.concatenate([[0], np.cumsum(sizes)]))
                 ends = np.cumsum(counts)
-                raw = memoryview(expand(symbols, shard["base"], rules).astype("<u4")).cast("B")
+                raw = memoryview(expand_shard(symbols, shard["base"], rules, lengths).astype("<u4")).cast("B")
                 crc = [zlib.crc32(raw[4 * (b - n) : 4 * b]) for b, n in zip(ends.tolist(), counts.tolist())]
                 columns = [np.frombuffer(shard["doc_ids"], "<i8"), shard["first"] + ends - counts, counts, crc]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "n_tokens", "ids_crc32"])
