@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from airtrail.functions.ordering import nulls_last_fields
 from airtrail.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, whole_units
+from airtrail.operators.staging import stage_pings
 from airtrail.schemas import MEASUREMENTS, VISIT_COLUMNS, VISITS_WEATHER_COLUMNS
 
 BUCKET_SECONDS = MICROS_PER_HOUR // MICROS_PER_SECOND
@@ -272,3 +273,47 @@ def visits_dropped_by_closest_rule(visits_weather: DataFrame) -> DataFrame:
         & F.col("source_zone").eqNullSafe(F.col("_k_source_zone"))
     )
     return joined.where(~same_row).select(*VISIT_COLUMNS, "weather_loaded_at")
+
+
+def aircraft_per_poll(position_polls: DataFrame) -> DataFrame:
+    """Distinct aircraft of each (source_zone, loaded_at) that was polled, 0 where none was seen."""
+    poll = ["source_zone", "loaded_at"]
+    seen = stage_pings(position_polls).select(*poll, "icao24")
+    polled = position_polls.select(*poll, F.lit(None).cast("string").alias("icao24"))
+    return seen.union(polled).distinct().groupBy(*poll).agg(F.count("icao24").alias("aircraft"))
+
+
+def weather_effect_on_traffic(position_polls: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per zone and measurement: how many more aircraft a unit more of it goes with, and how closely.
+
+    Each poll takes the zone's reading nearest in time. Values are compared within the same hour of day, so
+    the daily rhythm of traffic and weather is left out. Only sums per zone, measurement and hour are kept,
+    and these combine before the shuffle. A measurement that never varies within an hour has no effect to
+    measure, which gives null.
+    """
+    polls = aircraft_per_poll(position_polls)
+    absent = [F.lit(None).cast("string").alias(c) for c in ("icao24", "callsign", "origin_country")]
+    as_visits = polls.select(
+        *absent, "source_zone", F.lit(0).cast("long").alias("visit_id"), F.col("loaded_at").alias("visit_start"),
+        F.col("loaded_at").alias("visit_end"), F.lit(0).cast("long").alias("duration_minutes"), F.col("aircraft").alias("ping_count"),
+    )
+    times = position_polls.select("source_zone", "loaded_at")
+    under = attach_nearest_weather(as_visits, readings, visit_times=times).select(
+        "source_zone", F.hour("visit_start").alias("hour"), F.col("ping_count").cast("double").alias("aircraft"), *MEASUREMENTS
+    )
+    values = under.unpivot(["source_zone", "hour", "aircraft"], MEASUREMENTS, "measurement", "value")
+    aircraft = F.when(F.col("value").isNotNull(), F.col("aircraft"))
+    n = F.count("value")
+    per_hour = values.groupBy("source_zone", "measurement", "hour").agg(
+        n.alias("n"),
+        (n * F.covar_pop("aircraft", "value")).alias("shared"),
+        F.when(F.min("value") < F.max("value"), n * F.var_pop("value")).alias("of_value"),
+        F.when(F.min(aircraft) < F.max(aircraft), n * F.var_pop(aircraft)).alias("of_aircraft"),
+    )
+    # Hours without variation add nothing; if no hour has any, the sum is null and so is the result.
+    shared = F.sum(F.when(F.col("of_value").isNotNull() & F.col("of_aircraft").isNotNull(), F.col("shared")).otherwise(0.0))
+    return per_hour.groupBy("source_zone", "measurement").agg(
+        F.sum("n").alias("poll_count"),
+        (shared / F.sum("of_value")).alias("aircraft_per_unit"),
+        (shared / F.sqrt(F.sum("of_value")) / F.sqrt(F.sum("of_aircraft"))).alias("correlation"),
+    )

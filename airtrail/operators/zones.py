@@ -117,3 +117,36 @@ def pings_outside_polled_zone(pings: DataFrame, zones: DataFrame) -> DataFrame:
     return grouped.withColumn(
         "outside_count", F.when(F.col("zone_known"), F.col("outside_count")).cast("long")
     )
+
+
+#: Cells of the finest map level have sides of 1/64 degree; each coarser level doubles them.
+FINEST_LEVEL = 6
+
+
+def traffic_map(pings: DataFrame, finest: int = FINEST_LEVEL) -> DataFrame:
+    """Pings, aircraft, pings on the ground, mean altitude and speed per map cell, at every level of detail.
+
+    Cells at level n are squares with sides of 1/2^n degree. Pings without a valid position are left out.
+    Pings are combined per aircraft and finest cell before they are counted at the coarser levels, so only
+    those sums are repeated, and a busy cell is spread over its aircraft.
+    """
+    located = pings.where("latitude between -90 and 90 and longitude between -180 and 180")
+    cell = {name: F.floor(F.col(c) * F.lit(float(1 << finest))) for name, c in (("x", "longitude"), ("y", "latitude"))}
+    fine = located.groupBy(cell["x"].alias("x"), cell["y"].alias("y"), "icao24").agg(
+        F.count("*").alias("pings"),
+        F.count_if("on_ground").alias("grounded"),
+        *(part for c in ("baro_altitude", "velocity") for part in (F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n"))),
+    )
+    sums = [c for c in fine.columns if c not in ("x", "y", "icao24")]
+    levels = fine.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
+    coarser = F.pow(F.lit(2.0), F.lit(finest) - F.col("level"))
+    key = ["level", "cell_x", "cell_y"]
+    placed = levels.withColumns({f"cell_{c}": F.floor(F.col(c) / coarser) for c in "xy"})
+    per_aircraft = placed.groupBy(*key, "icao24").agg(*(F.sum(c).alias(c) for c in sums))
+    return per_aircraft.groupBy(*key).agg(
+        F.sum("pings").alias("ping_count"),
+        F.count("icao24").alias("aircraft_count"),
+        F.sum("grounded").alias("ground_ping_count"),
+        F.try_divide(F.sum("baro_altitude_sum"), F.sum("baro_altitude_n")).alias("avg_altitude_m"),
+        F.try_divide(F.sum("velocity_sum"), F.sum("velocity_n")).alias("avg_velocity_ms"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrail.operators import activity, feed, marts, movements, privacy, reports, sessions, staging, weather, zones
+from airtrail.operators import activity, callsigns, feed, marts, movements, privacy, reports, sessions, staging, weather, zones
 from airtrail.plans import inputs
 from airtrail.session import shared_root, use_utc
 from airtrail.sources import tables
@@ -322,3 +322,31 @@ def compare_cargo_and_passenger_zones(spark: SparkSession, tables_dir: str) -> D
     """
     shared_root(spark)
     return marts.compare_cargo_and_passenger_zones(marts.airline_counts_by_hour(inputs.visit_facts(spark, tables_dir)).checkpoint())
+
+
+# Airlines, timetables, maps and audits ----------------------------------------------
+
+
+def recover_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The airline of visits without a callsign, from the same aircraft's nearest other visit."""
+    return callsigns.recover_airlines(inputs.visits(spark, tables_dir), inputs.airlines(spark, tables_dir))
+
+
+def infer_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flights of each zone with their days, usual time and punctuality."""
+    return callsigns.infer_timetable(inputs.visits(spark, tables_dir))
+
+
+def traffic_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per map cell at seven levels of detail."""
+    return zones.traffic_map(inputs.pings(spark, tables_dir))
+
+
+def audit_identifier_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible columns by which a reader of the masked facts can still follow an aircraft."""
+    return privacy.audit_identifier_mask(inputs.visit_facts(spark, tables_dir))
+
+
+def weather_effect_on_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the number of aircraft at each airport changes with each weather measurement."""
+    return weather.weather_effect_on_traffic(inputs.position_polls(spark, tables_dir), inputs.readings(spark, tables_dir))

@@ -33,10 +33,17 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
+def _same(a, b) -> bool:
+    """Equal values; numbers may differ by the order in which they were summed."""
+    if isinstance(a, (float, decimal.Decimal)) and isinstance(b, (float, decimal.Decimal)):
+        return math.isclose(a, b, rel_tol=1e-9) or math.isnan(a) and math.isnan(b)
+    return a == b
+
+
 def assert_same_rows(df: DataFrame, sql: str, tables_dir: str) -> None:
     rel = duck(tables_dir).sql(sql)
     assert list(df.columns) == list(rel.columns)
-    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    got, want = (sorted(map(tuple, rows), key=lambda row: _key(map(_norm, row))) for rows in (df.collect(), rel.fetchall()))
     assert len(got) == len(want)
-    assert got == want
+    different = [(g, w) for g, w in zip(got, want) if not all(map(_same, g, w))]
+    assert not different
