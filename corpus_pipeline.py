@@ -19,26 +19,26 @@ from airtrail.llm.packing import pack_documents
 from airtrail.llm.repeats import remove_repeats
 from airtrail.llm.stored import stored
 
-#: From this confidence on, a predicted language counts more than the stated one, if that many
-#: documents state it; of rarer languages too little is learned to contradict them.
-SURE, COMMON = 0.9, 200
+#: From this confidence on, a predicted language counts more than the stated one.
+SURE = 0.9
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter, and those surely written in another language than `lang` says.
 
     A document that states no language stays, and so does every one with a letter if none does. Each
-    half of the documents is judged by what the other half taught, so no wrong `lang` vouches for itself.
+    half of the documents is judged by what the other half taught, so no wrong `lang` vouches for itself,
+    and a language that the other half doesn't hold is not contradicted.
     The result has one row for each document, as the later stages join on doc_id.
     """
     docs = distinct_documents(docs)
-    common = [r["lang"] for r in docs.where("lang is not null").groupBy("lang").count().where(F.col("count") >= COMMON).collect()]
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
 
     def judged(own: int) -> DataFrame:
         rows = docs.where((half == own) & F.col("text").rlike(r"\p{L}")).select("text", F.struct("*").alias("row"))
-        named = identify_languages(rows, fit_languages(docs.where(half != own), SAMPLE // 2), carry=("row",))
-        mislabelled = F.col("row.lang").isin(common) & (F.col("lang_pred") != F.col("row.lang")) & (F.col("score") >= SURE)
+        model = fit_languages(docs.where(half != own), SAMPLE // 2)
+        named = identify_languages(rows, model, carry=("row",))
+        mislabelled = F.col("row.lang").isin(model.languages) & (F.col("lang_pred") != F.col("row.lang")) & (F.col("score") >= SURE)
         return named.where(~F.coalesce(mislabelled, F.lit(False))).select("row.*")
 
     return judged(0).union(judged(1))
