@@ -29,13 +29,14 @@ def test_lettered_documents_stay_if_none_states_a_language(spark, docs, sf0001,
     assert {r["doc_id"] for r in kept.collect()} == {i for i, t in texts.items() if any(c.isalpha() for c in t or "")}
 
 
-def test_documents_in_another_language_than_stated_go(spark, sf0001):
-    # Made-up texts: document 900 is German but labelled English, and 901 states no language.
+@pytest.mark.parametrize("n", [40, 150, 500])
+def test_documents_in_another_language_than_stated_go(spark, sf0001, n):
+    # Made-up texts: document 900 is German but labelled English, 901 states no language, and 902 is the only one of its language.
     says = {"en": "the house and the garden were old when we came there", "de": "das haus und der garten waren alt als wir dorthin kamen"}
-    rows = [(i, f"{says[lang]} {i}. " * 5, lang) for i in range(500) for lang in [("en", "de")[i % 2]]]
-    rows += [(900, f"{says['de']} 900. " * 5, "en"), (901, f"{says['de']} 901. " * 5, None)]
+    rows = [(i, f"{says[lang]} {i}. " * 5, lang) for i in range(n) for lang in [("en", "de")[i % 2]]]
+    rows += [(900, f"{says['de']} 900. " * 5, "en"), (901, f"{says['de']} 901. " * 5, None), (902, "la maison et le jardin", "fr")]
     kept = keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), sf0001)
-    assert {r["doc_id"] for r in kept.collect()} == {*range(500), 901}
+    assert {r["doc_id"] for r in kept.collect()} == {*range(n), 901, 902}
 
 
 @pytest.fixture(scope="module")
