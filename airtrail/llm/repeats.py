@@ -35,10 +35,12 @@ BLOCK = 2 << 20
 BUCKET_BYTES = 8 << 20  # text of the documents per bucket
 COMMON = 4096  # open snippets from which on the windows of a gram are dealt one by one
 _FACTORS = tb.mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
-#: Packed columns of both deals. Six bytes of a snippet's name, besides its gram, tell it from others.
-_NAMED = {"ids": np.int64, "doc": np.uint32, "start": np.uint32, "size": np.uint32, "gram": np.uint32, "name": np.uint32, "more": np.uint16}
+#: Bits of a gram. The least of many hashes has fewer that vary, and different grams must not meet in large corpora.
+GRAM_BITS = 48
+#: Packed columns of both deals. Four bytes of a snippet's name, besides its gram, tell it from others.
+_NAMED = {"ids": np.int64, "doc": np.uint32, "start": np.uint32, "size": np.uint32, "gram": np.uint64, "name": np.uint32}
 _GONE = {"gone_doc": np.uint32, "gone_start": np.uint32, "gone_size": np.uint32}
-_OPEN = {"ids": np.int64, "start": np.uint32, "size": np.uint32, "gram": np.uint32, "text": np.uint8}
+_OPEN = {"ids": np.int64, "start": np.uint32, "size": np.uint32, "text": np.uint8}
 #: Windows of common grams, and runs of them that a smaller document of the same block settles.
 _WINDOWS = {"window_ids": np.int64, "window_start": np.uint32, "window_name": np.uint64, "gone_ids": np.int64, "gone_start": np.uint32, "gone_size": np.uint32}
 
@@ -47,12 +49,12 @@ def snippets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     """Starts, ends and grams of all snippets of a block."""
     n, width = len(data), length - GRAM + 1
     if n < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = words_at(data, GRAM)
     gram = np.zeros(n, np.uint64)
     for k, factor in zip((*range(0, GRAM - 8, 8), GRAM - 8), _FACTORS):
         gram += words[k : n + k] * factor
-    least, covered = (gram >> np.uint64(32)).astype(np.uint32), 1
+    least, covered = gram >> np.uint64(64 - GRAM_BITS), 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -70,7 +72,7 @@ def snippets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     opens[1:] &= ~(same & inside[:-2])
     closes[:-1] &= ~(same & inside[1:-1])
     starts = np.flatnonzero(opens)
-    return starts, np.flatnonzero(closes) + length, least[starts] * np.uint32(0x9E3779B1)
+    return starts, np.flatnonzero(closes) + length, least[starts] * _FACTORS[-1] & np.uint64((1 << GRAM_BITS) - 1)
 
 
 def least_of_groups(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -103,9 +105,9 @@ def _by_bucket(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Ite
         yield {c: [unpack(row[c], t) for row in own] for c, t in kinds.items()}
 
 
-def _cuts(grams: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins among sorted grams."""
-    return np.searchsorted((grams.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+def _cuts(grams: np.ndarray, buckets: int, bits: int = GRAM_BITS) -> np.ndarray:
+    """Where each bucket begins among sorted grams or names of so many bits."""
+    return np.searchsorted((grams.astype(np.uint64) >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
 
 
 def deal_names(docs: DataFrame, buckets: int, length: int) -> DataFrame:
@@ -128,7 +130,7 @@ def deal_names(docs: DataFrame, buckets: int, length: int) -> DataFrame:
                 own, lost = order[edges[k] : edges[k + 1]], gone[k::buckets]
                 if len(own) or len(lost):
                     used, at = np.unique(np.concatenate([doc[own], doc[lost]]), return_inverse=True)
-                    named = [at[: len(own)], place[own], size[own], np.diff(grams[own], prepend=np.uint32(0)), names[own] >> np.uint64(32), names[own] >> np.uint64(16) & np.uint64(0xFFFF)]
+                    named = [at[: len(own)], place[own], size[own], np.diff(grams[own], prepend=np.uint64(0)), names[own] >> np.uint64(32)]
                     rows.append([k, ids[used], *named, at[len(own) :], place[lost], size[lost]])
             yield _batch(rows, kinds)
 
@@ -142,11 +144,11 @@ def settle_names(read: dict[str, list[np.ndarray]]) -> list[np.ndarray]:
     """
     doc, lost = (np.concatenate([i[d] for i, d in zip(read["ids"], read[c])]) for c in ("doc", "gone_doc"))
     place, size, lost_place, lost_size = (np.concatenate(read[c]).astype(np.int64) for c in ("start", "size", "gone_start", "gone_size"))
-    gram = np.concatenate([np.cumsum(g, dtype=np.uint32) for g in read["gram"]]).astype(np.int64)
-    name = np.concatenate(read["name"]).astype(np.int64) << 16 | np.concatenate(read["more"])
+    gram = np.concatenate([np.cumsum(g, dtype=np.uint64) for g in read["gram"]]).astype(np.int64)
+    name = np.concatenate(read["name"])
     shared = np.flatnonzero(_mixed(doc, gram))
     doc, place, size, gram, name = (x[shared] for x in (doc, place, size, gram, name))
-    name = name << 15 ^ gram * 0x9E3779B1
+    name = (tb.mix(gram.view(np.uint64)) + name * _FACTORS[0]).view(np.int64)
     gone = least_of_groups(doc, name) < doc
     left = np.flatnonzero(~gone)
     left = left[_mixed(name[left], gram[left])]
@@ -187,14 +189,14 @@ def deal_open(docs: DataFrame, open_: DataFrame, buckets: int, length: int) -> D
             lost_doc, lost_at, lost_size = _runs(doc[gone], at[gone], length)
             windows = np.flatnonzero(~gone)
             windows = windows[np.argsort(names[windows], kind="stable")]
-            window_edges = _cuts(names[windows] >> np.uint64(32), buckets)
+            window_edges = _cuts(names[windows], buckets, 64)
             for k in range(buckets):
                 own, near, lost = order[edges[k] : edges[k + 1]], windows[window_edges[k] : window_edges[k + 1]], slice(k, None, buckets)
                 if len(own) or len(near) or k < len(lost_doc):
                     sizes = ends[own] - begins[own]
                     text = data[tb.ragged(begins[own] + offsets[which[own]], sizes)]
                     named = [ids[doc[near]], at[near], names[near], ids[lost_doc[lost]], lost_at[lost], lost_size[lost]]
-                    rows.append([k, ids[which[own]], begins[own], sizes, np.diff(grams[own], prepend=0), text, *named])
+                    rows.append([k, ids[which[own]], begins[own], sizes, text, *named])
             yield _batch(rows, kinds)
 
     return docs.join(_per_document(open_, "from", "to", "gram", "common"), "doc_id").mapInArrow(cut, _schema(kinds))
@@ -279,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
     dealt = deal_names(docs, buckets, length).repartition("bucket").sortWithinPartitions("bucket")
     found = stored(dealt.mapInArrow(names, "doc_id long, from long, to long, gram long"), "snippets")
     dealt = deal_open(docs, found.where("gram >= 0"), buckets, length).repartition("bucket").sortWithinPartitions("bucket")
-    spans = found.where("gram < 0").drop("gram").union(dealt.mapInArrow(suffixes, "doc_id long, from long, to long"))
+    spans = found.where("gram < 0").drop("gram").union(stored(dealt.mapInArrow(suffixes, "doc_id long, from long, to long"), "spans"))
     spans = _per_document(spans, "from", "to")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -228,6 +228,12 @@ def test_repeated_passages_go_from_later_documents(docs, texts, no_docs, monkeyp
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_different_passages_have_different_grams():
+    data = np.random.default_rng(4).integers(0, 256, 1 << 21).astype(np.uint8)
+    _, _, grams = repeats.snippets(data, np.array([0, len(data)]), 50)
+    assert len(grams) > 100_000 and len(np.unique(grams)) == len(grams)
+
+
 def test_a_common_line_in_different_surroundings_is_spread_over_buckets(spark, monkeypatch):
     monkeypatch.setattr(repeats, "COMMON", 50)
     line = "The same twenty bytes"
