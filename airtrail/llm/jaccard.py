@@ -7,6 +7,10 @@ many. Which segments are indexed whole and which with every one-deletion is allo
 set sizes by cost: rows written against chance agreements to verify. Sets that share an index
 entry are compared exactly.
 
+Empty segments agree between any two sets that have them, so their entries would grow with the square of
+the documents. Each band has some spare segments: similar sets agree in more of them than one of the two has
+empty, and so in one with a shingle. Only the few sets with more empty segments than that index them.
+
 Equal sets are linked by name and only one of them goes on. Links are needed for connectivity
 only, so a group of near copies costs one comparison each: every document is first compared with
 the document that heads most of its entries. Of the other components in its entries, sketches of two
@@ -37,6 +41,7 @@ CELL = 2000
 COLUMNS = 2048
 CROWD = 4  # possible pairs for each document from which on they aren't listed
 COMPARED_BYTES = 1 << 21
+STRIP = 256  # sets of a crowd that are compared with all others at once
 
 
 def most_differing(total: int | np.ndarray, percent: int):
@@ -58,8 +63,8 @@ def bands(percent: int) -> np.ndarray:
 
 
 @cache
-def allocation(band: int, words: int, percent: int) -> tuple[int, int]:
-    """Numbers of segments of a band that are indexed whole, and with their one-deletions."""
+def allocation(band: int, words: int, percent: int) -> tuple[int, int, int]:
+    """Numbers of segments of a band that are indexed whole, and with their one-deletions, and how many are spare."""
     low, high = int(bands(percent)[band]), int(bands(percent)[band + 1]) - 1
     errors = most_differing(2 * high, percent)
 
@@ -70,7 +75,12 @@ def allocation(band: int, words: int, percent: int) -> tuple[int, int]:
         return whole + deleted * (1 + g) + COMPARE_COST * CHANCE * by_chance
 
     deleted = min(range((errors + 1) // 2 + 1), key=cost)
-    return errors + 1 - 2 * deleted, deleted
+    whole = errors + 1 - 2 * deleted
+    for spare in range(whole + 1):
+        empty = (whole + spare + 2 * deleted) * np.exp(-0.9 * low / (whole + spare + deleted))  # on average
+        if spare >= empty + 2 * np.sqrt(empty):
+            return whole + spare, deleted, spare
+    return whole, deleted, 0
 
 
 @cache
@@ -90,16 +100,20 @@ def index_entries(names: np.ndarray, words: int, percent: int) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
     found = []
     for band in (own, own + 1) if reaches else (own,):
-        whole, deleted = allocation(band, words, percent)
+        whole, deleted, spare = allocation(band, words, percent)
         n = whole + deleted
         edges = np.concatenate([[0], np.searchsorted(names, cuts(n)), [len(names)]])
         totals = sums[edges[1:]] - sums[edges[:-1]]
         place = tb.mix(np.arange(n, dtype=np.uint64) + np.uint64(band << 40))
-        found.append(tb.mix(totals + place))
+        held = np.diff(edges)
+        # One deletion empties a segment of one shingle, and a segment with deletions makes up for two others.
+        empty = np.count_nonzero(held == 0) + np.count_nonzero(held[whole:] == 0) + np.count_nonzero(held[whole:] == 1)
+        least = 1 if empty <= spare else 0
+        found.append(tb.mix(totals + place)[held >= least])
         if deleted:
             at = int(edges[whole])
-            part = np.repeat(np.arange(whole, n), np.diff(edges[whole:]))
-            found.append(tb.mix(totals[part] - codes[at:] + place[part]))
+            part = np.repeat(np.arange(whole, n), held[whole:])
+            found.append(tb.mix(totals[part] - codes[at:] + place[part])[held[part] > least])
     return np.concatenate(found)
 
 
@@ -248,13 +262,13 @@ def possible_links(members: DataFrame, summaries: DataFrame, percent: int) -> Da
             sketches = cell["sketch"].combine_chunks()
             begins, ends = map(np.array, group_edges(cell, 3))
             end = np.repeat(ends, ends - begins)
-            row, step, found = np.arange(len(ids)), 1, [np.zeros((2, 0), np.int64)]
+            row, step, found = np.arange(len(ids)), 1, [np.zeros((2, 0), np.int32)]
             while len(row := row[row + step < end[row]]):
                 later = row + step
                 new = (component[row] != component[later]) & ((i[row] == j[row]) | (own[row] != own[later]))
                 a, b = row[new], later[new]
                 near = possible(sketches, sizes, a, b, percent)
-                found.append(np.stack([a[near], b[near]]))
+                found.append(np.stack([a[near], b[near]]).astype(np.int32))
                 step += 1
             a, b = np.concatenate(found, axis=1)
             head = connected(len(ids), a, b)
@@ -277,15 +291,27 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float64)
+    common = np.zeros((len(sets), len(sets)), np.int32)
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         a, b = np.searchsorted(column, (first, first + COLUMNS))
         holds = np.zeros((len(sets), COLUMNS), np.float32)
         holds[owner[a:b], column[a:b] - first] = 1
-        common += holds @ holds.T
+        for k in range(0, len(sets), STRIP):
+            common[k : k + STRIP] += (holds[k : k + STRIP] @ holds.T).astype(np.int32)
     return common
 
 
+def similar_heads(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The first set that each one reaches by links; links are listed for a strip of sets at a time."""
+    sizes, common = np.array([len(x) for x in sets]), common_counts(sets)
+    every = head = np.arange(len(sets))
+    for k in range(0, len(sets), STRIP):
+        both = common[k : k + STRIP].astype(np.int64)
+        a, b = np.nonzero((both > 0) & (100 * both >= percent * (sizes[k : k + STRIP, None] + sizes - both)))
+        head = connected(len(sets), np.concatenate([a + k, every]), np.concatenate([b, head]))
+    return head
+
+
 def crowd_links(crowds: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of each crowd, compared exactly.
 
@@ -294,10 +320,8 @@ def crowd_links(crowds: DataFrame, docs: DataFrame, words: int, percent: int) ->
     """
 
     def link(cell: pa.Table) -> pa.Table:
-        sets, ids = list(shingle_sets(cell["text"].combine_chunks(), words)), cell["doc_id"].to_numpy()
-        sizes, common = np.array([len(x) for x in sets]), common_counts(sets)
-        a, b = np.nonzero((common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common)))
-        head = connected(len(ids), a, b)
+        ids = cell["doc_id"].to_numpy()
+        head = similar_heads(list(shingle_sets(cell["text"].combine_chunks(), words)), percent)
         return pa.table({"a": ids, "b": ids[head]}).filter(pa.array(head != np.arange(len(ids))))
 
     crowd = components(crowds)

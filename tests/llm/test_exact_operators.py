@@ -154,6 +154,26 @@ def test_similar_groups_equal_all_pairs(docs, texts, no_docs, words, percent):
     assert similar_groups(no_docs, words, percent).count() == 0
 
 
+@pytest.mark.parametrize("words, percent", [(5, 80), (3, 90), (1, 60)])
+def test_similar_sets_share_an_index_entry(words, percent):
+    rng = np.random.default_rng(3)
+    names = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
+    entries = lambda names: set(jaccard.index_entries(np.sort(names), words, percent).tolist())
+    for size in np.repeat([9, 20, 47, 100, 333], 60).tolist():
+        differ = jaccard.most_differing(2 * size, percent) // 2
+        both = names(size - differ)
+        assert entries(np.concatenate([both, names(differ)])) & entries(np.concatenate([both, names(differ)]))
+        more = size * 100 // percent - size
+        both = names(size)
+        assert entries(both) & entries(np.concatenate([both, names(more)]))
+
+
+def test_sets_without_a_common_shingle_share_no_index_entry():
+    names = np.sort(np.random.default_rng(3).integers(0, 1 << 64, (1000, 100), np.uint64), axis=1)
+    entries = Counter(entry for own in names for entry in jaccard.index_entries(own, 5, 80).tolist())
+    assert max(entries.values()) < 10
+
+
 @pytest.mark.parametrize("cell", [jaccard.CELL, 30])
 def test_near_copies_that_hardly_link_are_compared_as_a_crowd(spark, monkeypatch, cell):
     # Made-up copies of one text, of which few pairs are similar enough.
