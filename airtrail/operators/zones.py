@@ -8,7 +8,9 @@ zones, not with the data, so the large side is never compared with every box.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -127,8 +129,9 @@ def traffic_map(pings: DataFrame, finest: int = FINEST_LEVEL) -> DataFrame:
     """Pings, aircraft, pings on the ground, mean altitude and speed per map cell, at every level of detail.
 
     Cells at level n are squares with sides of 1/2^n degree. Pings without a valid position are left out.
-    Pings are combined per aircraft and finest cell before they are counted at the coarser levels, so only
-    those sums are repeated, and a busy cell is spread over its aircraft.
+    Pings are combined per aircraft and finest cell first. An aircraft's cells are then ordered so that those in
+    one coarser cell are neighbours, at every level; the first of them counts the aircraft there. So no task
+    holds the aircraft of all levels.
     """
     located = pings.where("latitude between -90 and 90 and longitude between -180 and 180")
     cell = {name: F.floor(F.col(c) * F.lit(float(1 << finest))) for name, c in (("x", "longitude"), ("y", "latitude"))}
@@ -137,15 +140,17 @@ def traffic_map(pings: DataFrame, finest: int = FINEST_LEVEL) -> DataFrame:
         F.count_if("on_ground").alias("grounded"),
         *(part for c in ("baro_altitude", "velocity") for part in (F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n"))),
     )
-    sums = [c for c in fine.columns if c not in ("x", "y", "icao24")]
+    # Two bits for each level below 0, the coarsest first: where in its parent cell the cell lies.
+    bits = [F.shiftleft(F.shiftright(c, k).bitwiseAND(1), 2 * k + high) for k in range(finest) for high, c in enumerate("xy")]
+    place = reduce(Column.bitwiseOR, bits, F.lit(0).cast("long"))
+    whole_degree = Window.partitionBy("icao24", F.shiftright("x", finest), F.shiftright("y", finest)).orderBy("place")
+    fine = fine.withColumn("place", place).withColumn("moved", F.col("place").bitwiseXOR(F.lag("place").over(whole_degree)))
     levels = fine.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
     coarser = F.pow(F.lit(2.0), F.lit(finest) - F.col("level"))
-    key = ["level", "cell_x", "cell_y"]
-    placed = levels.withColumns({f"cell_{c}": F.floor(F.col(c) / coarser) for c in "xy"})
-    per_aircraft = placed.groupBy(*key, "icao24").agg(*(F.sum(c).alias(c) for c in sums))
-    return per_aircraft.groupBy(*key).agg(
+    first = F.col("moved").isNull() | (F.col("moved") >= coarser * coarser)
+    return levels.groupBy("level", *(F.floor(F.col(c) / coarser).alias(f"cell_{c}") for c in "xy")).agg(
         F.sum("pings").alias("ping_count"),
-        F.count("icao24").alias("aircraft_count"),
+        F.count_if(F.col("icao24").isNotNull() & first).alias("aircraft_count"),
         F.sum("grounded").alias("ground_ping_count"),
         F.try_divide(F.sum("baro_altitude_sum"), F.sum("baro_altitude_n")).alias("avg_altitude_m"),
         F.try_divide(F.sum("velocity_sum"), F.sum("velocity_n")).alias("avg_velocity_ms"),

@@ -1,5 +1,8 @@
 """Recovered airlines, timetables, map cells, the mask audit and weather effects, each on a hand-worked case of made-up rows."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from airtrail import schemas
@@ -58,6 +61,16 @@ def test_map_cells_keep_their_sums_at_every_level(spark):
     assert rows_of(found.groupBy("level").sum("ping_count")) == [(level, 4) for level in range(7)]
 
 
+def test_map_counts_aircraft_without_holding_them_for_every_level(spark):
+    places = [(i, (k * 37 % 300 - 150) / 64, (k * k % 200 - 100) / 64) for i in "abc" for k in range(ord(i) - 60)]
+    pings = spark.createDataFrame([(_t("10:00"), "Z", i, None, None, x, y, None, None, None) for i, x, y in places], schemas.PINGS)
+    found = zones.traffic_map(pings)
+    cells = {(n, x * 2**n // 1, y * 2**n // 1, i) for n in range(7) for i, x, y in places}
+    assert {(r["level"], r["cell_x"], r["cell_y"]): r["aircraft_count"] for r in found.collect()} == Counter(c[:3] for c in cells)
+    after_levels = found._jdf.queryExecution().sparkPlan().toString().split("Generate")[0]
+    assert "keys=[level" in after_levels and not re.search(r"keys=\[[^]]*icao24", after_levels)
+
+
 def test_only_pairs_of_one_aircraft_give_it_away(spark):
     rows = [("a", "N12", "X", "Z", "Unknown"), ("a", "N12", "X", "Y", "Unknown"),
             ("a", None, None, "Z", "Unknown"), ("a", None, None, "Z", "Unknown"),
