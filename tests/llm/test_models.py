@@ -50,6 +50,20 @@ def test_class_model_beats_single_words_and_counts_exactly(docs, texts, monkeypa
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
+def test_rare_words_have_learned_classes_too(spark, monkeypatch):
+    # Made-up language: words with "n" and "v" take turns, and all end alike. Those from 256 on are rare.
+    often = [(i, " ".join(f"n{(i * k) % 256}ab v{(i + 5 * k) % 256}ab" for k in range(1, 9))) for i in range(1024)]
+    rare = [(2000 + i, f"v{i}ab n{256 + i % 40}ab v{i + 3}ab n{i}ab v{256 + i % 40}ab n{i + 9}ab") for i in range(240)]
+    learned = spark.createDataFrame([(*row, True) for row in often + rare], "doc_id long, text string, learn boolean")
+    cases = spark.createDataFrame([(1, "n256ab v257ab n258ab v259ab"), (2, "n256ab n258ab v257ab v259ab")], "doc_id long, text string")
+    scores = []
+    for sent in (classlm.SENT_WORDS, 100):  # first all words are sent to the tasks, then the rare ones are joined
+        monkeypatch.setattr(classlm, "SENT_WORDS", sent)
+        scores.append({r["doc_id"]: r["score"] for r in classlm.score_texts(cases, classlm.fit_classes(learned)).collect()})
+    assert scores[0][1] > scores[0][2] + 1
+    assert scores[1] == pytest.approx(scores[0])
+
+
 def test_held_out_words_get_no_class_of_their_own(spark):
     rows = [(i, "seen often here", True) for i in range(9)] + [(9, "unseen " * 99, False)]
     model = classlm.fit_classes(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"))
